@@ -12,7 +12,40 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 # Query name -> SQL file, relative to the package.
-SQL_FILES: dict[str, str] = {}
+SQL_FILES: dict[str, str] = {
+    "high_value_without_strong_auth": "operators/high_value_without_strong_auth.sql",
+    "stream_high_value_without_auth": "operators/high_value_without_strong_auth.sql",
+    "unverified_device_payments": "operators/unverified_device_payments.sql",
+    "stream_unverified_device_payments": "operators/unverified_device_payments.sql",
+    "daily_limit_without_strong_auth": "operators/daily_limit_without_strong_auth.sql",
+    "audit_report": "plans/audit_report.sql",
+    "stream_audit_counts": "plans/stream_audit_counts.sql",
+    "risk_tag_mismatch": "operators/risk_tag_mismatch.sql",
+    "card_account_mismatch": "operators/card_account_mismatch.sql",
+    "device_owner_mismatch": "operators/device_owner_mismatch.sql",
+    "auth_log_owner_mismatch": "operators/auth_log_owner_mismatch.sql",
+    "cccd_format_check": "operators/cccd_format_check.sql",
+    "invalid_cccd_rows": "operators/invalid_cccd_rows.sql",
+    "risk_score_range_check": "operators/risk_score_range_check.sql",
+    "out_of_range_risk_scores": "operators/out_of_range_risk_scores.sql",
+    "primary_key_check": "operators/primary_key_check.sql",
+    "foreign_key_check": "operators/foreign_key_check.sql",
+    "null_check": "operators/null_check.sql",
+    "allowed_values_check": "operators/allowed_values_check.sql",
+    "off_list_values": "operators/off_list_values.sql",
+    "assign_surrogate_keys": "operators/assign_surrogate_keys.sql",
+    "apply_auth_log_links": "operators/apply_auth_log_links.sql",
+    "deduplicate_payments": "plans/deduplicate_payments.sql",
+    "merge_payment_batches": "plans/merge_payment_batches.sql",
+    "append_payment_batches": "plans/append_payment_batches.sql",
+    "customer_daily_spend": "plans/customer_daily_spend.sql",
+    "audit_counts_by_day": "plans/audit_counts_by_day.sql",
+    "daily_limit_replay": "plans/daily_limit_replay.sql",
+    "unalerted_audit_violations": "plans/unalerted_audit_violations.sql",
+    "merchant_audit_summary": "plans/merchant_audit_summary.sql",
+    "customer_audit_summary": "plans/customer_audit_summary.sql",
+    "payment_quality_by_day": "plans/payment_quality_by_day.sql",
+}
 
 
 def load(relative: str) -> str:
