@@ -21,6 +21,8 @@ from payaudit.operators.joins import left_join_nonnull, union_all
 # Relative standard deviation of the distinct-count sketches: 2% keeps the estimate within 5% of
 # the exact count with about 99% confidence.
 SKETCH_RSD = 0.02
+# Buckets (log2) of the DataSketches HLL sketches: 2**12 buckets give about 1.6% standard error.
+HLL_LG_K = 12
 # Rank accuracy of the percentile summaries: ranks within 1/10000 of N.
 PERCENTILE_ACCURACY = 10000
 
@@ -66,8 +68,18 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
                     "MinValue", "MaxValue"))
 
 
-def approx_column_profile(tables: Mapping[str, DataFrame], rsd: float = SKETCH_RSD) -> DataFrame:
-    """Per table and column in one pass: exact Rows and Nulls, sketched ApproxDistinct."""
+def _sketchable(df: DataFrame, c: str) -> F.Column:
+    """The column in a type the HLL sketch takes: integers and strings as they are, others as text."""
+    kind = df.schema[c].dataType.typeName()
+    return F.col(c) if kind in ("long", "integer", "string") else F.col(c).cast("string")
+
+
+def approx_column_profile(tables: Mapping[str, DataFrame], lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per table and column in one pass: exact Rows and Nulls, sketched ApproxDistinct.
+
+    Each column keeps one compact HLL sketch (2**lg_k buckets) as its aggregation buffer, so a
+    wide table stays one cheap aggregate; partial sketches merge on the way to the final row.
+    """
     parts = []
     for t in C.TABLES:
         if t.stored not in tables:
@@ -75,10 +87,12 @@ def approx_column_profile(tables: Mapping[str, DataFrame], rsd: float = SKETCH_R
         df = tables[t.stored]
         aggs = [F.count(F.lit(1)).alias("rows")]
         for i, c in enumerate(df.columns):
-            aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}"), F.approx_count_distinct(c, rsd).alias(f"d{i}")]
+            aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}"),
+                     F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), lg_k)).alias(f"d{i}")]
         parts.append(df.agg(*aggs).select(F.inline(F.array(*[
             F.struct(F.lit(t.stored).alias("Table"), F.lit(c).alias("Column"), F.col("rows").alias("Rows"),
-                     F.col(f"n{i}").cast("long").alias("Nulls"), F.col(f"d{i}").cast("double").alias("ApproxDistinct"))
+                     F.col(f"n{i}").cast("long").alias("Nulls"),
+                     F.coalesce(F.col(f"d{i}"), F.lit(0)).cast("double").alias("ApproxDistinct"))
             for i, c in enumerate(df.columns)]))))
     return union_all(parts)
 
