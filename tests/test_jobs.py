@@ -182,14 +182,15 @@ def test_daily_run_gates_the_audit(spark, sf001, scratch_dir):
     tables = load_tables(spark, sf001)
     with pytest.raises(R.QualityGateError):
         D.daily_quality_audit_run(tables, f"{scratch_dir}/report.csv")
-    report = sinks.read_report(spark, f"{scratch_dir}/report.csv",
-                               "Ordinal int, Table string, Column string, Check string, Status string, "
-                               "Details string, Violations long")
+    schema = ("Ordinal int, Table string, Column string, Check string, Status string, "
+              "Details string, Violations long")
+    report = sinks.read_report(spark, f"{scratch_dir}/report.csv", schema)
     assert report.count() == 68
+    first = spark_rows(report)
     run = D.daily_quality_audit_run(tables, f"{scratch_dir}/report.csv", raise_on_failure=False)
     assert not run.passed and run.rows.filter(F.col("Stage") == "audit").count() == 0
-    again = sinks.read_report(spark, f"{scratch_dir}/report.csv", report.schema.simpleString()[7:-1])
-    assert spark_rows(again) == spark_rows(report)
+    again = sinks.read_report(spark, f"{scratch_dir}/report.csv", schema)
+    assert spark_rows(again) == first
 
 
 def test_daily_run_audits_clean_data(spark, sf0001, scratch_dir):
