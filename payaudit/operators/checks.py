@@ -78,31 +78,46 @@ def width_rules() -> list[Rule]:
     return out
 
 
-def row_predicate(rule: Rule) -> Column:
-    """True for a row that breaks a row-level rule."""
-    c = F.col(rule.column)
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def _sql_str(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def predicate_sql(rule: Rule) -> str:
+    """SQL text that is true for a row breaking a row-level rule."""
+    c = _q(rule.column)
     if rule.kind == "null":
-        return c.isNull()
+        return f"{c} IS NULL"
     if rule.kind == "format":
-        return ~X.cccd_valid(c, strict=bool(rule.arg))
+        pattern = X.CCCD_STRICT_PATTERN if rule.arg else X.CCCD_PATTERN
+        return f"NOT coalesce(regexp_like({c}, r'{pattern}'), false)"
     if rule.kind == "allowed":
-        return X.off_list(c, rule.arg)
+        listed = ", ".join(_sql_str(v) for v in rule.arg)
+        return f"{c} IS NOT NULL AND {c} NOT IN ({listed})"
     if rule.kind == "range":
         lo, hi = rule.arg
-        return X.out_of_range(c, lo, hi)
+        return f"{c} IS NOT NULL AND NOT ({c} BETWEEN {int(lo)} AND {int(hi)})"
     if rule.kind == "width":
-        return X.too_long(c, int(rule.arg))
+        return f"{c} IS NOT NULL AND char_length({c}) > {int(rule.arg)}"
     if rule.kind == "money":
-        return X.money_misfit(c)
+        fitted = f"try_cast({c} AS DECIMAL(15,2))"
+        return f"{c} IS NOT NULL AND ({fitted} IS NULL OR {fitted} <> {c})"
     raise ValueError(f"not a row-level rule: {rule.kind}")
 
 
+def row_predicate(rule: Rule) -> Column:
+    """True for a row that breaks a row-level rule."""
+    return F.expr(predicate_sql(rule))
+
+
 def _row_rule_counts(df: DataFrame, numbered: Sequence[tuple[int, Rule]]) -> DataFrame:
     """One pass over a table: a conditional count per rule. Columns: Ordinal, Violations."""
-    counts = df.agg(*[F.count_if(row_predicate(r)).alias(f"r{i}") for i, (_, r) in enumerate(numbered)])
-    return counts.select(F.inline(F.array(*[
-        F.struct(F.lit(o).alias("Ordinal"), F.col(f"r{i}").cast("long").alias("Violations"))
-        for i, (o, _) in enumerate(numbered)])))
+    counts = df.selectExpr(*[f"count_if({predicate_sql(r)}) AS r{i}" for i, (_, r) in enumerate(numbered)])
+    pairs = ", ".join(f"struct({o} AS Ordinal, CAST(r{i} AS BIGINT) AS Violations)" for i, (o, _) in enumerate(numbered))
+    return counts.selectExpr(f"inline(array({pairs}))")
 
 
 def duplicated_values(df: DataFrame, column: str, collation: str | None) -> DataFrame:
@@ -141,22 +156,21 @@ def _tagged_union(parts: list[DataFrame]) -> DataFrame:
 
 def _unique_counts(tables: Mapping[str, DataFrame], numbered: Sequence[tuple[int, Rule]]) -> DataFrame:
     """All uniqueness rules in one aggregation: values tagged by rule, counted per (rule, value)."""
-    values = _tagged_union([
-        tables[r.table].select(F.lit(o).alias("Ordinal"), X.collation_key(r.column, r.arg).alias("value"))
-        for o, r in numbered])
+    def key(r: Rule) -> str:
+        return _q(r.column) if r.arg is None else f"collate({_q(r.column)}, '{r.arg}')"
+    values = _tagged_union([tables[r.table].selectExpr(f"{o} AS Ordinal", f"{key(r)} AS value") for o, r in numbered])
     return (values.groupBy("Ordinal", "value").agg(F.count(F.lit(1)).alias("rows"))
-            .filter(F.col("rows") > 1)
-            .groupBy("Ordinal").agg(F.count(F.lit(1)).cast("long").alias("Violations")))
+            .filter("rows > 1")
+            .groupBy("Ordinal").agg(F.expr("CAST(count(1) AS BIGINT)").alias("Violations")))
 
 
 def _primary_key_counts(tables: Mapping[str, DataFrame], numbered: Sequence[tuple[int, Rule]]) -> DataFrame:
     """All primary-key rules in one aggregation over keys tagged by rule."""
-    keys = _tagged_union([
-        tables[r.table].select(F.lit(o).alias("Ordinal"), F.col(r.column).cast("long").alias("key"))
-        for o, r in numbered])
+    keys = _tagged_union([tables[r.table].selectExpr(f"{o} AS Ordinal", f"CAST({_q(r.column)} AS BIGINT) AS key")
+                          for o, r in numbered])
     return (keys.groupBy("Ordinal", "key").agg(F.count(F.lit(1)).alias("rows"))
-            .filter(F.col("key").isNull() | (F.col("rows") > 1))
-            .groupBy("Ordinal").agg(F.sum("rows").cast("long").alias("Violations")))
+            .filter("key IS NULL OR rows > 1")
+            .groupBy("Ordinal").agg(F.expr("CAST(sum(rows) AS BIGINT)").alias("Violations")))
 
 
 def _foreign_key_counts(tables: Mapping[str, DataFrame], numbered: Sequence[tuple[int, Rule]]) -> DataFrame:
@@ -165,20 +179,19 @@ def _foreign_key_counts(tables: Mapping[str, DataFrame], numbered: Sequence[tupl
     Child keys are tagged with their rule and parent and counted per key; parent keys are tagged
     with their table and made distinct. One join on (parent, key) then finds every dangling key.
     """
-    parent_ids = {}
+    parent_ids: dict[tuple[str, str], int] = {}
     for _, r in numbered:
         parent_ids.setdefault(r.arg, len(parent_ids))
     children = _tagged_union([
-        tables[r.table].select(F.lit(o).alias("Ordinal"), F.lit(parent_ids[r.arg]).alias("parent"),
-                               F.col(r.column).cast("long").alias("key"))
-        .filter(F.col("key").isNotNull())
+        tables[r.table].selectExpr(f"{o} AS Ordinal", f"{parent_ids[r.arg]} AS parent",
+                                   f"CAST({_q(r.column)} AS BIGINT) AS key").filter("key IS NOT NULL")
         for o, r in numbered])
     parents = _tagged_union([
-        tables[t].select(F.lit(i).alias("parent"), F.col(k).cast("long").alias("key")).filter(F.col("key").isNotNull())
+        tables[t].selectExpr(f"{i} AS parent", f"CAST({_q(k)} AS BIGINT) AS key").filter("key IS NOT NULL")
         for (t, k), i in parent_ids.items()]).distinct()
     counted = children.groupBy("Ordinal", "parent", "key").agg(F.count(F.lit(1)).alias("rows"))
     return (counted.join(parents, ["parent", "key"], "left_anti")
-            .groupBy("Ordinal").agg(F.sum("rows").cast("long").alias("Violations")))
+            .groupBy("Ordinal").agg(F.expr("CAST(sum(rows) AS BIGINT)").alias("Violations")))
 
 
 def rule_table(spark, numbered: Sequence[tuple[int, Rule]]) -> DataFrame:
@@ -188,13 +201,21 @@ def rule_table(spark, numbered: Sequence[tuple[int, Rule]]) -> DataFrame:
         "Ordinal int, Table string, Column string, Check string")
 
 
+def _labels_sql(numbered: Sequence[tuple[int, Rule]]) -> str:
+    """A map from rule number to its (Table, Column, Check) labels, as SQL text."""
+    entries = ", ".join(
+        f"{o}, named_struct('Table', '{C.BY_STORED[r.table].source}', 'Column', '{r.column}', 'Check', '{r.check}')"
+        for o, r in numbered)
+    return f"map({entries})"
+
+
 def count_violations(tables: Mapping[str, DataFrame], rules: Sequence[Rule], first: int = 1) -> DataFrame:
     """Violation counts for the rules, numbered from `first` in the given order.
 
-    Columns: Ordinal int, Table, Column, Check, Violations long; one row per rule, unordered.
-    Row-level rules on one table share one scan; all uniqueness rules share one aggregation, all
-    primary-key rules another, and all foreign-key rules one anti join, so the plan's size does not
-    grow with the number of rules.
+    Columns: Ordinal int, Table, Column, Check, Violations long; one row per rule, in one partition
+    (the result is as small as the rule list). Row-level rules on one table share one scan; all
+    uniqueness rules share one aggregation, all primary-key rules another, and all foreign-key rules
+    one anti join, so the plan's size does not grow with the number of rules.
     """
     numbered = list(enumerate(rules, start=first))
     spark = next(iter(tables.values())).sparkSession
@@ -213,10 +234,17 @@ def count_violations(tables: Mapping[str, DataFrame], rules: Sequence[Rule], fir
         if kind not in grouped:
             raise ValueError(f"unknown rule kind {kind}")
         parts.append(grouped[kind](tables, rs))
-    counts = _tagged_union(parts)
-    return (rule_table(spark, numbered).join(F.broadcast(counts), "Ordinal", "left")
-            .select("Ordinal", "Table", "Column", "Check",
-                    F.coalesce(F.col("Violations"), F.lit(0).cast("long")).alias("Violations")))
+    if by_kind:
+        # Grouped rules with nothing to report produce no row; a zero row per rule fills them in.
+        parts.append(spark.createDataFrame([(o, 0) for rs in by_kind.values() for o, _ in rs],
+                                           "Ordinal int, Violations bigint"))
+    counts = _tagged_union([p.selectExpr("CAST(Ordinal AS INT) AS Ordinal", "Violations") for p in parts])
+    if by_kind:
+        counts = counts.groupBy("Ordinal").agg(F.expr("CAST(sum(Violations) AS BIGINT)").alias("Violations"))
+    labels = _labels_sql(numbered)
+    return (counts.coalesce(1)
+            .selectExpr("Ordinal", f"element_at({labels}, Ordinal) AS l", "Violations")
+            .selectExpr("Ordinal", "l.Table AS Table", "l.Column AS Column", "l.Check AS Check", "Violations"))
 
 
 def details(check: Column, n: Column) -> Column:
@@ -247,7 +275,7 @@ def as_report(counts: DataFrame, with_details: bool = True, with_ordinal: bool =
     if with_details:
         cols.append(details(F.col("Check"), n).alias("Details"))
     cols.append(n)
-    return counts.orderBy("Ordinal").select(*cols)
+    return counts.coalesce(1).sortWithinPartitions("Ordinal").select(*cols)
 
 
 def null_check(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str]] | None = None) -> DataFrame:

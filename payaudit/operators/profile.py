@@ -27,17 +27,20 @@ HLL_LG_K = 12
 PERCENTILE_ACCURACY = 10000
 
 
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
 def _profile_stats(df: DataFrame, table: C.Table) -> DataFrame:
     """Rows, NULLs, minimum and maximum per column in one pass."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    aggs = ["count(1) AS rows"]
     for i, c in enumerate(df.columns):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}"), F.min(c).cast("string").alias(f"lo{i}"),
-                 F.max(c).cast("string").alias(f"hi{i}")]
-    return df.agg(*aggs).select(F.inline(F.array(*[
-        F.struct(F.lit(table.stored).alias("Table"), F.lit(c).alias("Column"), F.lit(i).alias("pos"),
-                 F.col("rows").alias("Rows"), F.col(f"n{i}").cast("long").alias("Nulls"),
-                 F.col(f"lo{i}").alias("MinValue"), F.col(f"hi{i}").alias("MaxValue"))
-        for i, c in enumerate(df.columns)])))
+        aggs += [f"count_if({_q(c)} IS NULL) AS n{i}", f"CAST(min({_q(c)}) AS STRING) AS lo{i}",
+                 f"CAST(max({_q(c)}) AS STRING) AS hi{i}"]
+    rows = ", ".join(f"struct('{table.stored}' AS Table, '{c}' AS Column, {i} AS pos, rows AS Rows, "
+                     f"CAST(n{i} AS BIGINT) AS Nulls, lo{i} AS MinValue, hi{i} AS MaxValue)"
+                     for i, c in enumerate(df.columns))
+    return df.selectExpr(*aggs).selectExpr(f"inline(array({rows}))")
 
 
 def _distinct_counts(df: DataFrame, table: C.Table) -> DataFrame:
@@ -46,26 +49,22 @@ def _distinct_counts(df: DataFrame, table: C.Table) -> DataFrame:
     Values are compared in their text form, which is one-to-one for the declared types (integers,
     two-place decimals, dates, timestamps and strings under exact comparison).
     """
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("pos"), F.col(c).cast("string").alias("v")) for i, c in enumerate(df.columns)
-    ])).alias("p")).select("p.pos", "p.v").filter(F.col("v").isNotNull())
-    return (stacked.distinct().groupBy("pos")
-            .agg(F.count(F.lit(1)).alias("Distinct"))
-            .select(F.lit(table.stored).alias("Table"), "pos", "Distinct"))
+    pairs = ", ".join(f"struct({i} AS pos, CAST({_q(c)} AS STRING) AS v)" for i, c in enumerate(df.columns))
+    stacked = df.selectExpr(f"inline(array({pairs}))").filter("v IS NOT NULL")
+    return (stacked.distinct().groupBy("pos").agg(F.count(F.lit(1)).alias("Distinct"))
+            .selectExpr(f"'{table.stored}' AS Table", "pos", "Distinct"))
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: Rows, Nulls, Distinct, MinValue, MaxValue (as text)."""
-    stats = union_all([_profile_stats(tables[t.stored], t) for t in C.TABLES if t.stored in tables])
-    distinct = union_all([_distinct_counts(tables[t.stored], t) for t in C.TABLES if t.stored in tables])
-    order = {t.stored: i for i, t in enumerate(C.TABLES)}
-    table_pos = F.element_at(F.create_map(*[x for k, v in order.items() for x in (F.lit(k), F.lit(v))]),
-                             F.col("Table"))
+    present = [t for t in C.TABLES if t.stored in tables]
+    stats = union_all([_profile_stats(tables[t.stored], t) for t in present])
+    distinct = union_all([_distinct_counts(tables[t.stored], t) for t in present])
+    order = " ".join(f"WHEN '{t.stored}' THEN {i}" for i, t in enumerate(C.TABLES))
     return (stats.join(distinct, ["Table", "pos"], "left")
-            .orderBy(table_pos, "pos")
-            .select("Table", "Column", "Rows", "Nulls",
-                    F.coalesce(F.col("Distinct"), F.lit(0)).cast("long").alias("Distinct"),
-                    "MinValue", "MaxValue"))
+            .orderBy(F.expr(f"CASE Table {order} END"), "pos")
+            .selectExpr("Table", "Column", "Rows", "Nulls", "CAST(coalesce(Distinct, 0) AS BIGINT) AS Distinct",
+                        "MinValue", "MaxValue"))
 
 
 def _sketchable(df: DataFrame, c: str) -> F.Column:
@@ -85,15 +84,15 @@ def approx_column_profile(tables: Mapping[str, DataFrame], lg_k: int = HLL_LG_K)
         if t.stored not in tables:
             continue
         df = tables[t.stored]
-        aggs = [F.count(F.lit(1)).alias("rows")]
+        kinds = {f.name: f.dataType.typeName() for f in df.schema.fields}
+        aggs = ["count(1) AS rows"]
         for i, c in enumerate(df.columns):
-            aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}"),
-                     F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), lg_k)).alias(f"d{i}")]
-        parts.append(df.agg(*aggs).select(F.inline(F.array(*[
-            F.struct(F.lit(t.stored).alias("Table"), F.lit(c).alias("Column"), F.col("rows").alias("Rows"),
-                     F.col(f"n{i}").cast("long").alias("Nulls"),
-                     F.coalesce(F.col(f"d{i}"), F.lit(0)).cast("double").alias("ApproxDistinct"))
-            for i, c in enumerate(df.columns)]))))
+            value = _q(c) if kinds[c] in ("long", "integer", "string") else f"CAST({_q(c)} AS STRING)"
+            aggs += [f"count_if({_q(c)} IS NULL) AS n{i}",
+                     f"hll_sketch_estimate(hll_sketch_agg({value}, {int(lg_k)})) AS d{i}"]
+        rows = ", ".join(f"struct('{t.stored}' AS Table, '{c}' AS Column, rows AS Rows, CAST(n{i} AS BIGINT) AS Nulls, "
+                         f"CAST(coalesce(d{i}, 0) AS DOUBLE) AS ApproxDistinct)" for i, c in enumerate(df.columns))
+        parts.append(df.selectExpr(*aggs).selectExpr(f"inline(array({rows}))"))
     return union_all(parts)
 
 

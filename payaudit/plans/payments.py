@@ -27,19 +27,37 @@ def payment_rules() -> list[Q.Rule]:
             + [Q.Rule("payment", "TransactionID", Q.PRIMARY_KEY_CHECK, "pk")])
 
 
+def dangling_references(payments: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every payment reference key that names no parent row: columns ref (reference number), key.
+
+    All five references share one anti join: payment keys are tagged with their reference and made
+    distinct on the map side, parent keys are tagged with their parent table.
+    """
+    refs = [(i, c, (p, k)) for i, (c, p, k) in enumerate(PAYMENT_FOREIGN_KEYS)]
+    parent_ids: dict[tuple[str, str], int] = {}
+    for _, _, parent in refs:
+        parent_ids.setdefault(parent, len(parent_ids))
+    keys = union_all([payments.selectExpr(f"{i} AS ref", f"{parent_ids[parent]} AS parent",
+                                          f"CAST(`{c}` AS BIGINT) AS key").filter("key IS NOT NULL")
+                      for i, c, parent in refs]).distinct()
+    parents = union_all([tables[t].selectExpr(f"{j} AS parent", f"CAST(`{k}` AS BIGINT) AS key")
+                         .filter("key IS NOT NULL") for (t, k), j in parent_ids.items()]).distinct()
+    return keys.join(parents, ["parent", "key"], "left_anti").select("ref", "key")
+
+
 def with_orphan_flags(payments: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Add a boolean `orphan_<column>` per payment reference: a non-NULL key matching no parent.
 
-    Each reference joins the payments to that reference's dangling keys only (found on per-key
-    counts), which are few next to the parent table; the join stays a broadcast whenever they fit
-    the adaptive broadcast threshold and becomes a shuffle join when they do not.
+    The payments join only the dangling keys, which are few next to the parent tables: adaptive
+    execution broadcasts them when they fit its threshold and uses a shuffle join (splitting skewed
+    partitions) when they do not.
     """
+    dangling = dangling_references(payments, tables)
     out = payments
-    for column, parent, key in PAYMENT_FOREIGN_KEYS:
-        missing = (Q.orphan_keys(payments, column, tables[parent], key)
-                   .select(F.col("key").alias(column), F.lit(True).alias(f"orphan_{column}")))
-        out = left_join_nonnull(out, missing, column, [f"orphan_{column}"])
-        out = out.withColumn(f"orphan_{column}", F.coalesce(F.col(f"orphan_{column}"), F.lit(False)))
+    for i, (column, _, _) in enumerate(PAYMENT_FOREIGN_KEYS):
+        flag = f"orphan_{column}"
+        missing = dangling.filter(F.col("ref") == i).selectExpr(f"key AS `{column}`", f"true AS {flag}")
+        out = out.join(missing, column, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
     return out
 
 
@@ -84,7 +102,7 @@ def incremental_quality_report(tables: Mapping[str, DataFrame], day: str = "2025
                 .select(F.lit(len(rules)).alias("Ordinal"), F.lit(C.PAYMENT.source).alias("Table"),
                         F.lit("TransactionID").alias("Column"), F.lit(Q.PRIMARY_KEY_CHECK).alias("Check"),
                         "Violations"))
-    return (counts.unionByName(key_rule).orderBy("Ordinal")
+    return (counts.unionByName(key_rule).coalesce(1).sortWithinPartitions("Ordinal")
             .select("Table", "Column", "Check", Q.status(F.col("Violations")).alias("Status"), "Violations"))
 
 

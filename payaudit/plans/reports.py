@@ -97,5 +97,5 @@ def audit_report(tables: Mapping[str, DataFrame], as_of=C.DEFAULT_AS_OF, with_or
     """One PASS/FAIL row per audit rule. Columns: Check, Status, Details, Violations."""
     n = F.col("Violations")
     cols = [F.col("Ordinal")] if with_ordinal else []
-    return (audit_counts(tables, as_of).orderBy("Ordinal")
+    return (audit_counts(tables, as_of).coalesce(1).sortWithinPartitions("Ordinal")
             .select(*cols, "Check", Q.status(n).alias("Status"), audit_details(F.col("Check"), n).alias("Details"), n))

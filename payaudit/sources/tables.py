@@ -15,9 +15,14 @@ def table_path(path: str, table: Table | str) -> str:
     return f"{path.rstrip('/')}/{stored}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, table: Table | str) -> DataFrame:
-    """The table as stored, without any conversion."""
-    return spark.read.parquet(table_path(path, table))
+def read_table(spark: SparkSession, path: str, table: Table | str, declared: bool = False) -> DataFrame:
+    """The table as stored (schema from the files), or read directly with its declared schema.
+
+    Reading with the declared schema skips schema inference; columns are matched by name.
+    """
+    t = BY_STORED[table] if isinstance(table, str) else table
+    reader = spark.read.schema(t.schema) if declared else spark.read
+    return reader.parquet(table_path(path, t))
 
 
 def conform(df: DataFrame, table: Table) -> DataFrame:
@@ -27,12 +32,14 @@ def conform(df: DataFrame, table: Table) -> DataFrame:
     NULL stays NULL. Values that cannot take the declared type become NULL, so that a bad cast never
     stops a quality run; the width check looks at the stored values before this step.
     """
-    present = set(df.columns)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if [(n, t) for n, t in types.items()] == [(c.name, c.dtype) for c in table.columns]:
+        return df
     cols = []
     for c in table.columns:
-        if c.name in present:
+        if c.name in types:
             src = F.col(c.name)
-            cols.append((src if df.schema[c.name].dataType == c.dtype else src.try_cast(c.dtype)).alias(c.name))
+            cols.append((src if types[c.name] == c.dtype else src.try_cast(c.dtype)).alias(c.name))
         else:
             cols.append(F.lit(c.default).cast(c.dtype).alias(c.name))
     return df.select(*cols)
@@ -42,15 +49,11 @@ def load_tables(spark: SparkSession, path: str, names: Iterable[str] | None = No
                 declared: bool = True) -> dict[str, DataFrame]:
     """Read the named tables (all eight by default) from Parquet files under `path`.
 
-    With `declared`, every table is conformed to the contract's types and defaults.
+    With `declared`, every table is read with the contract's schema (no inference from the files);
+    otherwise as stored, which is what the width rule needs to judge values before conversion.
     """
     wanted = list(names) if names is not None else [t.stored for t in TABLES]
-    out = {}
-    for name in wanted:
-        table = BY_STORED[name]
-        df = read_table(spark, path, table)
-        out[name] = conform(df, table) if declared else df
-    return out
+    return {name: read_table(spark, path, BY_STORED[name], declared=declared) for name in wanted}
 
 
 def conform_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
