@@ -24,7 +24,7 @@ from payaudit.plans import payments as P
 from payaudit.plans import reports as R
 from payaudit.plans import shared_devices as S
 from payaudit.sources import sinks
-from payaudit.sources.tables import load_tables
+from payaudit.sources.tables import conform_all, load_tables
 from payaudit.sources.workspace import new_table_dir
 from payaudit.streaming import payments as ST
 
@@ -70,12 +70,15 @@ def width_check(spark: SparkSession, path: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, path: str) -> DataFrame:
-    return R.quality_report(_tables(spark, path))
+    """The 68-rule report, also written as one CSV file with a header in a fresh folder."""
+    report = R.quality_report(_tables(spark, path))
+    return R.write_quality_report(report, f"{new_table_dir(spark, 'quality-report')}/report.csv")
 
 
 def quality_report_extended(spark: SparkSession, path: str) -> DataFrame:
+    """Reads the tables as stored once; they serve every rule when they already have the declared types."""
     stored = load_tables(spark, path, declared=False)
-    return R.quality_report(_tables(spark, path), extended=True, stored=stored)
+    return R.quality_report(conform_all(stored), extended=True, stored=stored)
 
 
 def failed_quality_checks(spark: SparkSession, path: str) -> DataFrame:

@@ -45,9 +45,7 @@ def daily_quality_audit_run(tables: Mapping[str, DataFrame], report_path: str, a
     only with `fail_on_audit`. Rerunning gives the same report and overwrites the same file.
     """
     spark = next(iter(tables.values())).sparkSession
-    quality = R.quality_report(tables).collect()
-    report = spark.createDataFrame(quality, R.quality_report(tables).schema)
-    sinks.write_report(report, report_path)
+    quality = R.write_quality_report(R.quality_report(tables), report_path).collect()
     rows = [("quality", r.Ordinal, r.Table, r.Column, r.Check, r.Status, r.Details, r.Violations) for r in quality]
     failed = [r.asDict() for r in quality if r.Status == "FAIL"]
     if failed:

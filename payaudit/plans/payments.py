@@ -185,12 +185,13 @@ def daily_limit_replay(tables: Mapping[str, DataFrame], first: str = "2025-03-02
 def payment_audit_mart(tables: Mapping[str, DataFrame], threshold=C.HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Every payment row with its owner, merchant, device and log attributes and the two audit flags.
 
-    Unmatched references give NULL attributes; no row drops. Copies of a repeated log count once.
+    Unmatched references give NULL attributes; no row drops. Copies of a repeated log count once;
+    accounts, merchants and devices hold each key once, so joining them never repeats a payment.
     """
     pay = tables["payment"]
-    accounts = tables["bank_account"].dropDuplicates(["AccountID"])
-    merchants = tables["merchant"].dropDuplicates(["MerchantID"])
-    devices = tables["device"].dropDuplicates(["DeviceID"])
+    accounts = tables["bank_account"]
+    merchants = tables["merchant"]
+    devices = tables["device"]
     logs = A.distinct_logs(tables["auth_log"], ["AuthType", "Status"])
     out = left_join_nonnull(pay, accounts, "AccountID", ["CustomerID"])
     out = left_join_nonnull(out, merchants, "MerchantID", ["MerchantName", "RiskScore"],

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from payaudit import contract as C
 from payaudit.operators import audit as A
 from payaudit.operators import checks as Q
+from payaudit.sources.sinks import write_report
 
 HIGH_VALUE_AUTH = "High-Value Transaction Auth"
 UNVERIFIED_DEVICE = "Unverified Device Usage"
@@ -56,18 +57,28 @@ def quality_report(tables: Mapping[str, DataFrame], extended: bool = False,
     read, before conversion (the width rule judges stored values); they default to `tables`.
     Columns: Ordinal, Table, Column, Check, Status, Details, Violations.
     """
-    counts = Q.count_violations(tables, source_rules())
-    if extended:
-        extra = extended_rules()
-        width = [r for r in extra if r.check == Q.WIDTH_CHECK]
-        other = [r for r in extra if r.check != Q.WIDTH_CHECK]
-        first = len(source_rules()) + 1
-        counts = counts.unionByName(Q.count_violations(tables, other, first=first))
-        counts = counts.unionByName(Q.count_violations(stored if stored is not None else tables, width,
-                                                       first=first + len(other)))
+    rules = source_rules() + (extended_rules() if extended else [])
+    same = stored is None or all(stored.get(k) is df for k, df in tables.items())
+    if not extended or same:
+        # One aggregate per table judges all of its row-level rules.
+        return Q.as_report(Q.count_violations(tables, rules))
+    width_from = len(rules) - len(Q.width_rules())
+    counts = Q.count_violations(tables, rules[:width_from]).unionByName(
+        Q.count_violations(stored, rules[width_from:], first=width_from + 1))
     return Q.as_report(counts)
 
 
+def write_quality_report(report: DataFrame, path: str) -> DataFrame:
+    """Compute a report once, write it as one CSV file (replacing any earlier one) and return it.
+
+    A report has one row per rule, so keeping it on the driver is bounded by the contract.
+    """
+    rows = report.collect()
+    local = report.sparkSession.createDataFrame(rows, report.schema)
+    write_report(local, path)
+    return local
+
+
 def failed_checks(report: DataFrame) -> DataFrame:
     """The rows of a report whose Status is FAIL."""
     return report.filter(F.col("Status") == "FAIL")
