@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from payaudit import contract as C
 from payaudit.functions import exprs as X
 from payaudit.operators import audit as A
-from payaudit.operators.joins import left_join_nonnull, union_all
+from payaudit.operators.joins import union_all
 
 # Relative standard deviation of the distinct-count sketches: 2% keeps the estimate within 5% of
 # the exact count with about 99% confidence.
@@ -151,8 +151,7 @@ def sampled_audit_rates(tables: Mapping[str, DataFrame], fraction: float = 0.01,
             .agg(F.max(~X.is_strong("AuthType")).alias("weak")))
     devices = (tables["device"].filter(F.col("DeviceID").isNotNull()).groupBy("DeviceID")
                .agg(F.max(F.coalesce(F.col("Status").isin(*C.UNVERIFIED_DEVICE_STATUSES), F.lit(False))).alias("bad")))
-    judged = left_join_nonnull(sample, logs, "AuthLogID", ["weak"])
-    judged = left_join_nonnull(judged, devices, "DeviceID", ["bad"])
+    judged = sample.join(logs, "AuthLogID", "left").join(devices, "DeviceID", "left")
     high = F.coalesce(F.col("Amount") > F.lit(A._money(C.HIGH_VALUE_THRESHOLD)), F.lit(False)) & F.coalesce(
         F.col("weak"), F.lit(True))
     bad = F.coalesce(F.col("bad"), F.lit(False))

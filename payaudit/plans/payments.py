@@ -193,11 +193,14 @@ def payment_audit_mart(tables: Mapping[str, DataFrame], threshold=C.HIGH_VALUE_T
     merchants = tables["merchant"]
     devices = tables["device"]
     logs = A.distinct_logs(tables["auth_log"], ["AuthType", "Status"])
-    out = left_join_nonnull(pay, accounts, "AccountID", ["CustomerID"])
-    out = left_join_nonnull(out, merchants, "MerchantID", ["MerchantName", "RiskScore"],
-                            {"RiskScore": "MerchantRiskScore"})
-    out = left_join_nonnull(out, devices, "DeviceID", ["Status"], {"Status": "DeviceStatus"})
-    out = left_join_nonnull(out, logs, "AuthLogID", ["AuthType", "Status"], {"Status": "AuthStatus"})
+    # Four chained joins on different keys: plain left joins, so the payments are scanned once.
+    # NULL keys (half the devices and logs) hash to one partition per join; adaptive execution
+    # splits such a skewed partition across tasks, and small parents are broadcast at run time.
+    out = pay.join(accounts.select("AccountID", "CustomerID"), "AccountID", "left")
+    out = out.join(merchants.selectExpr("MerchantID", "MerchantName", "RiskScore AS MerchantRiskScore"),
+                   "MerchantID", "left")
+    out = out.join(devices.selectExpr("DeviceID", "Status AS DeviceStatus"), "DeviceID", "left")
+    out = out.join(logs.selectExpr("AuthLogID", "AuthType", "Status AS AuthStatus"), "AuthLogID", "left")
     high = F.coalesce(F.col("Amount") > F.lit(A._money(threshold)), F.lit(False)) & ~X.is_strong("AuthType")
     unverified = F.coalesce(F.col("DeviceStatus").isin(*C.UNVERIFIED_DEVICE_STATUSES), F.lit(False))
     return out.select(*pay.columns, "CustomerID", "MerchantName", "MerchantRiskScore", "DeviceStatus",

@@ -324,3 +324,60 @@ def test_shared_device_groups(spark, sf0001):
 
 def test_registered_queries_read_only_given_folder(sf0001):
     assert os.path.isdir(sf0001)
+
+
+def test_shared_device_groups_match_union_find(spark, sf001):
+    pay = pd.read_parquet(f"{sf001}/payment.parquet")
+    acc = pd.read_parquet(f"{sf001}/bank_account.parquet")[["AccountID", "CustomerID"]]
+    dev = pd.read_parquet(f"{sf001}/device.parquet")[["DeviceID", "CustomerID"]].rename(columns={"CustomerID": "owner"})
+    logs = pd.read_parquet(f"{sf001}/auth_log.parquet")[["CustomerID", "DeviceID"]]
+    paid = pay[["AccountID", "DeviceID"]].dropna().merge(acc, on="AccountID").merge(dev, on="DeviceID")
+    logged = logs.dropna().merge(dev, on="DeviceID")
+    edges = pd.concat([paid[["CustomerID", "owner"]], logged[["CustomerID", "owner"]]]).dropna()
+    edges = edges[edges.CustomerID != edges.owner]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for a, b in zip(edges.CustomerID.astype("int64"), edges.owner.astype("int64")):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for n in list(parent):
+        members.setdefault(find(n), []).append(n)
+    want = {n: (min(ms), len(ms)) for ms in members.values() if len(ms) >= 2 for n in ms}
+    got = {r.CustomerID: (r.GroupID, r.GroupSize) for r in jobs.shared_device_customer_groups(spark, sf001).collect()}
+    assert got == want
+
+
+def test_batch_keyed_streams_resume_without_double_counting(spark, sf001, scratch_dir):
+    """Counters and windows fed in two stops equal one pass over the whole table.
+
+    The payment file is cut into four consecutive chunks, kept in arrival (file) order.
+    """
+    import pyarrow.parquet as pq
+    whole = pq.read_table(f"{sf001}/payment.parquet")
+    step = -(-whole.num_rows // 4)
+    src = f"{scratch_dir}/incoming"
+    os.makedirs(src)
+    tables = load_tables(spark, sf001)
+    for group in ((0, 1), (2, 3)):
+        for p in group:
+            pq.write_table(whole.slice(p * step, step), f"{src}/part-{p}.parquet")
+        ST.count_payment_rules(ST.payment_stream(spark, src, 1), tables, f"{scratch_dir}/rules",
+                               f"{scratch_dir}/chk-rules").awaitTermination()
+        ST.count_audit_rows(ST.payment_stream(spark, src, 1), tables, f"{scratch_dir}/audit",
+                            f"{scratch_dir}/chk-audit").awaitTermination()
+        ST.daily_limit_windows(ST.payment_stream(spark, src, 1), tables, f"{scratch_dir}/windows",
+                               f"{scratch_dir}/chk-windows").awaitTermination()
+    rules = spark_rows(ST.payment_rule_counts_so_far(spark, f"{scratch_dir}/rules"))
+    assert rules == spark_rows(jobs.stream_quality_counts(spark, sf001))
+    audit = spark_rows(ST.audit_counts_so_far(spark, f"{scratch_dir}/audit"))
+    assert audit == spark_rows(jobs.stream_audit_counts(spark, sf001))
+    windows = spark_rows(ST.daily_limit_breaches(spark, f"{scratch_dir}/windows"))
+    assert windows == spark_rows(jobs.stream_daily_limit_windows(spark, sf001))
