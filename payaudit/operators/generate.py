@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from payaudit import contract as C
 from payaudit.functions import exprs as X
-from payaudit.operators.keys import dense_rank_by
+from payaudit.operators.keys import choose_existing, dense_rank_by
 
 ACCOUNT_TYPES = ("Checking", "Savings", "Credit")
 ACCOUNT_STATUSES_NEW = ("Active", "Frozen")
@@ -81,25 +81,11 @@ def _children(parents: DataFrame, key: str, seed: int, label: str, lo: int, hi:
             .drop("_z"))
 
 
-def _numbered_keys(df: DataFrame, key: str) -> tuple[DataFrame, Column]:
-    """Distinct non-NULL keys numbered 1..M, and M as a scalar expression."""
-    keys = df.select(key).filter(F.col(key).isNotNull()).distinct()
-    numbered = dense_rank_by(keys, [F.col(key)], "_pos")
-    return numbered, numbered.select(F.count(F.lit(1))).scalar()
-
-
 def _pick_existing(rows: DataFrame, parents: DataFrame, key: str, out: str, seed: int, label: str,
                    id_col: str, half: bool = False) -> DataFrame:
-    """Add `out`: a uniformly chosen existing `key` of `parents` (or NULL half the time when `half`).
-
-    When the parent has no keys the column is NULL.
-    """
-    numbered, total = _numbered_keys(parents, key)
-    pos = F.when(total > 0, X.below(X.draw(seed, label, id_col), total) + 1)
-    if half:
-        pos = F.when(X.chance(X.draw(seed, label + "-present", id_col), 0.5), pos)
-    drawn = rows.withColumn("_pos", pos)
-    return (drawn.join(numbered.withColumnRenamed(key, out), "_pos", "left").drop("_pos"))
+    """Add `out`: a uniformly chosen existing `key` of `parents` (or NULL half the time when `half`)."""
+    present = X.chance(X.draw(seed, label + "-present", id_col), 0.5) if half else None
+    return choose_existing(rows, parents, key, out, X.draw(seed, label, id_col), present)
 
 
 def gen_customers(spark: SparkSession, n: int = 10, start: int = 1, seed: int = 7,

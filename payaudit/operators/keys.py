@@ -44,6 +44,28 @@ def dense_rank_by(df: DataFrame, order: Sequence[Column], name: str, start: int
             .drop("_rank_part", "_rank_pos", "_rank_before"))
 
 
+def choose_existing(rows: DataFrame, parents: DataFrame, key: str, out: str, draw: Column,
+                    present: Column | None = None) -> DataFrame:
+    """Add `out`: a uniformly chosen distinct non-NULL `key` of `parents`, picked by `draw`.
+
+    Where `present` is false the column is NULL, as it is when the parent has no keys. Keys are
+    counted once (one small aggregate); when they are consecutive, as surrogate keys are, the
+    choice is the smallest key plus the drawn offset and needs no join. Otherwise the keys are
+    numbered densely and the drawn position is joined to its key.
+    """
+    keys = parents.select(F.col(key).alias("_key")).filter(F.col("_key").isNotNull())
+    lo, hi, n = keys.agg(F.min("_key"), F.max("_key"), F.count_distinct("_key")).first()
+    keep = F.lit(True) if present is None else present
+    if not n:
+        return rows.withColumn(out, F.lit(None).cast("long"))
+    offset = X.below(draw, int(n))
+    if hi - lo + 1 == n:
+        return rows.withColumn(out, F.when(keep, F.lit(int(lo)) + offset))
+    numbered = dense_rank_by(keys.distinct(), [F.col("_key")], "_choice", start=-1)
+    return (rows.withColumn("_choice", F.when(keep, offset))
+            .join(numbered.withColumnRenamed("_key", out), "_choice", "left").drop("_choice"))
+
+
 def assign_surrogate_keys(payments: DataFrame, start: int = 0) -> DataFrame:
     """Consecutive NewID after `start` for each distinct TransactionID, by date (NULL first) then key."""
     distinct = payments.select("TransactionID", "TransactionDate").dropDuplicates(["TransactionID"])
@@ -75,18 +97,14 @@ def link_auth_logs(auth_log: DataFrame, payment: DataFrame, k: int = 10, seed: i
 
     Logs are chosen without replacement as the k smallest draws over distinct AuthLogIDs (a
     distributed top-k). Each chosen log takes a payment drawn uniformly from the distinct
-    TransactionIDs: the payments are numbered densely and the log draws a number. Choices depend
-    only on the seed and the keys.
+    TransactionIDs. Choices depend only on the seed and the keys.
     """
     ids = auth_log.select("AuthLogID").filter(F.col("AuthLogID").isNotNull()).distinct()
     chosen = (ids.withColumn("_d", X.draw(seed, "link-log", "AuthLogID"))
               .orderBy("_d", "AuthLogID").limit(k).drop("_d"))
-    numbered = dense_rank_by(payment.select("TransactionID").filter(F.col("TransactionID").isNotNull()).distinct(),
-                             [F.col("TransactionID")], "_n")
-    total = numbered.select(F.count(F.lit(1))).scalar()
-    picks = (chosen.withColumn("_n", X.below(X.draw(seed, "link-payment", "AuthLogID"), total) + 1)
-             .join(numbered, "_n").select("AuthLogID", "TransactionID"))
-    return update_by_key(auth_log, picks, "AuthLogID", "TransactionID")
+    picks = choose_existing(chosen, payment, "TransactionID", "TransactionID",
+                            X.draw(seed, "link-payment", "AuthLogID"))
+    return update_by_key(auth_log, picks.select("AuthLogID", "TransactionID"), "AuthLogID", "TransactionID")
 
 
 def tag_payment_risk(payment: DataFrame, threshold=C.HIGH_VALUE_THRESHOLD, seed: int = 7) -> DataFrame:

@@ -381,3 +381,15 @@ def test_batch_keyed_streams_resume_without_double_counting(spark, sf001, scratc
     assert audit == spark_rows(jobs.stream_audit_counts(spark, sf001))
     windows = spark_rows(ST.daily_limit_breaches(spark, f"{scratch_dir}/windows"))
     assert windows == spark_rows(jobs.stream_daily_limit_windows(spark, sf001))
+
+
+def test_choose_existing_with_and_without_gaps(spark):
+    rows = spark.range(0, 3000).withColumnRenamed("id", "i")
+    for keys in ([5, 9, 100, 101], [7, 8, 9, 10]):
+        parents = spark.createDataFrame([(k,) for k in keys] + [(keys[0],), (None,)], "k long")
+        got = K.choose_existing(rows, parents, "k", "pick", F.xxhash64("i")).collect()
+        counts = Counter(r.pick for r in got)
+        assert set(counts) == set(keys) and len(got) == 3000
+        assert min(counts.values()) > 600
+    empty = spark.createDataFrame([], "k long")
+    assert K.choose_existing(rows, empty, "k", "pick", F.xxhash64("i")).filter("pick IS NOT NULL").count() == 0
