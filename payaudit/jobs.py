@@ -284,14 +284,14 @@ def append_payment_batches(spark: SparkSession, path: str, retry_day: str = "202
 
 
 def merge_payment_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Merges each day's payments, in day order, into a keyed table; returns the final snapshot."""
-    payments = sinks.day_batches(_tables(spark, path, "payment")["payment"])
-    days = [r.BatchDate for r in payments.select("BatchDate").distinct().collect()]
-    ordered = sorted([d for d in days if d is not None]) + [None] * (None in days)
+    """Merges each day's payments, in day order (undated last), into a keyed table; returns it.
+
+    Every day's batch lands in the table's change log at once; the day orders the batches.
+    """
+    payments = _tables(spark, path, "payment")["payment"]
+    order = F.coalesce(F.unix_date(F.to_date("TransactionDate")).cast("long"), F.lit(2**62))
     table = sinks.KeyedTable(spark, new_table_dir(spark, "payment-merge"), "TransactionID", C.PAYMENT.schema)
-    for day in ordered:
-        cond = F.col("BatchDate").isNull() if day is None else F.col("BatchDate") == F.lit(day)
-        table.merge(payments.filter(cond))
+    table.merge_batches(payments.withColumn("_day", order), "_day")
     return table.snapshot()
 
 

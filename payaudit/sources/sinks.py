@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_report(report: DataFrame, path: str, order_by: str = "Ordinal") -> None:
@@ -37,30 +39,38 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
 
 
 class KeyedTable:
-    """A table keyed by one column, kept as numbered snapshots under one folder.
+    """A table keyed by one column, kept as a change log of merged batches under one folder.
 
-    A merge writes a new snapshot: the current rows whose key is not in the batch, plus the batch
-    (one row per key). Readers always see a complete snapshot, and merging the same batch twice
-    leaves the same rows.
+    Each merge writes only its batch (one row per key) into its own partition, numbered by the
+    batch's place in the merge order; writing the same batch again replaces that partition, so a
+    repeated merge changes nothing. Reading takes, for every key, its row from the latest batch
+    holding it: one aggregation by key, however many batches were merged.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, schema):
         self.spark, self.path, self.key, self.schema = spark, path.rstrip("/"), key, schema
-        self.version = 0
 
-    def snapshot(self, version: int | None = None) -> DataFrame:
-        v = self.version if version is None else version
-        if v == 0:
+    def merge(self, batch: DataFrame, sequence: int) -> None:
+        """Upsert one batch; `sequence` orders batches (later ones win)."""
+        self.merge_batches(batch.withColumn("_batch", F.lit(int(sequence))), "_batch")
+
+    def merge_batches(self, rows: DataFrame, sequence_column: str) -> None:
+        """Upsert several batches at once; `sequence_column` (a long) names each row's batch."""
+        names = [f.name for f in self.schema.fields]
+        log = (rows.select(*names, F.col(sequence_column).cast("long").alias("_batch"))
+               .dropDuplicates([self.key, "_batch"]))
+        write_batches(log, self.path, "_batch")
+
+    def snapshot(self) -> DataFrame:
+        names = [f.name for f in self.schema.fields]
+        with_batch = T.StructType(list(self.schema.fields) + [T.StructField("_batch", T.LongType())])
+        try:
+            log = self.spark.read.schema(with_batch).parquet(self.path)
+        except AnalysisException:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
-
-    def merge(self, batch: DataFrame) -> int:
-        incoming = batch.select(*[f.name for f in self.schema.fields]).dropDuplicates([self.key])
-        kept = self.snapshot().join(incoming.select(self.key), self.key, "left_anti")
-        nxt = self.version + 1
-        kept.unionByName(incoming).write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
-        self.version = nxt
-        return nxt
+        latest = (log.groupBy(self.key)
+                  .agg(F.max_by(F.struct(*[c for c in names if c != self.key]), "_batch").alias("_row")))
+        return latest.select(*[F.col(self.key) if c == self.key else F.col(f"_row.{c}").alias(c) for c in names])
 
 
 def day_batches(df: DataFrame, column: str = "TransactionDate", name: str = "BatchDate") -> DataFrame:

@@ -211,11 +211,17 @@ def test_append_retry_adds_nothing(spark, sf001):
 def test_merge_is_idempotent(spark, sf0001, scratch_dir):
     pay = spark.read.schema(C.PAYMENT.schema).parquet(f"{sf0001}/payment.parquet")
     table = sinks.KeyedTable(spark, f"{scratch_dir}/merge", "TransactionID", C.PAYMENT.schema)
-    table.merge(pay.filter(F.col("TransactionID") % 2 == 0))
-    table.merge(pay)
+    assert table.snapshot().count() == 0
+    table.merge(pay.filter(F.col("TransactionID") % 2 == 0), 1)
+    table.merge(pay, 2)
     once = spark_rows(table.snapshot())
-    table.merge(pay)
+    table.merge(pay, 2)
     assert spark_rows(table.snapshot()) == once == spark_rows(pay.dropDuplicates(["TransactionID"]))
+    changed = pay.filter(F.col("TransactionID") < 10).withColumn("Status", F.lit("Declined"))
+    table.merge(changed, 3)
+    after = {r.TransactionID: r.Status for r in table.snapshot().collect()}
+    assert all(after[t] == "Declined" for t in range(1, 10) if t in after)
+    assert table.snapshot().count() == pay.select("TransactionID").distinct().count()
 
 
 def test_surrogate_keys_continue_and_ignore_partitioning(spark, sf0001):
