@@ -86,16 +86,37 @@ def daily_limit_without_auth(tables: Mapping[str, DataFrame], as_of=C.DEFAULT_AS
     if bounded:
         cond = cond & (F.col("TransactionDate") < as_timestamp(as_of))
     pay = tables["payment"].select("AccountID", "Amount", "AuthLogID", "TransactionDate").filter(cond)
-    owned = payments_with_owner(tables, pay)
-    customers = tables["bank_customer"].select("CustomerID", "FirstName", "LastName")
-    with_log = _with_log(owned.join(customers, "CustomerID", "inner"), tables["auth_log"], ["AuthType"])
-    per_customer = (with_log.groupBy("CustomerID", "FirstName", "LastName")
-                    .agg(F.sum("Amount").alias("TotalAmount"),
-                         F.count_if(X.is_strong("AuthType", strong)).alias("strong")))
+    per_account = account_totals(_with_log(pay, tables["auth_log"], ["AuthType"]), [], strong)
+    per_customer = customer_totals(tables, per_account, [])
     return (per_customer.filter((F.col("TotalAmount") > _money(limit)) & (F.col("strong") == 0))
             .select("CustomerID", "FirstName", "LastName", "TotalAmount"))
 
 
+def account_totals(with_log: DataFrame, keys: Sequence[str], strong: Sequence[str] = C.STRONG_AUTH_TYPES) -> DataFrame:
+    """Per account (and `keys`): summed Amount, strongly authenticated rows and rows.
+
+    Summing per account before any join means a busy account sends one partial row per task,
+    and the joins that follow see one row per account instead of one per payment.
+    """
+    return (with_log.filter(F.col("AccountID").isNotNull()).groupBy("AccountID", *keys)
+            .agg(F.sum("Amount").alias("amount"), F.count_if(X.is_strong("AuthType", strong)).alias("strong"),
+                 F.count(F.lit(1)).alias("rows")))
+
+
+def customer_totals(tables: Mapping[str, DataFrame], per_account: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Account totals joined to the account's owner and the customer, summed per customer (and `keys`).
+
+    Accounts or customers that do not exist drop, as in the rule's inner joins.
+    Columns: CustomerID, FirstName, LastName, *keys, TotalAmount, strong, rows.
+    """
+    owned = payments_with_owner(tables, per_account)
+    customers = tables["bank_customer"].select("CustomerID", "FirstName", "LastName")
+    return (owned.join(customers, "CustomerID", "inner")
+            .groupBy("CustomerID", "FirstName", "LastName", *keys)
+            .agg(F.sum("amount").cast("decimal(25,2)").alias("TotalAmount"), F.sum("strong").alias("strong"),
+                 F.sum("rows").alias("rows")))
+
+
 def risk_tag_mismatch(payment: DataFrame, threshold=C.HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Payments whose stored RiskTag contradicts the amount rule (High exactly above the threshold)."""
     high = F.col("Amount") > _money(threshold)

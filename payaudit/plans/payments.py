@@ -151,13 +151,14 @@ def customer_daily_spend(tables: Mapping[str, DataFrame]) -> DataFrame:
     Copies of a repeated log count once. Columns: CustomerID, Day, Payments, TotalAmount,
     StrongAuthPayments.
     """
-    pay = tables["payment"].select("AccountID", "Amount", "AuthLogID", "TransactionDate")
-    owned = A.payments_with_owner(tables, pay).filter(F.col("CustomerID").isNotNull())
+    pay = (tables["payment"].select("AccountID", "Amount", "AuthLogID", "TransactionDate")
+           .withColumn("Day", day_of("TransactionDate")))
     logs = A.distinct_logs(tables["auth_log"], ["AuthType"])
-    joined = left_join_nonnull(owned, logs, "AuthLogID", ["AuthType"])
-    return (joined.groupBy("CustomerID", day_of("TransactionDate").alias("Day"))
-            .agg(F.count(F.lit(1)).alias("Payments"), F.sum("Amount").alias("TotalAmount"),
-                 F.count_if(X.is_strong("AuthType")).cast("long").alias("StrongAuthPayments")))
+    per_account = A.account_totals(left_join_nonnull(pay, logs, "AuthLogID", ["AuthType"]), ["Day"])
+    owned = A.payments_with_owner(tables, per_account).filter(F.col("CustomerID").isNotNull())
+    return (owned.groupBy("CustomerID", "Day")
+            .agg(F.sum("rows").alias("Payments"), F.sum("amount").cast("decimal(25,2)").alias("TotalAmount"),
+                 F.sum("strong").cast("long").alias("StrongAuthPayments")))
 
 
 def daily_limit_replay(tables: Mapping[str, DataFrame], first: str = "2025-03-02", last: str = "2025-03-31",
@@ -172,12 +173,8 @@ def daily_limit_replay(tables: Mapping[str, DataFrame], first: str = "2025-03-02
     pay = (tables["payment"].select("AccountID", "Amount", "AuthLogID", "TransactionDate")
            .withColumn("AsOf", as_of)
            .filter(F.col("AsOf").between(A.as_timestamp(f"{first} 00:00:00"), A.as_timestamp(f"{last} 00:00:00"))))
-    owned = A.payments_with_owner(tables, pay)
-    customers = tables["bank_customer"].select("CustomerID", "FirstName", "LastName")
-    joined = left_join_nonnull(owned.join(customers, "CustomerID", "inner"), tables["auth_log"], "AuthLogID",
-                               ["AuthType"])
-    per_run = (joined.groupBy("AsOf", "CustomerID", "FirstName", "LastName")
-               .agg(F.sum("Amount").alias("TotalAmount"), F.count_if(X.is_strong("AuthType")).alias("strong")))
+    per_account = A.account_totals(left_join_nonnull(pay, tables["auth_log"], "AuthLogID", ["AuthType"]), ["AsOf"])
+    per_run = A.customer_totals(tables, per_account, ["AsOf"])
     return (per_run.filter((F.col("TotalAmount") > F.lit(A._money(limit))) & (F.col("strong") == 0))
             .select("AsOf", "CustomerID", "FirstName", "LastName", "TotalAmount"))
 
