@@ -30,6 +30,10 @@ def _norm(v):
     return v
 
 
+def norm_row(row) -> tuple:
+    return tuple(_norm(v) for v in row)
+
+
 def spark_rows(df) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in df.collect())
 

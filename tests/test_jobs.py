@@ -22,7 +22,7 @@ from payaudit.plans import reports as R
 from payaudit.sources import sinks
 from payaudit.sources.tables import load_tables
 from payaudit.streaming import payments as ST
-from tests.compare import duckdb_rows, spark_rows
+from tests.compare import duckdb_rows, norm_row, spark_rows
 
 
 def test_column_profile_matches_brute_force(spark, sf0001):
@@ -399,3 +399,24 @@ def test_choose_existing_with_and_without_gaps(spark):
         assert min(counts.values()) > 600
     empty = spark.createDataFrame([], "k long")
     assert K.choose_existing(rows, empty, "k", "pick", F.xxhash64("i")).filter("pick IS NOT NULL").count() == 0
+
+
+def test_generated_batch_audit_rates_follow_the_draws(spark):
+    """About 0.8 x 2/3 of generated payments break the high-value rule and 1/2 x 2/3 the device rule."""
+    empty = {t.stored: spark.createDataFrame([], t.schema) for t in C.TABLES}
+    batch = D.generate_daily_batch(empty, scale=60, seed=21)
+    n = batch["payment"].count()
+    assert n == 3000
+    high = jobs.A.high_value_without_auth(batch).select("TransactionID").distinct().count() / n
+    device = jobs.A.unverified_device_usage(batch).count() / n
+    assert abs(high - 0.8 * 2 / 3) < 0.04 and abs(device - 0.5 * 2 / 3) < 0.04
+
+
+def test_watermarked_daily_spend_finalizes_past_days(spark, sf001):
+    got = {norm_row(r)[:2]: norm_row(r)[2:] for r in jobs.stream_daily_spend_watermarked(spark, sf001).collect()}
+    want = duckdb_rows("""SELECT a.CustomerID, CAST(p.TransactionDate AS DATE), COUNT(*), SUM(p.Amount)
+                          FROM payment p JOIN bank_account a ON p.AccountID = a.AccountID
+                          WHERE p.TransactionDate IS NOT NULL GROUP BY 1, 2""", sf001)
+    exact = {(k[0], k[1]): (k[2], k[3]) for k in want}
+    assert got and all(exact[k] == v for k, v in got.items())
+    assert min(d for _, d in got) == "2025-03-01"
