@@ -151,7 +151,7 @@ def test_extended_report_has_127_rules(spark):
 def test_primary_key_and_width_and_range_rules(spark):
     merchants = frame(spark, "merchant", [
         (1, "m" * 256, None, None, 101), (1, "ok", None, None, 100), (None, "x", None, None, -1),
-        (2, "é" * 128, None, None, 0)])
+        (2, "e\u0301" * 128, None, None, 0)])  # decomposed letters: 256 code points
     tables = {**_empty_tables(spark), "merchant": merchants}
     pk = {r.Table: r.Violations for r in Q.primary_key_check(tables).collect()}
     assert pk["Merchant"] == 3
@@ -202,3 +202,11 @@ def test_normalize_listed_values(spark):
     tables = {"bank_customer": frame(spark, "bank_customer", rows)}
     got = {r.Value: (r.Normalized, r.Rows) for r in V.normalize_listed_values(tables).collect()}
     assert got == {"active": ("Active", 2), " Active": ("Active", 1), "ACTIVE": ("Active", 1), "Unknown": (None, 1)}
+
+
+def test_distinct_sketch_follows_the_collation(spark):
+    # Made-up addresses spelled four ways that the unique-column comparison treats as one.
+    rows = [(f"{c}{i}@x",) for i in range(200) for c in ["a", "A", "á", "ａ"]]
+    df = spark.createDataFrame(rows, "v string")
+    est = df.select(F.approx_count_distinct(F.collate("v", "UNICODE_CI_AI"), 0.02)).first()[0]
+    assert abs(est - 200) <= 10
