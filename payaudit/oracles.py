@@ -45,6 +45,16 @@ SQL_FILES: dict[str, str] = {
     "merchant_audit_summary": "plans/merchant_audit_summary.sql",
     "customer_audit_summary": "plans/customer_audit_summary.sql",
     "payment_quality_by_day": "plans/payment_quality_by_day.sql",
+    "payment_audit_mart": "plans/payment_audit_mart.sql",
+    "quarantine_invalid_payments": "plans/quarantine_invalid_payments.sql",
+    "stream_payment_ingest": "streaming/stream_payment_ingest.sql",
+    "incremental_quality_report": "plans/incremental_quality_report.sql",
+    "null_violation_rows": "operators/null_violation_rows.sql",
+    "duplicate_primary_keys": "operators/duplicate_primary_keys.sql",
+    "over_width_values": "operators/over_width_values.sql",
+    "width_check": "operators/width_check.sql",
+    "normalize_listed_values": "operators/normalize_listed_values.sql",
+    "column_profile": "operators/column_profile.sql",
 }
 
 
