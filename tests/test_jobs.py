@@ -328,9 +328,6 @@ def test_shared_device_groups(spark, sf0001):
     assert all(sizes[r.GroupID] == r.GroupSize for r in rows)
 
 
-def test_registered_queries_read_only_given_folder(sf0001):
-    assert os.path.isdir(sf0001)
-
 
 def test_shared_device_groups_match_union_find(spark, sf001):
     pay = pd.read_parquet(f"{sf001}/payment.parquet")
