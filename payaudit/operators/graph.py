@@ -1,8 +1,9 @@
 """Connected components over a customer link graph, by iterated minimum-label propagation.
 
 Each round gives every node the smallest label among itself and its neighbours (one join and one
-aggregation); rounds repeat until no label changes, so their number follows the graph's diameter,
-not its size. Labels are checkpointed to the shared checkpoint folder every round, which keeps the
+aggregation), then lets it jump to its label's own label (one more join), which halves the
+distance labels still have to travel; rounds repeat until no label changes, so their number grows
+with the logarithm of the graph's diameter, not with its size. Labels are checkpointed to the shared checkpoint folder every round, which keeps the
 plan short and lets a lost executor recompute from the last checkpoint only.
 """
 
@@ -11,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
     """Label every node of an undirected graph with the smallest node id of its component.
 
     Columns: node, component. Nodes are long ids; self-loops and repeated edges are harmless.
+    Rounds run until no label changes; a graph still changing after `max_rounds` raises rather than
+    returning partial components.
     """
     both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
             .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
@@ -25,12 +28,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     for _ in range(max_rounds):
         offered = (both.join(labels.withColumnRenamed("node", "b"), "b")
                    .groupBy("a").agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered.withColumnRenamed("a", "node"), "node", "left")
-                   .select("node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("changed")))
-        updated = updated.checkpoint(eager=True)
+        stepped = (labels.join(offered.withColumnRenamed("a", "node"), "node", "left")
+                   .select("node", F.col("label").alias("old"),
+                           F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")))
+        hops = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        updated = (stepped.join(hops, "label", "left")
+                   .select("node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"),
+                           "old"))
+        updated = updated.withColumn("changed", F.col("label") < F.col("old")).drop("old").checkpoint(eager=True)
         changed = updated.filter(F.col("changed")).limit(1).count()
         labels = updated.select("node", "label")
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
