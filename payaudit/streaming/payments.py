@@ -134,7 +134,9 @@ def daily_limit_windows(stream: DataFrame, tables: Mapping[str, DataFrame], out:
     Each micro-batch's updated windows land in their own batch partition.
     """
     owned = A.payments_with_owner(tables, stream.select("AccountID", "Amount", "AuthLogID", "TransactionDate"))
-    logs = A.distinct_logs(tables["auth_log"], ["AuthType"])
+    # The static side of a stream-static join is re-read every micro-batch: de-duplicate the logs
+    # once, into the shared checkpoint folder, instead of once per batch.
+    logs = A.distinct_logs(tables["auth_log"], ["AuthType"]).checkpoint(eager=True)
     joined = left_join_nonnull(owned, logs, "AuthLogID", ["AuthType"])
     windows = (joined.withColumn("event", X.event_time("TransactionDate")).withWatermark("event", lateness)
                .groupBy(F.window("event", "24 hours", "1 hour"), "CustomerID")
@@ -157,8 +159,9 @@ def _reference_flags(stream: DataFrame, tables: Mapping[str, DataFrame]) -> Data
     """Reasons for each arriving payment, references checked against the static parent keys."""
     out = stream
     for column, parent, key in P.PAYMENT_FOREIGN_KEYS:
+        # Distinct parent keys are computed once (checkpointed), not on every micro-batch.
         keys = (tables[parent].select(F.col(key).alias(column)).filter(F.col(column).isNotNull()).distinct()
-                .withColumn(f"known_{column}", F.lit(True)))
+                .withColumn(f"known_{column}", F.lit(True)).checkpoint(eager=True))
         out = out.join(keys, column, "left")
     reasons = ([F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in P.PAYMENT_NULL_COLUMNS]
                + [F.when(X.off_list(c, v), F.lit(f"value:{c}")) for c, v in P.PAYMENT_LISTED]
