@@ -61,8 +61,9 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     stats = union_all([_profile_stats(tables[t.stored], t) for t in present])
     distinct = union_all([_distinct_counts(tables[t.stored], t) for t in present])
     order = " ".join(f"WHEN '{t.stored}' THEN {i}" for i, t in enumerate(C.TABLES))
-    return (stats.join(distinct, ["Table", "pos"], "left")
-            .orderBy(F.expr(f"CASE Table {order} END"), "pos")
+    # One row per column: sorting the result inside one partition needs no range shuffle.
+    return (stats.join(distinct, ["Table", "pos"], "left").coalesce(1)
+            .sortWithinPartitions(F.expr(f"CASE Table {order} END"), "pos")
             .selectExpr("Table", "Column", "Rows", "Nulls", "CAST(coalesce(Distinct, 0) AS BIGINT) AS Distinct",
                         "MinValue", "MaxValue"))
 

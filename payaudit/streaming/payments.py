@@ -82,7 +82,7 @@ def audit_counts_so_far(spark: SparkSession, out: str) -> DataFrame:
     """The running audit summary: Check, Status, Details, Violations, from the per-batch counts."""
     counts = (spark.read.parquet(out).groupBy("Ordinal", "Check").agg(F.sum("Violations").cast("long").alias("Violations")))
     n = F.col("Violations")
-    return (counts.orderBy("Ordinal")
+    return (counts.coalesce(1).sortWithinPartitions("Ordinal")
             .select("Check", F.when(n > 0, "FAIL").otherwise("PASS").alias("Status"),
                     R.audit_details(F.col("Check"), n).alias("Details"), n))
 
@@ -119,7 +119,7 @@ def payment_rule_counts_so_far(spark: SparkSession, out: str) -> DataFrame:
                .agg(F.sum(F.when((F.col("rows") > 1) | F.col("key").isNull(), F.col("rows")).otherwise(0))
                     .alias("Violations")))
     n = F.col("Violations").cast("long")
-    return (additive.unionByName(per_key).orderBy("Ordinal")
+    return (additive.unionByName(per_key).coalesce(1).sortWithinPartitions("Ordinal")
             .select("Table", "Column", "Check", F.when(n > 0, "FAIL").otherwise("PASS").alias("Status"),
                     n.alias("Violations")))
 
