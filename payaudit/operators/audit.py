@@ -26,7 +26,8 @@ def as_timestamp(value: str | dt.datetime) -> F.Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def _money(value) -> F.Column:
+def money(value) -> F.Column:
+    """A decimal literal for an amount in dong (compared as decimals, never as floats)."""
     return F.lit(Decimal(str(value)))
 
 
@@ -44,7 +45,7 @@ def high_value_without_auth(tables: Mapping[str, DataFrame], threshold=C.HIGH_VA
     """
     extra = [c for c in extra if c not in ("TransactionID", "Amount", "AuthLogID")]
     pay = (tables["payment"].select("TransactionID", "Amount", "AuthLogID", *extra)
-           .filter(F.col("Amount") > _money(threshold)))
+           .filter(F.col("Amount") > money(threshold)))
     joined = _with_log(pay, tables["auth_log"], ["AuthType"])
     return (joined.filter(~X.is_strong("AuthType", strong))
             .select("TransactionID", "Amount", "AuthLogID", "AuthType", *extra))
@@ -88,7 +89,7 @@ def daily_limit_without_auth(tables: Mapping[str, DataFrame], as_of=C.DEFAULT_AS
     pay = tables["payment"].select("AccountID", "Amount", "AuthLogID", "TransactionDate").filter(cond)
     per_account = account_totals(_with_log(pay, tables["auth_log"], ["AuthType"]), [], strong)
     per_customer = customer_totals(tables, per_account, [])
-    return (per_customer.filter((F.col("TotalAmount") > _money(limit)) & (F.col("strong") == 0))
+    return (per_customer.filter((F.col("TotalAmount") > money(limit)) & (F.col("strong") == 0))
             .select("CustomerID", "FirstName", "LastName", "TotalAmount"))
 
 
@@ -119,7 +120,7 @@ def customer_totals(tables: Mapping[str, DataFrame], per_account: DataFrame, key
 
 def risk_tag_mismatch(payment: DataFrame, threshold=C.HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Payments whose stored RiskTag contradicts the amount rule (High exactly above the threshold)."""
-    high = F.col("Amount") > _money(threshold)
+    high = F.col("Amount") > money(threshold)
     wrong = F.when(high, F.col("RiskTag") != F.lit("High")).otherwise(~F.col("RiskTag").isin("Low", "Medium"))
     return (payment.filter(F.col("Amount").isNotNull() & F.col("RiskTag").isNotNull() & wrong)
             .select("TransactionID", "Amount", "RiskTag", high.alias("ExpectedHigh")))

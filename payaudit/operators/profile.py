@@ -153,7 +153,7 @@ def sampled_audit_rates(tables: Mapping[str, DataFrame], fraction: float = 0.01,
     devices = (tables["device"].filter(F.col("DeviceID").isNotNull()).groupBy("DeviceID")
                .agg(F.max(F.coalesce(F.col("Status").isin(*C.UNVERIFIED_DEVICE_STATUSES), F.lit(False))).alias("bad")))
     judged = sample.join(logs, "AuthLogID", "left").join(devices, "DeviceID", "left")
-    high = F.coalesce(F.col("Amount") > F.lit(A._money(C.HIGH_VALUE_THRESHOLD)), F.lit(False)) & F.coalesce(
+    high = F.coalesce(F.col("Amount") > A.money(C.HIGH_VALUE_THRESHOLD), F.lit(False)) & F.coalesce(
         F.col("weak"), F.lit(True))
     bad = F.coalesce(F.col("bad"), F.lit(False))
     totals = judged.agg(F.count(F.lit(1)).alias("n"), F.count_if(high).alias("h"), F.count_if(bad).alias("u"))

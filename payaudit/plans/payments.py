@@ -175,7 +175,7 @@ def daily_limit_replay(tables: Mapping[str, DataFrame], first: str = "2025-03-02
            .filter(F.col("AsOf").between(A.as_timestamp(f"{first} 00:00:00"), A.as_timestamp(f"{last} 00:00:00"))))
     per_account = A.account_totals(left_join_nonnull(pay, tables["auth_log"], "AuthLogID", ["AuthType"]), ["AsOf"])
     per_run = A.customer_totals(tables, per_account, ["AsOf"])
-    return (per_run.filter((F.col("TotalAmount") > F.lit(A._money(limit))) & (F.col("strong") == 0))
+    return (per_run.filter((F.col("TotalAmount") > A.money(limit)) & (F.col("strong") == 0))
             .select("AsOf", "CustomerID", "FirstName", "LastName", "TotalAmount"))
 
 
@@ -198,7 +198,7 @@ def payment_audit_mart(tables: Mapping[str, DataFrame], threshold=C.HIGH_VALUE_T
                    "MerchantID", "left")
     out = out.join(devices.selectExpr("DeviceID", "Status AS DeviceStatus"), "DeviceID", "left")
     out = out.join(logs.selectExpr("AuthLogID", "AuthType", "Status AS AuthStatus"), "AuthLogID", "left")
-    high = F.coalesce(F.col("Amount") > F.lit(A._money(threshold)), F.lit(False)) & ~X.is_strong("AuthType")
+    high = F.coalesce(F.col("Amount") > A.money(threshold), F.lit(False)) & ~X.is_strong("AuthType")
     unverified = F.coalesce(F.col("DeviceStatus").isin(*C.UNVERIFIED_DEVICE_STATUSES), F.lit(False))
     return out.select(*pay.columns, "CustomerID", "MerchantName", "MerchantRiskScore", "DeviceStatus",
                       "AuthType", "AuthStatus", high.alias("HighValueUnauth"), unverified.alias("UnverifiedDevice"))

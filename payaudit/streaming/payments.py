@@ -151,7 +151,7 @@ def daily_limit_breaches(spark: SparkSession, out: str, limit=C.DAILY_LIMIT) ->
     """Windows whose latest state is over the limit with no strong authentication."""
     latest = (spark.read.parquet(out).groupBy("WindowStart", "CustomerID")
               .agg(F.max_by(F.struct("TotalAmount", "strong"), "batch_id").alias("s")))
-    return (latest.filter((F.col("s.TotalAmount") > F.lit(A._money(limit))) & (F.col("s.strong") == 0))
+    return (latest.filter((F.col("s.TotalAmount") > A.money(limit)) & (F.col("s.strong") == 0))
             .select("WindowStart", "CustomerID", F.col("s.TotalAmount").cast("decimal(25,2)").alias("TotalAmount")))
 
 
