@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from payaudit import contract as C
 from payaudit.functions import exprs as X
+from payaudit.operators.joins import union_all
 
 NULL_CHECK = "Null Check"
 UNIQUENESS_CHECK = "Uniqueness Check"
@@ -147,18 +148,11 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_key: st
     return keys.join(parents, "key", "left_anti")
 
 
-def _tagged_union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def _unique_counts(tables: Mapping[str, DataFrame], numbered: Sequence[tuple[int, Rule]]) -> DataFrame:
     """All uniqueness rules in one aggregation: values tagged by rule, counted per (rule, value)."""
     def key(r: Rule) -> str:
         return _q(r.column) if r.arg is None else f"collate({_q(r.column)}, '{r.arg}')"
-    values = _tagged_union([tables[r.table].selectExpr(f"{o} AS Ordinal", f"{key(r)} AS value") for o, r in numbered])
+    values = union_all([tables[r.table].selectExpr(f"{o} AS Ordinal", f"{key(r)} AS value") for o, r in numbered])
     return (values.groupBy("Ordinal", "value").agg(F.count(F.lit(1)).alias("rows"))
             .filter("rows > 1")
             .groupBy("Ordinal").agg(F.expr("CAST(count(1) AS BIGINT)").alias("Violations")))
@@ -166,7 +160,7 @@ def _unique_counts(tables: Mapping[str, DataFrame], numbered: Sequence[tuple[int
 
 def _primary_key_counts(tables: Mapping[str, DataFrame], numbered: Sequence[tuple[int, Rule]]) -> DataFrame:
     """All primary-key rules in one aggregation over keys tagged by rule."""
-    keys = _tagged_union([tables[r.table].selectExpr(f"{o} AS Ordinal", f"CAST({_q(r.column)} AS BIGINT) AS key")
+    keys = union_all([tables[r.table].selectExpr(f"{o} AS Ordinal", f"CAST({_q(r.column)} AS BIGINT) AS key")
                           for o, r in numbered])
     return (keys.groupBy("Ordinal", "key").agg(F.count(F.lit(1)).alias("rows"))
             .filter("key IS NULL OR rows > 1")
@@ -182,11 +176,11 @@ def _foreign_key_counts(tables: Mapping[str, DataFrame], numbered: Sequence[tupl
     parent_ids: dict[tuple[str, str], int] = {}
     for _, r in numbered:
         parent_ids.setdefault(r.arg, len(parent_ids))
-    children = _tagged_union([
+    children = union_all([
         tables[r.table].selectExpr(f"{o} AS Ordinal", f"{parent_ids[r.arg]} AS parent",
                                    f"CAST({_q(r.column)} AS BIGINT) AS key").filter("key IS NOT NULL")
         for o, r in numbered])
-    parents = _tagged_union([
+    parents = union_all([
         tables[t].selectExpr(f"{i} AS parent", f"CAST({_q(k)} AS BIGINT) AS key").filter("key IS NOT NULL")
         for (t, k), i in parent_ids.items()]).distinct()
     counted = children.groupBy("Ordinal", "parent", "key").agg(F.count(F.lit(1)).alias("rows"))
@@ -194,13 +188,6 @@ def _foreign_key_counts(tables: Mapping[str, DataFrame], numbered: Sequence[tupl
             .groupBy("Ordinal").agg(F.expr("CAST(sum(rows) AS BIGINT)").alias("Violations")))
 
 
-def rule_table(spark, numbered: Sequence[tuple[int, Rule]]) -> DataFrame:
-    """The rules as a small DataFrame: Ordinal, Table, Column, Check (one row per rule)."""
-    return spark.createDataFrame(
-        [(o, C.BY_STORED[r.table].source, r.column, r.check) for o, r in numbered],
-        "Ordinal int, Table string, Column string, Check string")
-
-
 def _labels_sql(numbered: Sequence[tuple[int, Rule]]) -> str:
     """A map from rule number to its (Table, Column, Check) labels, as SQL text."""
     entries = ", ".join(
@@ -238,7 +225,7 @@ def count_violations(tables: Mapping[str, DataFrame], rules: Sequence[Rule], fir
         # Grouped rules with nothing to report produce no row; a zero row per rule fills them in.
         parts.append(spark.createDataFrame([(o, 0) for rs in by_kind.values() for o, _ in rs],
                                            "Ordinal int, Violations bigint"))
-    counts = _tagged_union([p.selectExpr("CAST(Ordinal AS INT) AS Ordinal", "Violations") for p in parts])
+    counts = union_all([p.selectExpr("CAST(Ordinal AS INT) AS Ordinal", "Violations") for p in parts])
     if by_kind:
         counts = counts.groupBy("Ordinal").agg(F.expr("CAST(sum(Violations) AS BIGINT)").alias("Violations"))
     labels = _labels_sql(numbered)
