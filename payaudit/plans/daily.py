@@ -98,7 +98,7 @@ def append_daily_batch(batch: Mapping[str, DataFrame], target: str, batch_id: st
     Parquet has no multi-table commit.
     """
     for name, df in batch.items():
-        sinks.write_batches(df.withColumn("batch_id", F.lit(batch_id)), f"{target.rstrip('/')}/{name}", "batch_id")
+        sinks.append_batch(df, f"{target.rstrip('/')}/{name}", batch_id)
 
 
 def read_batched_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:

@@ -31,6 +31,14 @@ def write_batches(df: DataFrame, path: str, batch_column: str) -> None:
      .partitionBy(batch_column).parquet(path))
 
 
+def append_batch(df: DataFrame, target: str, batch_id: str) -> None:
+    """Append one batch of rows to the table at `target`, tagged and partitioned by `batch_id`.
+
+    Retrying the same batch replaces its partition, so a retry never adds duplicates.
+    """
+    write_batches(df.withColumn("batch_id", F.lit(str(batch_id))), target, "batch_id")
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:

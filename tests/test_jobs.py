@@ -417,3 +417,13 @@ def test_watermarked_daily_spend_finalizes_past_days(spark, sf001):
     exact = {(k[0], k[1]): (k[2], k[3]) for k in want}
     assert got and all(exact[k] == v for k, v in got.items())
     assert min(d for _, d in got) == "2025-03-01"
+
+
+def test_append_batch_retry_replaces_its_batch(spark, sf0001, scratch_dir):
+    pay = spark.read.schema(C.PAYMENT.schema).parquet(f"{sf0001}/payment.parquet")
+    first, second = pay.filter("TransactionID % 2 = 0"), pay.filter("TransactionID % 2 = 1")
+    sinks.append_batch(first, f"{scratch_dir}/t", "1")
+    sinks.append_batch(second, f"{scratch_dir}/t", "2")
+    sinks.append_batch(first, f"{scratch_dir}/t", "1")
+    back = spark.read.parquet(f"{scratch_dir}/t").drop("batch_id")
+    assert spark_rows(back.select(*C.PAYMENT.names)) == spark_rows(pay)
