@@ -107,8 +107,11 @@ def digits(h: Column, n: int) -> Column:
     raise ValueError("at most 18 digits from one draw")
 
 
-def uuid_text(h: Column) -> Column:
-    """Lower-case UUID text (8-4-4-4-12 hex digits) derived from a draw."""
-    hx = F.md5(h.cast("string"))
+def uuid_text(source: Column) -> Column:
+    """Lower-case UUID text (8-4-4-4-12 hex digits): the MD5 of `source`, shaped as a UUID.
+
+    Give it the seed and the row's own key to get values that differ for every key.
+    """
+    hx = F.md5(source.cast("string"))
     return F.concat_ws("-", F.substring(hx, 1, 8), F.substring(hx, 9, 4), F.substring(hx, 13, 4),
                        F.substring(hx, 17, 4), F.substring(hx, 21, 12))

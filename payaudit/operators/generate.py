@@ -160,7 +160,8 @@ def gen_devices(customers: DataFrame, start: int = 1, seed: int = 7, as_of: str
     return keyed.select(
         k.cast("long").alias("DeviceID"), "CustomerID",
         X.pick(d("type"), DEVICE_TYPES).alias("DeviceType"),
-        X.uuid_text(d("fingerprint")).alias("DeviceFingerprint"),
+        X.uuid_text(F.concat_ws(":", F.lit(str(seed)), F.lit("device-fingerprint"), k.cast("string")))
+        .alias("DeviceFingerprint"),
         ip.alias("IPAddress"),
         _recent(d("used"), as_of).alias("LastUsed"),
         X.pick(d("status"), DEVICE_STATUSES).alias("Status"),

@@ -275,6 +275,7 @@ def test_generators_respect_their_contract(spark, sf0001):
     assert cards.groupBy("AccountID").count().agg(F.max("count")).first()[0] <= 2
     assert cards.filter(~F.col("CVV").rlike(r"^[0-9]{3}$")).count() == 0
     devices = G.gen_devices(customers, start=1, seed=5)
+    assert devices.select("DeviceFingerprint").distinct().count() == devices.count()
     assert devices.filter(~F.col("DeviceFingerprint").rlike(r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$")).count() == 0
     logs = G.gen_auth_logs(customers, devices, n=40, start=100, seed=5)
     assert sorted(r.AuthLogID for r in logs.collect()) == list(range(100, 140))
