@@ -22,3 +22,16 @@ def test_query_matches_reference_sql(spark, data_dir, name, scale):
     want = duckdb_rows(oracles.load(oracles.SQL_FILES[name]), folder)
     assert got == want, (name, sum((got - want).values()), sum((want - got).values()),
                          list((got - want).items())[:3], list((want - got).items())[:3])
+
+
+@pytest.mark.parametrize("name", ["daily_limit_without_strong_auth", "daily_limit_replay", "audit_counts_by_day",
+                                  "customer_daily_spend"])
+def test_time_rules_ignore_the_session_time_zone(spark, data_dir, name):
+    folder = f"{data_dir}/sf0.01"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = spark_rows(getattr(jobs, name)(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == duckdb_rows(oracles.load(oracles.SQL_FILES[name]), folder)
