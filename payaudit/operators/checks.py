@@ -225,11 +225,13 @@ def count_violations(tables: Mapping[str, DataFrame], rules: Sequence[Rule], fir
         # Grouped rules with nothing to report produce no row; a zero row per rule fills them in.
         parts.append(spark.createDataFrame([(o, 0) for rs in by_kind.values() for o, _ in rs],
                                            "Ordinal int, Violations bigint"))
-    counts = union_all([p.selectExpr("CAST(Ordinal AS INT) AS Ordinal", "Violations") for p in parts])
+    # Every part holds at most one row per rule, so the rest runs in one partition: grouping an
+    # already single partition needs no further shuffle.
+    counts = union_all([p.selectExpr("CAST(Ordinal AS INT) AS Ordinal", "Violations") for p in parts]).coalesce(1)
     if by_kind:
         counts = counts.groupBy("Ordinal").agg(F.expr("CAST(sum(Violations) AS BIGINT)").alias("Violations"))
     labels = _labels_sql(numbered)
-    return (counts.coalesce(1)
+    return (counts
             .selectExpr("Ordinal", f"element_at({labels}, Ordinal) AS l", "Violations")
             .selectExpr("Ordinal", "l.Table AS Table", "l.Column AS Column", "l.Check AS Check", "Violations"))
 
