@@ -428,3 +428,19 @@ def test_append_batch_retry_replaces_its_batch(spark, sf0001, scratch_dir):
     sinks.append_batch(first, f"{scratch_dir}/t", "1")
     back = spark.read.parquet(f"{scratch_dir}/t").drop("batch_id")
     assert spark_rows(back.select(*C.PAYMENT.names)) == spark_rows(pay)
+
+
+def test_ingest_restart_without_new_files_adds_nothing(spark, sf0001, scratch_dir):
+    import pyarrow.parquet as pq
+    src = f"{scratch_dir}/incoming"
+    os.makedirs(src)
+    pq.write_table(pq.read_table(f"{sf0001}/payment.parquet"), f"{src}/part-0.parquet")
+    tables = load_tables(spark, sf0001)
+    counts = []
+    for _ in range(2):
+        for q in ST.ingest_payments(ST.payment_stream(spark, src), tables, f"{scratch_dir}/valid",
+                                    f"{scratch_dir}/quarantine", f"{scratch_dir}/chk"):
+            q.awaitTermination()
+        counts.append((spark.read.parquet(f"{scratch_dir}/valid").count(),
+                       spark.read.parquet(f"{scratch_dir}/quarantine").count()))
+    assert counts[0] == counts[1] and counts[0][0] > 0
