@@ -3,8 +3,9 @@
 Each round gives every node the smallest label among itself and its neighbours (one join and one
 aggregation), then lets it jump to its label's own label (one more join), which halves the
 distance labels still have to travel; rounds repeat until no label changes, so their number grows
-with the logarithm of the graph's diameter, not with its size. Labels are checkpointed to the shared checkpoint folder every round, which keeps the
-plan short and lets a lost executor recompute from the last checkpoint only.
+with the logarithm of the graph's diameter, not with its size. Labels are checkpointed to the
+shared checkpoint folder every round, which keeps the plan short and lets a lost executor
+recompute from the last checkpoint only.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payaudit.sources.workspace import shared_dir
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
     """Label every node of an undirected graph with the smallest node id of its component.
 
@@ -19,6 +22,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     Rounds run until no label changes; a graph still changing after `max_rounds` raises rather than
     returning partial components.
     """
+    shared_dir(edges.sparkSession)
     both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
             .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
             .filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))

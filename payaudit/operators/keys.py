@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from payaudit import contract as C
 from payaudit.functions import exprs as X
+from payaudit.sources.workspace import shared_dir
 
 # Low bits of monotonically_increasing_id() that hold the row's position inside its partition.
 _ROW_BITS = 33
@@ -28,6 +29,7 @@ def dense_rank_by(df: DataFrame, order: Sequence[Column], name: str, start: int
     to the shared checkpoint folder so that the counts and the rows come from one evaluation.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_id", F.monotonically_increasing_id()))

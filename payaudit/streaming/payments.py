@@ -21,6 +21,7 @@ from payaudit.operators import checks as Q
 from payaudit.operators.joins import left_join_nonnull
 from payaudit.plans import payments as P
 from payaudit.plans import reports as R
+from payaudit.sources.workspace import shared_dir
 
 # Event-time lateness the daily-limit windows accept: rows up to four days late still count.
 DAILY_LIMIT_LATENESS = "4 days"
@@ -133,6 +134,7 @@ def daily_limit_windows(stream: DataFrame, tables: Mapping[str, DataFrame], out:
     drops windows once the event-time watermark (`lateness` behind the latest payment) passes them.
     Each micro-batch's updated windows land in their own batch partition.
     """
+    shared_dir(stream.sparkSession)
     owned = A.payments_with_owner(tables, stream.select("AccountID", "Amount", "AuthLogID", "TransactionDate"))
     # The static side of a stream-static join is re-read every micro-batch: de-duplicate the logs
     # once, into the shared checkpoint folder, instead of once per batch.
@@ -157,6 +159,7 @@ def daily_limit_breaches(spark: SparkSession, out: str, limit=C.DAILY_LIMIT) ->
 
 def _reference_flags(stream: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Reasons for each arriving payment, references checked against the static parent keys."""
+    shared_dir(stream.sparkSession)
     out = stream
     for column, parent, key in P.PAYMENT_FOREIGN_KEYS:
         # Distinct parent keys are computed once (checkpointed), not on every micro-batch.
