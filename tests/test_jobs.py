@@ -444,3 +444,12 @@ def test_ingest_restart_without_new_files_adds_nothing(spark, sf0001, scratch_di
         counts.append((spark.read.parquet(f"{scratch_dir}/valid").count(),
                        spark.read.parquet(f"{scratch_dir}/quarantine").count()))
     assert counts[0] == counts[1] and counts[0][0] > 0
+
+
+def test_command_line_runs_a_job_and_gates(spark, sf0001, scratch_dir):
+    from payaudit.__main__ import job_names, main
+    assert "quality_report" in job_names() and len(job_names()) == 68
+    assert main(["audit_report", sf0001, "--out", f"{scratch_dir}/audit"], spark=spark) == 0
+    assert spark.read.parquet(f"{scratch_dir}/audit").count() == 3
+    with pytest.raises(R.QualityGateError):
+        main(["daily_quality_audit_run", sf0001, "--gate"], spark=spark)
