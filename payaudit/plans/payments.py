@@ -12,6 +12,7 @@ from payaudit.functions import exprs as X
 from payaudit.operators import audit as A
 from payaudit.operators import checks as Q
 from payaudit.operators.joins import left_join_nonnull, union_all
+from payaudit.sources.workspace import shared_dir
 
 PAYMENT_NULL_COLUMNS = [c for t, c in C.required_columns() if t == "payment"]
 PAYMENT_FOREIGN_KEYS = [(c, p, k) for t, c, p, k in C.FOREIGN_KEYS if t == "payment"]
@@ -52,7 +53,10 @@ def with_orphan_flags(payments: DataFrame, tables: Mapping[str, DataFrame]) -> D
     execution broadcasts them when they fit its threshold and uses a shuffle join (splitting skewed
     partitions) when they do not.
     """
-    dangling = dangling_references(payments, tables)
+    # The dangling keys are few; computing them once (checkpointed to the shared folder) keeps the
+    # five joins from each recomputing the parent key sets.
+    shared_dir(payments.sparkSession)
+    dangling = dangling_references(payments, tables).checkpoint(eager=True)
     out = payments
     for i, (column, _, _) in enumerate(PAYMENT_FOREIGN_KEYS):
         flag = f"orphan_{column}"
