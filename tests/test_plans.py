@@ -28,3 +28,15 @@ def test_high_value_filter_reaches_the_scan(spark, sf0001):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(Amount), GreaterThan(Amount," in text
     assert "ReadSchema: struct<TransactionID:bigint,Amount:decimal(15,2),AuthLogID:bigint>" in text
+
+
+def payment_scans(df) -> int:
+    return sum("payment.parquet" in line for line in plan_text(df).splitlines() if "FileScan" in line)
+
+
+def test_payment_scans_stay_few(spark, sf0001):
+    # The dangling references are computed once, so the daily trend reads the payment table once.
+    assert payment_scans(jobs.payment_quality_by_day(spark, sf0001)) == 1
+    # Orphan rows join the dangling keys once above the union of child references; pushing the
+    # join into every branch of the union would scan the payment table about twice as often.
+    assert payment_scans(jobs.orphan_foreign_key_rows(spark, sf0001)) <= 12
