@@ -1,11 +1,10 @@
-"""Connected components over a customer link graph, by iterated minimum-label propagation.
+"""Connected components over a link graph, by minimum labels.
 
-Each round gives every node the smallest label among itself and its neighbours (one join and one
-aggregation), then lets it jump to its label's own label (one more join), which halves the
-distance labels still have to travel; rounds repeat until no label changes, so their number grows
-with the logarithm of the graph's diameter, not with its size. Labels are checkpointed to the
-shared checkpoint folder every round, which keeps the plan short and lets a lost executor
-recompute from the last checkpoint only.
+Each round gives every node the smallest label among itself and its neighbours, offers that label
+to the node's previous label as well, and then lets every node take over its label's own label.
+The last two steps move labels over ever longer distances, so a long chain of nodes needs a number
+of rounds near the logarithm of its length. Labels are checkpointed to the shared checkpoint folder
+every round, which keeps the plan short and lets a lost executor recompute from the last checkpoint.
 """
 
 from __future__ import annotations
@@ -15,33 +14,29 @@ from pyspark.sql import functions as F
 
 from payaudit.sources.workspace import shared_dir
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node of an undirected graph with the smallest node id of its component.
 
-    Columns: node, component. Nodes are long ids; self-loops and repeated edges are harmless.
-    Rounds run until no label changes; a graph still changing after `max_rounds` raises rather than
-    returning partial components.
+    Columns: node, component. Nodes are long ids; self-loops, repeated edges and edges with a NULL
+    end are harmless and add no node. Rounds run until no label changes.
     """
     shared_dir(edges.sparkSession)
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-            .distinct())
-    both = both.checkpoint(eager=True)
-    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node")
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                   .groupBy("a").agg(F.min("label").alias("offer")))
-        stepped = (labels.join(offered.withColumnRenamed("a", "node"), "node", "left")
-                   .select("node", F.col("label").alias("old"),
-                           F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")))
-        hops = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        updated = (stepped.join(hops, "label", "left")
-                   .select("node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"),
-                           "old"))
-        updated = updated.withColumn("changed", F.col("label") < F.col("old")).drop("old").checkpoint(eager=True)
-        changed = updated.filter(F.col("changed")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    one_way = edges.select(F.col(src).cast("long").alias("a"), F.col(dst).cast("long").alias("b"))
+    both = (one_way.unionByName(one_way.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            .filter(F.col("a") != F.col("b")).distinct().checkpoint())
+    labels = both.groupBy("a").agg(F.least("a", F.min("b")).alias("label")).withColumnRenamed("a", "node").checkpoint()
+    total = None
+    # Labels only ever fall, so an unchanged sum means that none changed.
+    while (now := labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]) != total:
+        total = now
+        offers = (both.join(labels.withColumnRenamed("node", "b"), "b")
+                  .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("offer")))
+        met = labels.join(offers, "node")
+        lowered = (met.select("node", F.least("label", "offer").alias("label"))
+                   .unionByName(met.filter(F.col("offer") < F.col("label"))
+                                .select(F.col("label").alias("node"), F.col("offer").alias("label")))
+                   .groupBy("node").agg(F.min("label").alias("label")))
+        hops = lowered.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        labels = lowered.join(hops, "label").select("node", F.least("label", "hop").alias("label")).checkpoint()
+    return labels.withColumnRenamed("label", "component")
