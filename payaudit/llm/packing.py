@@ -84,4 +84,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, room: int
     # The stored pieces keep their places, so a repeated task draws the same groups.
     drawn = F.pmod(F.xxhash64(F.lit(seed), F.monotonically_increasing_id()), F.lit(groups))
     return (pieces.withColumn("_group", drawn).groupBy("_group")
-            .applyInPandas(partial(_pack_group, room=room), f"{kinds}, sequence_id long, offset long"))
+            .applyInPandas(lambda group: _pack_group(group, room), f"{kinds}, sequence_id long, offset long"))

@@ -20,6 +20,9 @@ _POSITION = (1 << 28) - 1
 # Features, and how far above the upper quartile a value may always lie.
 FEATURES = {"symbols_per_word": 0.15, "repeated_words": 0.3, "repeated_lines": 0.03, "word_length": 3.0}
 
+# Limits of at most so many languages and sources, a few MB, are sent to every task.
+MOST_BROADCAST = 20_000
+
 
 def _repeat_words(words: Column) -> Column:
     """Words that lie in three-word windows found twice or more."""
@@ -65,7 +68,7 @@ def _features(n: Column) -> dict[str, Column]:
 
 
 def adaptive_limits(counted: DataFrame, spread: float = 4.0, enough: int = 200) -> DataFrame:
-    """Upper limits for each lang and source, from rows with lang, source and the struct `counts`.
+    """Upper limits for each lang and source (of_lang, of_source, limits), from rows with lang, source and the struct `counts`.
 
     A limit lies `spread` times the distance of the quartiles above the upper one, and at least the
     feature's allowance in FEATURES. A source with fewer than `enough` documents in a language has the
@@ -81,7 +84,25 @@ def adaptive_limits(counted: DataFrame, spread: float = 4.0, enough: int = 200)
         low, high = (F.kll_sketch_get_quantile_double(used, F.lit(q)) for q in (0.25, 0.75))
         return (high + F.greatest(spread * (high - low), F.lit(allowance))).alias(feature)
 
-    return both.select("s.lang", "s.source", F.struct(*[limit(f, a) for f, a in FEATURES.items()]).alias("limits"))
+    return both.select(F.col("s.lang").alias("of_lang"), F.col("s.source").alias("of_source"), F.struct(*[limit(f, a) for f, a in FEATURES.items()]).alias("limits"))
+
+
+def _judged(counted: DataFrame, limits: DataFrame, fewest_words: int, most_repeated: int) -> DataFrame:
+    """Add base_failed and kept to rows with lang, source and the struct `counts`."""
+    if limits.count() <= MOST_BROADCAST:
+        limits = F.broadcast(limits)
+    n = F.col("counts")
+    usual = F.lit(True)
+    for feature, value in _features(n).items():
+        usual &= value <= F.col("limits")[feature]
+    return (counted.withColumn("base_failed", _base_failed(fewest_words, most_repeated))
+            .join(limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
+            .withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(True))))
+
+
+def _base_failed(fewest_words: int, most_repeated: int) -> Column:
+    n = F.col("counts")
+    return (n["n_words"] < fewest_words) | (100 * n["n_repeat_words"] > most_repeated * n["n_words"])
 
 
 def judge_quality(docs: DataFrame, fewest_words: int = 50, most_repeated: int = 50) -> DataFrame:
@@ -95,11 +116,13 @@ def judge_quality(docs: DataFrame, fewest_words: int = 50, most_repeated: int =
     """
     shared_dir(docs.sparkSession)
     counted = docs.select("doc_id", "lang", "source", text_counts(F.col("text")).alias("counts")).checkpoint()
-    failed = (F.col("counts.n_words") < fewest_words) | (100 * F.col("counts.n_repeat_words") > most_repeated * F.col("counts.n_words"))
-    judged = counted.withColumn("base_failed", failed)
-    limits = adaptive_limits(judged.filter("not base_failed")).toDF("of_lang", "of_source", "limits").checkpoint()
-    usual = F.lit(True)
-    for feature, value in _features(F.col("counts")).items():
-        usual &= value <= F.col("limits")[feature]
-    return (judged.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
-            .select("doc_id", "counts.*", "base_failed", (~F.col("base_failed") & F.coalesce(usual, F.lit(True))).alias("kept")))
+    limits = adaptive_limits(counted.filter(~_base_failed(fewest_words, most_repeated))).checkpoint()
+    return _judged(counted, limits, fewest_words, most_repeated).select("doc_id", "counts.*", "base_failed", "kept")
+
+
+def keep_good_documents(docs: DataFrame, fewest_words: int = 50, most_repeated: int = 50) -> DataFrame:
+    """The rows of `docs` that `judge_quality` keeps, as they are. Texts are counted again rather than stored or shuffled."""
+    shared_dir(docs.sparkSession)
+    counted = docs.select(F.struct(*docs.columns).alias("row"), "lang", "source", text_counts(F.col("text")).alias("counts"))
+    limits = adaptive_limits(counted.filter(~_base_failed(fewest_words, most_repeated))).checkpoint()
+    return _judged(counted, limits, fewest_words, most_repeated).filter("kept").select("row.*")

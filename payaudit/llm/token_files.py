@@ -64,7 +64,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     (docs.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("doc_id"), "text")
      .repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(partial(_write_part, folder=folder, tokenizer_file=tokenizer_file, end_id=end_id),
-                 "part int, file string, id_type string, n_docs long, n_tokens long")
+                 "part long, file string, id_type string, n_docs long, n_tokens long")
      .write.parquet(f"{folder}/index"))
 
 
