@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payaudit.llm import text as T
+from payaudit.sources.workspace import shared_dir
 
 # Stands for a NULL doc_id, as a document before all others.
 _NO_ID = -(1 << 63)
@@ -26,6 +27,7 @@ def deduplicate_lines(docs: DataFrame, shortest: int = 10, counts: bool = False)
     (before dropping) and n_dropped. NULL and empty texts have one empty line and become empty. Rows
     that share a doc_id count as one document, and so do those without one. An empty table stays empty.
     """
+    shared_dir(docs.sparkSession)
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"),
                        F.col("text"), F.xxhash64("text").alias("version"))
     key = T.lower_ascii(F.btrim("line", F.lit(T.SPACES)))
@@ -33,7 +35,7 @@ def deduplicate_lines(docs: DataFrame, shortest: int = 10, counts: bool = False)
              .select("doc", "version", "position", key.alias("key")).filter(F.char_length("key") >= shortest)
              .select("doc", "version", "position", F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("hash2")))
     shared = (keyed.groupBy("hash", "hash2").agg(F.min("doc").alias("keeper"), F.max("doc").alias("last"))
-              .filter("keeper != last").drop("last"))
+              .filter("keeper != last").drop("last").checkpoint())  # stored, so that Spark can split a frequent line's rows in the join
     drops = (keyed.join(shared, ["hash", "hash2"]).filter("doc != keeper")
              .groupBy("doc", "version").agg(F.collect_set("position").alias("drops")))
 
