@@ -32,6 +32,10 @@ ORDERS, DEPTH = 16, 8
 REGION = 8
 # A sketch has four bits of each hash value. Its estimate is off by 0.04 on average at a similarity of 0.75.
 MARGIN = 0.16
+# Ids of at most so many documents, 8 MB, are sent to every task.
+MOST_BROADCAST = 1_000_000
+# Few candidate pairs are worked on in few tasks, one for so many.
+_PAIRS_PER_TASK = 20_000
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 1 << 63, ORDERS * DEPTH, "u8")[:, None] * np.uint64(2) + np.uint64(1)
@@ -67,14 +71,17 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 def _sketches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, digests, signatures = [], [], []
+        sizes, digests, signatures, sketches = [], [], [], []
         for text in batch.column("text").to_pylist():
             shingles = shingle_set(text, words)
             sizes.append(len(shingles))
             digests.append(xxh3_128_digest(shingles.tobytes()))
-            signatures.append(signature(shingles).tobytes() if len(shingles) else None)
+            lowest = signature(shingles)
+            signatures.append(lowest.tobytes())
+            sketches.append((lowest[::2] % 16 * 16 + lowest[1::2] % 16).astype("u1").tobytes())
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                                          pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "digest", "signature"])
+                                          pa.array(signatures, pa.binary()), pa.array(sketches, pa.binary())],
+                                         ["doc_id", "n_shingles", "digest", "signature", "sketch"])
 
 
 def _rows(column: pa.Array, dtype: str) -> np.ndarray:
@@ -113,12 +120,6 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
 
-def _sketch_of(signature_column: str) -> F.Column:
-    """Four bits of each hash value: two values to a byte, from the hexadecimal form."""
-    digits = F.hex(signature_column)
-    return F.unhex(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(ORDERS * DEPTH)), lambda i: F.substring(digits, i * 8, F.lit(1))), ""))
-
-
 def candidate_pairs(sketches: DataFrame, least: float) -> DataFrame:
     """Distinct pairs a < b of documents whose estimated similarity is at least `least`, with that score."""
     n = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -132,10 +133,14 @@ def candidate_pairs(sketches: DataFrame, least: float) -> DataFrame:
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs (a, b) whose sets share `percent` % of their union, enough of them to join all that any would."""
-    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    if members.count() <= MOST_BROADCAST:
+        members = F.broadcast(members)  # else the texts are shuffled
     sets = (docs.join(members, "doc_id", "left_semi").mapInArrow(partial(_sets, words=words), "doc_id long, shingles array<long>")
             .checkpoint())
-    links, untested, best = None, pairs.select("*", F.col("a").alias("group_a"), F.col("b").alias("group_b")), 1
+    tasks = pairs.count() // _PAIRS_PER_TASK + 1
+    untested, best = pairs.select("*", F.col("a").alias("group_a"), F.col("b").alias("group_b")).coalesce(tasks), 1
+    links = pairs.select("a", "b").limit(0)
     while not untested.isEmpty():
         offered = untested.select("*", F.explode(F.array("group_a", "group_b")).alias("of"))
         rank = F.row_number().over(Window.partitionBy("of").orderBy(F.desc("score"), "a", "b"))
@@ -145,16 +150,18 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, words: int, percent: int)
         tested = (chosen.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
                   .select("a", "b", "group_a", "group_b",
                           (100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).alias("linked"))
-                  .groupBy("a", "b", "group_a", "group_b").agg(F.max("linked").alias("linked")).checkpoint())
-        new = tested.filter("linked").select("a", "b", "group_a", "group_b")
-        links = new.select("a", "b") if links is None else links.unionByName(new.select("a", "b"))
-        joined = connected_components(new, "group_a", "group_b")
-        left = untested.join(tested.select("a", "b"), ["a", "b"], "left_anti")
-        for side in ("group_a", "group_b"):
-            left = (left.join(joined.toDF(side, "now"), side, "left")
-                    .withColumn(side, F.coalesce("now", side)).drop("now"))
-        untested, best = left.filter("group_a != group_b").checkpoint(), best * 4
-    return pairs.select("a", "b").limit(0) if links is None else links
+                  .groupBy("a", "b", "group_a", "group_b").agg(F.max("linked").alias("linked")).coalesce(tasks).checkpoint())
+        new = tested.filter("linked")
+        links = links.unionByName(new.select("a", "b"))
+        untested = untested.join(tested.select("a", "b"), ["a", "b"], "left_anti").coalesce(tasks).checkpoint()
+        if not untested.isEmpty():
+            joined = connected_components(new, "group_a", "group_b")
+            for side in ("group_a", "group_b"):
+                untested = (untested.join(joined.toDF(side, "now"), side, "left")
+                            .withColumn(side, F.coalesce("now", side)).drop("now"))
+            untested = untested.filter("group_a != group_b").coalesce(tasks).checkpoint()
+        best *= 8
+    return links
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -167,11 +174,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     """
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = (texts.mapInArrow(partial(_sketches, words=words), "doc_id long, n_shingles long, digest binary, signature binary")
+    sketches = (texts.mapInArrow(partial(_sketches, words=words), "doc_id long, n_shingles long, digest binary, signature binary, sketch binary")
                 .checkpoint())
     in_play = sketches.filter("n_shingles > 0 and doc_id is not null")
-    first = in_play.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min_by("signature", "doc_id").alias("signature"))
-    first = first.withColumn("sketch", _sketch_of("signature")).checkpoint()
+    first = (in_play.groupBy("digest").agg(F.min(F.struct("doc_id", "signature", "sketch")).alias("first"))
+             .select("digest", "first.*").checkpoint())
     pairs = candidate_pairs(first, percent / 100 - MARGIN).checkpoint()
     copies = (in_play.join(first.select("digest", F.col("doc_id").alias("first_id")), "digest")
               .filter("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
