@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from payaudit.sources.workspace import shared_dir
 
+# A small graph is worked on in few tasks, one for so many edges.
+_EDGES_PER_TASK = 100_000
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node of an undirected graph with the smallest node id of its component.
@@ -25,18 +28,19 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     one_way = edges.select(F.col(src).cast("long").alias("a"), F.col(dst).cast("long").alias("b"))
     both = (one_way.unionByName(one_way.select(F.col("b").alias("a"), F.col("a").alias("b")))
             .filter(F.col("a") != F.col("b")).distinct().checkpoint())
-    labels = both.groupBy("a").agg(F.least("a", F.min("b")).alias("label")).withColumnRenamed("a", "node").checkpoint()
+    tasks = both.count() // _EDGES_PER_TASK + 1
+    labels = both.coalesce(tasks).groupBy("a").agg(F.least("a", F.min("b")).alias("label")).withColumnRenamed("a", "node").coalesce(tasks).checkpoint()
     total = None
     # Labels only ever fall, so an unchanged sum means that none changed.
     while (now := labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]) != total:
         total = now
-        offers = (both.join(labels.withColumnRenamed("node", "b"), "b")
+        offers = (both.join(labels.withColumnRenamed("node", "b"), "b").coalesce(tasks)
                   .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("offer")))
         met = labels.join(offers, "node")
         lowered = (met.select("node", F.least("label", "offer").alias("label"))
                    .unionByName(met.filter(F.col("offer") < F.col("label"))
-                                .select(F.col("label").alias("node"), F.col("offer").alias("label")))
+                                .select(F.col("label").alias("node"), F.col("offer").alias("label"))).coalesce(tasks)
                    .groupBy("node").agg(F.min("label").alias("label")))
         hops = lowered.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        labels = lowered.join(hops, "label").select("node", F.least("label", "hop").alias("label")).checkpoint()
+        labels = lowered.join(hops, "label").select("node", F.least("label", "hop").alias("label")).coalesce(tasks).checkpoint()
     return labels.withColumnRenamed("label", "component")
