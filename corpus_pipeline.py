@@ -44,8 +44,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place them in training sequences."""
-    return pack_documents(docs, vocabulary("word_bpe_49k.json"), end_id=2, with_ids=True)
+    """Tokenize the documents and place them in training sequences. Groups are small, as they hold the tokens too."""
+    return pack_documents(docs, vocabulary("word_bpe_49k.json"), end_id=2, group_pieces=8_000, with_ids=True)
 
 
 STAGES = [

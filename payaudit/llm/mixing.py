@@ -122,7 +122,7 @@ def mix_totals(docs: DataFrame, **options) -> DataFrame:
     sized = _sized(docs)
     sources, parts = taken_parts(sized, **options)
     totals = parts.groupBy("doc_id", "source", "digest").agg(F.sum("length").alias("taken"), F.collect_set("shard").alias("shards"))
-    return (sized.alias("d").join(totals.alias("t"), _same_document("d", "t"), "left")
+    return (sized.alias("d").join(totals.hint("merge").alias("t"), _same_document("d", "t"), "left")
             .join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
             .select("d.doc_id", "d.size", "s.source_size", "s.target", F.coalesce("t.taken", F.lit(0)).alias("taken"),
                     F.coalesce("t.shards", F.array().cast("array<long>")).alias("shards")))
@@ -148,6 +148,6 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
         pieces = F.transform("parts", lambda p: F.array_join(F.slice(words, p["begin"].cast("int") + 1, p["length"].cast("int")), ""))
         return F.when(F.size(words) == F.col("c.length"), F.col("text")).otherwise(F.array_join(pieces, ""))
 
-    return (rows.alias("d").join(chosen.alias("c"), _same_document("d", "c"))
+    return (rows.alias("d").join(chosen.hint("merge").alias("c"), _same_document("d", "c"))
             .select("row", T.let(spaced, cut).alias("text"))
             .select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]))

@@ -35,7 +35,7 @@ MARGIN = 0.16
 # Ids of at most so many documents, 8 MB, are sent to every task.
 MOST_BROADCAST = 1_000_000
 # Few candidate pairs are worked on in few tasks, one for so many.
-_PAIRS_PER_TASK = 20_000
+_PAIRS_PER_TASK = 2_000
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 1 << 63, ORDERS * DEPTH, "u8")[:, None] * np.uint64(2) + np.uint64(1)

@@ -87,22 +87,24 @@ def adaptive_limits(counted: DataFrame, spread: float = 4.0, enough: int = 200)
     return both.select(F.col("s.lang").alias("of_lang"), F.col("s.source").alias("of_source"), F.struct(*[limit(f, a) for f, a in FEATURES.items()]).alias("limits"))
 
 
-def _judged(counted: DataFrame, limits: DataFrame, fewest_words: int, most_repeated: int) -> DataFrame:
-    """Add base_failed and kept to rows with lang, source and the struct `counts`."""
-    if limits.count() <= MOST_BROADCAST:
-        limits = F.broadcast(limits)
-    n = F.col("counts")
-    usual = F.lit(True)
+def _base_failed(n: Column, fewest_words: int, most_repeated: int) -> Column:
+    return (n["n_words"] < fewest_words) | (100 * n["n_repeat_words"] > most_repeated * n["n_words"])
+
+
+def _usual(n: Column) -> Column:
+    """Whether all features lie within the limits joined to the row."""
+    within = F.lit(True)
     for feature, value in _features(n).items():
-        usual &= value <= F.col("limits")[feature]
-    return (counted.withColumn("base_failed", _base_failed(fewest_words, most_repeated))
-            .join(limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(True))))
+        within &= value <= F.col("limits")[feature]
+    return F.coalesce(within, F.lit(True))
 
 
-def _base_failed(fewest_words: int, most_repeated: int) -> Column:
-    n = F.col("counts")
-    return (n["n_words"] < fewest_words) | (100 * n["n_repeat_words"] > most_repeated * n["n_words"])
+def _with_limits(rows: DataFrame, counted: DataFrame, fewest_words: int, most_repeated: int) -> DataFrame:
+    """Join the limits for a row's lang and source, taken from the rows of `counted` that pass the fixed rules."""
+    limits = adaptive_limits(counted.filter(~_base_failed(F.col("counts"), fewest_words, most_repeated))).checkpoint()
+    if limits.count() <= MOST_BROADCAST:
+        limits = F.broadcast(limits)
+    return rows.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
 
 
 def judge_quality(docs: DataFrame, fewest_words: int = 50, most_repeated: int = 50) -> DataFrame:
@@ -116,13 +118,15 @@ def judge_quality(docs: DataFrame, fewest_words: int = 50, most_repeated: int =
     """
     shared_dir(docs.sparkSession)
     counted = docs.select("doc_id", "lang", "source", text_counts(F.col("text")).alias("counts")).checkpoint()
-    limits = adaptive_limits(counted.filter(~_base_failed(fewest_words, most_repeated))).checkpoint()
-    return _judged(counted, limits, fewest_words, most_repeated).select("doc_id", "counts.*", "base_failed", "kept")
+    failed = _base_failed(F.col("counts"), fewest_words, most_repeated)
+    return (_with_limits(counted, counted, fewest_words, most_repeated)
+            .select("doc_id", "counts.*", failed.alias("base_failed"), (~failed & _usual(F.col("counts"))).alias("kept")))
 
 
 def keep_good_documents(docs: DataFrame, fewest_words: int = 50, most_repeated: int = 50) -> DataFrame:
     """The rows of `docs` that `judge_quality` keeps, as they are. Texts are counted again rather than stored or shuffled."""
     shared_dir(docs.sparkSession)
-    counted = docs.select(F.struct(*docs.columns).alias("row"), "lang", "source", text_counts(F.col("text")).alias("counts"))
-    limits = adaptive_limits(counted.filter(~_base_failed(fewest_words, most_repeated))).checkpoint()
-    return _judged(counted, limits, fewest_words, most_repeated).filter("kept").select("row.*")
+    counted = docs.select("lang", "source", text_counts(F.col("text")).alias("counts")).checkpoint()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "lang", "source", "text")
+    good = T.let(text_counts(F.col("text")), lambda n: ~_base_failed(n, fewest_words, most_repeated) & _usual(n))
+    return _with_limits(rows, counted, fewest_words, most_repeated).filter(good).select("row.*")
