@@ -75,6 +75,12 @@ def wall_clock(event: str | Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(col(event)), F.lit(_EPOCH).cast("timestamp_ntz"))
 
 
+def hour_of(c: str | Column) -> Column:
+    """The whole hour that a wall-clock time lies in."""
+    into = F.pmod(F.unix_micros(event_time(c)), F.lit(3_600_000_000))
+    return F.timestamp_add("MICROSECOND", -into, col(c))
+
+
 def draw(seed: int, label: str, *keys: str | Column) -> Column:
     """A reproducible 64-bit draw from the seed, a label naming the choice, and the row's keys.
 

@@ -23,10 +23,6 @@ from payaudit.plans import payments as P
 from payaudit.plans import reports as R
 from payaudit.sources.workspace import shared_dir
 
-# Event-time lateness the daily-limit windows accept: rows up to four days late still count.
-DAILY_LIMIT_LATENESS = "4 days"
-
-
 def payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Payment files under `source` (a folder or a glob), as a stream with the declared schema."""
     reader = spark.readStream.schema(C.PAYMENT.schema)
@@ -96,9 +92,13 @@ def count_payment_rules(stream: DataFrame, tables: Mapping[str, DataFrame], out:
     each batch also records its per-key row counts, which the reader sums.
     """
     rules = P.payment_rules()
+    shared_dir(stream.sparkSession)
+    # Parent keys are made distinct once, not in every micro-batch.
+    parents = {parent: tables[parent].select(key).filter(F.col(key).isNotNull()).distinct().checkpoint()
+               for _, parent, key in P.PAYMENT_FOREIGN_KEYS}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        static = {**tables, "payment": batch}
+        static = {**parents, "payment": batch}
         counts = Q.count_violations(static, rules[:-1]).select(
             "Ordinal", "Table", "Column", "Check", "Violations", F.lit(None).cast("long").alias("key"))
         keys = (batch.groupBy(F.col("TransactionID").alias("key")).agg(F.count(F.lit(1)).alias("Violations"))
@@ -126,35 +126,38 @@ def payment_rule_counts_so_far(spark: SparkSession, out: str) -> DataFrame:
 
 
 def daily_limit_windows(stream: DataFrame, tables: Mapping[str, DataFrame], out: str, checkpoint: str,
-                        lateness: str = DAILY_LIMIT_LATENESS, available_now: bool = True) -> StreamingQuery:
-    """Spending per customer in every 24-hour window starting on a whole hour, kept as windows update.
+                        available_now: bool = True) -> StreamingQuery:
+    """Spending per customer and hour, added up in the table at `out` as payments arrive.
 
-    Payments join their account's owner and their log (copies of a log once); windows slide by an
-    hour, so each payment counts in 24 windows. The aggregation keeps its state across batches and
-    drops windows once the event-time watermark (`lateness` behind the latest payment) passes them.
-    Each micro-batch's updated windows land in their own batch partition.
+    Payments join their account's owner and their log (copies of a log once). Each micro-batch writes
+    its own sums, which `daily_limit_breaches` adds up to 24-hour windows. Sums don't depend on the
+    order of arrival, so a payment counts however late it comes or far ahead it is dated.
     """
     shared_dir(stream.sparkSession)
-    owned = A.payments_with_owner(tables, stream.select("AccountID", "Amount", "AuthLogID", "TransactionDate"))
-    # The static side of a stream-static join is re-read every micro-batch: de-duplicate the logs
-    # once, into the shared checkpoint folder, instead of once per batch.
-    logs = A.distinct_logs(tables["auth_log"], ["AuthType"]).checkpoint(eager=True)
-    joined = left_join_nonnull(owned, logs, "AuthLogID", ["AuthType"])
-    windows = (joined.withColumn("event", X.event_time("TransactionDate")).withWatermark("event", lateness)
-               .groupBy(F.window("event", "24 hours", "1 hour"), "CustomerID")
-               .agg(F.sum("Amount").alias("TotalAmount"), F.count_if(X.is_strong("AuthType")).alias("strong"))
-               .select(X.wall_clock("window.start").alias("WindowStart"), "CustomerID",
-                       "TotalAmount", "strong"))
-    return _run(windows.writeStream.outputMode("update").foreachBatch(_batch_writer(out))
-                .option("checkpointLocation", checkpoint), available_now)
+    logs = A.distinct_logs(tables["auth_log"], ["AuthType"]).checkpoint()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        dated = (batch.filter(F.col("TransactionDate").isNotNull())
+                 .select("AccountID", "Amount", "AuthLogID", X.hour_of("TransactionDate").alias("Hour")))
+        per_account = A.account_totals(left_join_nonnull(dated, logs, "AuthLogID", ["AuthType"]), ["Hour"])
+        hours = (A.payments_with_owner(tables, per_account).filter(F.col("CustomerID").isNotNull())
+                 .groupBy("CustomerID", "Hour").agg(F.sum("amount").alias("amount"), F.sum("strong").alias("strong")))
+        _batch_writer(out)(hours, batch_id)
+    return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
 def daily_limit_breaches(spark: SparkSession, out: str, limit=C.DAILY_LIMIT) -> DataFrame:
-    """Windows whose latest state is over the limit with no strong authentication."""
-    latest = (spark.read.parquet(out).groupBy("WindowStart", "CustomerID")
-              .agg(F.max_by(F.struct("TotalAmount", "strong"), "batch_id").alias("s")))
-    return (latest.filter((F.col("s.TotalAmount") > A.money(limit)) & (F.col("s.strong") == 0))
-            .select("WindowStart", "CustomerID", F.col("s.TotalAmount").cast("decimal(25,2)").alias("TotalAmount")))
+    """The 24-hour windows, one from every whole hour, that are over the limit with no strong authentication.
+
+    Columns: WindowStart, CustomerID, TotalAmount.
+    """
+    hours = (spark.read.parquet(out).groupBy("CustomerID", "Hour")
+             .agg(F.sum("amount").alias("amount"), F.sum("strong").alias("strong")))
+    covering = hours.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    return (covering.groupBy(F.timestamp_add("HOUR", -F.col("back"), F.col("Hour")).alias("WindowStart"), "CustomerID")
+            .agg(F.sum("amount").cast("decimal(25,2)").alias("TotalAmount"), F.sum("strong").alias("strong"))
+            .filter((F.col("TotalAmount") > A.money(limit)) & (F.col("strong") == 0))
+            .select("WindowStart", "CustomerID", "TotalAmount"))
 
 
 def _reference_flags(stream: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -165,7 +168,7 @@ def _reference_flags(stream: DataFrame, tables: Mapping[str, DataFrame]) -> Data
         # Distinct parent keys are computed once (checkpointed), not on every micro-batch.
         keys = (tables[parent].select(F.col(key).alias(column)).filter(F.col(column).isNotNull()).distinct()
                 .withColumn(f"known_{column}", F.lit(True)).checkpoint(eager=True))
-        out = out.join(keys, column, "left")
+        out = left_join_nonnull(out, keys, column, [f"known_{column}"], spread_by=["TransactionID"])
     reasons = ([F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in P.PAYMENT_NULL_COLUMNS]
                + [F.when(X.off_list(c, v), F.lit(f"value:{c}")) for c, v in P.PAYMENT_LISTED]
                + [F.when(F.col(c).isNotNull() & F.col(f"known_{c}").isNull(), F.lit(f"orphan:{c}"))
