@@ -2,32 +2,69 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _beside(path: str, what: str) -> str:
+    """A fresh hidden folder name beside `path`, on the same store."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_{name}-{what}-{uuid.uuid4().hex}" if parent else f"_{name}-{what}-{uuid.uuid4().hex}"
+
+
+def _put_in_place(spark: SparkSession, written: str, path: str) -> None:
+    """Rename the finished folder `written` to `path`; an earlier folder there is renamed, never deleted."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    target = hadoop_path(path)
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(target) and not store.rename(target, hadoop_path(_beside(path, "replaced"))):
+        raise OSError(f"cannot move the earlier {path} aside")
+    if not store.rename(hadoop_path(written), target):
+        raise OSError(f"cannot move {written} to {path}")
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Write `df` as the table at `path`, in the place of any earlier one.
+
+    The rows are written in full beside the old table before the two swap, so `df` may read the table
+    that it replaces. The old table stays beside the new one, in a hidden folder named `replaced`.
+    """
+    written = _beside(path, "new")
+    df.write.parquet(written)
+    _put_in_place(df.sparkSession, written, path)
+
+
 def write_report(report: DataFrame, path: str, order_by: str = "Ordinal") -> None:
     """Write a small report as a single CSV file with a header, replacing any previous report.
 
     Reports hold one row per rule, so gathering them into one file is bounded by the rule count.
     """
+    written = _beside(path, "new")
     (report.coalesce(1).sortWithinPartitions(order_by)
-     .write.mode("overwrite").option("header", True).option("escape", '"').csv(path))
+     .write.option("header", True).option("escape", '"').csv(written))
+    _put_in_place(report.sparkSession, written, path)
 
 
 def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
 
 
+def _by_partition(df: DataFrame, column: str) -> DataFrame:
+    """Rows of one partition value together, so that each value has few files; large ones are split by size."""
+    return df.hint("rebalance", F.col(column))
+
+
 def write_batches(df: DataFrame, path: str, batch_column: str) -> None:
     """Write rows into a table partitioned by `batch_column`, replacing only the batches present.
 
     Dynamic partition overwrite makes a retried batch replace its earlier copy instead of adding
     to it, while every other batch stays untouched.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_by_partition(df, batch_column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(batch_column).parquet(path))
 
 
@@ -40,10 +77,11 @@ def append_batch(df: DataFrame, target: str, batch_id: str) -> None:
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    writer = df.write.mode("overwrite")
+    """Write a new table; `path` must not hold one yet."""
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+        _by_partition(df, partition_by).write.partitionBy(partition_by).parquet(path)
+    else:
+        df.write.parquet(path)
 
 
 class KeyedTable:

@@ -18,11 +18,19 @@ def table_path(path: str, table: Table | str) -> str:
 def read_table(spark: SparkSession, path: str, table: Table | str, declared: bool = False) -> DataFrame:
     """The table as stored (schema from the files), or read directly with its declared schema.
 
-    Reading with the declared schema skips schema inference; columns are matched by name.
+    Reading with the declared schema matches columns by name. A column that the files lack takes its
+    declared default (NULL when it has none); a stored NULL stays NULL.
     """
     t = BY_STORED[table] if isinstance(table, str) else table
-    reader = spark.read.schema(t.schema) if declared else spark.read
-    return reader.parquet(table_path(path, t))
+    files = table_path(path, t)
+    if not declared:
+        return spark.read.parquet(files)
+    rows = spark.read.schema(t.schema).parquet(files)
+    defaults = {c.name: F.lit(c.default).cast(c.dtype) for c in t.columns if c.default is not None}
+    if defaults:
+        stored = spark.read.parquet(files).columns
+        rows = rows.withColumns({name: value for name, value in defaults.items() if name not in stored})
+    return rows
 
 
 def conform(df: DataFrame, table: Table) -> DataFrame:

@@ -17,7 +17,7 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
         found = tempfile.mkdtemp(prefix="payaudit-")
         sc.setCheckpointDir(found)
