@@ -19,10 +19,12 @@ from payaudit.operators import keys as K
 from payaudit.operators import profile as PR
 from payaudit.operators import violations as V
 from payaudit.operators.joins import union_all
+from payaudit.plans import alerts as AL
 from payaudit.plans import daily as D
 from payaudit.plans import payments as P
 from payaudit.plans import reports as R
 from payaudit.plans import shared_devices as S
+from payaudit.plans import units as U
 from payaudit.sources import sinks
 from payaudit.sources.tables import conform_all, load_tables
 from payaudit.sources.workspace import new_table_dir
@@ -69,10 +71,10 @@ def width_check(spark: SparkSession, path: str) -> DataFrame:
     return Q.width_check(load_tables(spark, path, declared=False))
 
 
-def quality_report(spark: SparkSession, path: str) -> DataFrame:
-    """The 68-rule report, also written as one CSV file with a header in a fresh folder."""
+def quality_report(spark: SparkSession, path: str, report_path: str | None = None) -> DataFrame:
+    """The 68-rule report, also written as CSV with a header: to `report_path`, in the place of an earlier report, or to a fresh folder."""
     report = R.quality_report(_tables(spark, path))
-    return R.write_quality_report(report, f"{new_table_dir(spark, 'quality-report')}/report.csv")
+    return R.write_quality_report(report, report_path or f"{new_table_dir(spark, 'quality-report')}/report.csv")
 
 
 def quality_report_extended(spark: SparkSession, path: str) -> DataFrame:
@@ -194,12 +196,11 @@ def customer_daily_spend(spark: SparkSession, path: str) -> DataFrame:
 
 
 def quarantine_invalid_payments(spark: SparkSession, path: str) -> DataFrame:
-    """Writes the clean and quarantined payments to two tables; returns the quarantined rows."""
-    clean, quarantined = P.quarantine_invalid_payments(_tables(spark, path))
+    """Judges every payment once and writes them by outcome (clean or quarantined); returns the quarantined rows."""
+    judged = P.judged_payments(_tables(spark, path))
     target = new_table_dir(spark, "quarantine")
-    sinks.write_table(clean, f"{target}/clean")
-    sinks.write_table(quarantined, f"{target}/quarantined")
-    return spark.read.parquet(f"{target}/quarantined")
+    sinks.write_table(judged, target, "Outcome")
+    return spark.read.schema(judged.schema).parquet(target).filter(F.col("Outcome") == "quarantined").drop("Outcome")
 
 
 def deduplicate_payments(spark: SparkSession, path: str) -> DataFrame:
@@ -220,6 +221,40 @@ def shared_device_customer_groups(spark: SparkSession, path: str) -> DataFrame:
     return S.shared_device_customer_groups(_tables(spark, path, "payment", "bank_account", "device", "auth_log"))
 
 
+# Alerts and units -----------------------------------------------------------------------------------
+
+def payment_velocity_by_device(spark: SparkSession, path: str) -> DataFrame:
+    return AL.payment_velocity_by_device(_tables(spark, path, "payment")["payment"])
+
+
+def alert_coverage_by_rule(spark: SparkSession, path: str) -> DataFrame:
+    return AL.alert_coverage_by_rule(_tables(spark, path))
+
+
+def raise_fraud_alerts(spark: SparkSession, path: str, as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
+    """Writes the stored and the new alerts as one table, and violations without a customer apart; returns the new alerts."""
+    t = _tables(spark, path)
+    target = new_table_dir(spark, "fraud-alerts")
+    alerts, ownerless = AL.new_fraud_alerts(t, as_of)
+    sinks.append_batch(t["fraud_alert"], f"{target}/fraud_alert", "stored")
+    sinks.append_batch(alerts, f"{target}/fraud_alert", "new")
+    sinks.write_table(ownerless, f"{target}/without_customer")
+    schema = C.FRAUD_ALERT.schema.add("batch_id", "string")
+    return spark.read.schema(schema).parquet(f"{target}/fraud_alert").filter("batch_id = 'new'").drop("batch_id")
+
+
+def load_customer_units(spark: SparkSession, path: str) -> DataFrame:
+    """Writes the rows of accepted customers to four tables; returns the verdict on every customer."""
+    rows = U.customer_rows(_tables(spark, path, *[t.stored for t in U.UNIT_TABLES]))
+    target = new_table_dir(spark, "customer-units")
+    sinks.write_table(U.judge_customer_units(rows), f"{target}/verdicts")
+    verdicts = spark.read.parquet(f"{target}/verdicts")
+    accepted = verdicts.filter("Written").select(F.col("CustomerID").alias("unit"))
+    for name, df in rows.items():
+        sinks.write_table(df.join(accepted, "unit", "left_semi").drop("unit"), f"{target}/{name}")
+    return verdicts
+
+
 # Profiles and estimates -------------------------------------------------------------------------------
 
 def column_profile(spark: SparkSession, path: str) -> DataFrame:
@@ -261,11 +296,14 @@ def link_auth_logs(spark: SparkSession, path: str, k: int = 10, seed: int = 7) -
     return K.link_auth_logs(t["auth_log"], t["payment"], k=k, seed=seed)
 
 
-def apply_auth_log_links(spark: SparkSession, path: str) -> DataFrame:
-    """Writes the updated authentication logs as a new table and returns it read back."""
+def apply_auth_log_links(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Writes the updated authentication logs and returns them read back.
+
+    They take the place of the table at `target`, which may be the one read, or go to a fresh folder.
+    """
     t = _tables(spark, path, "auth_log", "payment")
-    target = new_table_dir(spark, "auth-log-links")
-    sinks.write_table(K.auth_log_links_from_payments(t["auth_log"], t["payment"]), target)
+    target = target or new_table_dir(spark, "auth-log-links")
+    sinks.replace_table(K.auth_log_links_from_payments(t["auth_log"], t["payment"]), target)
     return spark.read.schema(C.AUTH_LOG.schema).parquet(target)
 
 
@@ -297,31 +335,37 @@ def merge_payment_batches(spark: SparkSession, path: str) -> DataFrame:
 
 # Generators ---------------------------------------------------------------------------------------
 
-def gen_accounts(spark: SparkSession, path: str, start: int = 1, seed: int = 7) -> DataFrame:
-    return G.gen_accounts(_tables(spark, path, "bank_customer")["bank_customer"], start, seed)
+def gen_accounts(spark: SparkSession, path: str, start: int = 1, seed: int = 7,
+                 as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
+    return G.gen_accounts(_tables(spark, path, "bank_customer")["bank_customer"], start, seed, as_of)
 
 
-def gen_cards(spark: SparkSession, path: str, start: int = 1, seed: int = 7) -> DataFrame:
-    return G.gen_cards(_tables(spark, path, "bank_account")["bank_account"], start, seed)
+def gen_cards(spark: SparkSession, path: str, start: int = 1, seed: int = 7,
+              as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
+    return G.gen_cards(_tables(spark, path, "bank_account")["bank_account"], start, seed, as_of)
 
 
-def gen_devices(spark: SparkSession, path: str, start: int = 1, seed: int = 7) -> DataFrame:
-    return G.gen_devices(_tables(spark, path, "bank_customer")["bank_customer"], start, seed)
+def gen_devices(spark: SparkSession, path: str, start: int = 1, seed: int = 7,
+                as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
+    return G.gen_devices(_tables(spark, path, "bank_customer")["bank_customer"], start, seed, as_of)
 
 
-def gen_auth_logs(spark: SparkSession, path: str, n: int = 20, start: int = 1, seed: int = 7) -> DataFrame:
+def gen_auth_logs(spark: SparkSession, path: str, n: int = 20, start: int = 1, seed: int = 7,
+                  as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, path, "bank_customer", "device")
-    return G.gen_auth_logs(t["bank_customer"], t["device"], n, start, seed)
+    return G.gen_auth_logs(t["bank_customer"], t["device"], n, start, seed, as_of)
 
 
-def gen_transactions(spark: SparkSession, path: str, n: int = 50, start: int = 1, seed: int = 7) -> DataFrame:
+def gen_transactions(spark: SparkSession, path: str, n: int = 50, start: int = 1, seed: int = 7,
+                     as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, path, "bank_account", "merchant", "card", "device", "auth_log")
-    return G.gen_transactions(t["bank_account"], t["merchant"], t["card"], t["device"], t["auth_log"], n, start, seed)
+    return G.gen_transactions(t["bank_account"], t["merchant"], t["card"], t["device"], t["auth_log"], n, start, seed, as_of)
 
 
-def gen_fraud_alerts(spark: SparkSession, path: str, n: int = 10, start: int = 1, seed: int = 7) -> DataFrame:
+def gen_fraud_alerts(spark: SparkSession, path: str, n: int = 10, start: int = 1, seed: int = 7,
+                     as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, path, "bank_customer", "payment", "device", "auth_log")
-    return G.gen_fraud_alerts(t["bank_customer"], t["payment"], t["device"], t["auth_log"], n, start, seed)
+    return G.gen_fraud_alerts(t["bank_customer"], t["payment"], t["device"], t["auth_log"], n, start, seed, as_of)
 
 
 def generate_daily_batch(spark: SparkSession, path: str, scale: int = 1, seed: int = 7) -> DataFrame:
@@ -341,17 +385,20 @@ def generate_daily_batch(spark: SparkSession, path: str, scale: int = 1, seed: i
 
 # Daily run ----------------------------------------------------------------------------------------
 
-def daily_quality_audit_run(spark: SparkSession, path: str, as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
+def daily_quality_audit_run(spark: SparkSession, path: str, as_of: str = C.DEFAULT_AS_OF,
+                            report_path: str | None = None) -> DataFrame:
     """The gated daily run; its report is written as CSV. Returns the run's rows, pass or fail."""
-    run = D.daily_quality_audit_run(_tables(spark, path), f"{new_table_dir(spark, 'quality-report')}/report.csv",
+    run = D.daily_quality_audit_run(_tables(spark, path),
+                                    report_path or f"{new_table_dir(spark, 'quality-report')}/report.csv",
                                     as_of=as_of, raise_on_failure=False)
     return run.rows
 
 
 # Streams ------------------------------------------------------------------------------------------
 
-def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
-    base = new_table_dir(spark, label)
+def _stream_dirs(spark: SparkSession, label: str, folder: str | None) -> tuple[str, str]:
+    """Output and checkpoint of a stream: below `folder`, where a later run goes on, or below a fresh one."""
+    base = folder or new_table_dir(spark, label)
     return f"{base}/out", f"{base}/checkpoint"
 
 
@@ -360,40 +407,40 @@ def _payment_files(path: str) -> str:
     return f"{path.rstrip('/')}/payment.parque[t]"
 
 
-def stream_high_value_without_auth(spark: SparkSession, path: str) -> DataFrame:
-    out, chk = _stream_dirs(spark, "stream-high-value")
+def stream_high_value_without_auth(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    out, chk = _stream_dirs(spark, "stream-high-value", folder)
     tables = _tables(spark, path, "auth_log")
     ST.flag_high_value(ST.payment_stream(spark, _payment_files(path)), tables["auth_log"], out, chk).awaitTermination()
     return spark.read.schema("TransactionID long, Amount decimal(15,2), AuthLogID long, AuthType string").parquet(out)
 
 
-def stream_unverified_device_payments(spark: SparkSession, path: str) -> DataFrame:
-    out, chk = _stream_dirs(spark, "stream-unverified-device")
+def stream_unverified_device_payments(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    out, chk = _stream_dirs(spark, "stream-unverified-device", folder)
     tables = _tables(spark, path, "device")
     ST.flag_unverified_devices(ST.payment_stream(spark, _payment_files(path)), tables["device"], out, chk).awaitTermination()
     return spark.read.schema("TransactionID long, DeviceID long, Status string").parquet(out)
 
 
-def stream_audit_counts(spark: SparkSession, path: str) -> DataFrame:
-    out, chk = _stream_dirs(spark, "stream-audit-counts")
+def stream_audit_counts(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    out, chk = _stream_dirs(spark, "stream-audit-counts", folder)
     ST.count_audit_rows(ST.payment_stream(spark, _payment_files(path)), _tables(spark, path), out, chk).awaitTermination()
     return ST.audit_counts_so_far(spark, out)
 
 
-def stream_quality_counts(spark: SparkSession, path: str) -> DataFrame:
-    out, chk = _stream_dirs(spark, "stream-quality-counts")
+def stream_quality_counts(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    out, chk = _stream_dirs(spark, "stream-quality-counts", folder)
     ST.count_payment_rules(ST.payment_stream(spark, _payment_files(path)), _tables(spark, path), out, chk).awaitTermination()
     return ST.payment_rule_counts_so_far(spark, out)
 
 
-def stream_daily_limit_windows(spark: SparkSession, path: str) -> DataFrame:
-    out, chk = _stream_dirs(spark, "stream-daily-limit")
+def stream_daily_limit_windows(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    out, chk = _stream_dirs(spark, "stream-daily-limit", folder)
     ST.daily_limit_windows(ST.payment_stream(spark, _payment_files(path)), _tables(spark, path), out, chk).awaitTermination()
     return ST.daily_limit_breaches(spark, out)
 
 
-def stream_payment_ingest(spark: SparkSession, path: str) -> DataFrame:
-    base = new_table_dir(spark, "stream-ingest")
+def stream_payment_ingest(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    base = folder or new_table_dir(spark, "stream-ingest")
     queries = ST.ingest_payments(ST.payment_stream(spark, _payment_files(path)), _tables(spark, path),
                                  f"{base}/valid", f"{base}/quarantine", f"{base}/checkpoint")
     for q in queries:
@@ -401,7 +448,7 @@ def stream_payment_ingest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(C.PAYMENT.schema).parquet(f"{base}/valid")
 
 
-def stream_daily_spend_watermarked(spark: SparkSession, path: str) -> DataFrame:
-    out, chk = _stream_dirs(spark, "stream-daily-spend")
+def stream_daily_spend_watermarked(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    out, chk = _stream_dirs(spark, "stream-daily-spend", folder)
     ST.daily_spend_watermarked(ST.payment_stream(spark, _payment_files(path)), _tables(spark, path), out, chk).awaitTermination()
     return spark.read.schema("CustomerID long, Day date, Payments long, TotalAmount decimal(25,2)").parquet(out)

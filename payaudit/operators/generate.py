@@ -3,13 +3,12 @@
 Every random choice is a hash of (seed, a label naming the choice, the row's key), so the rows are
 identical on any cluster size or partitioning. Child rows come from exploding a drawn count per
 parent; references to existing rows pick a uniform position among the parent's distinct keys,
-numbered densely, and join on it. Unique values (account and card numbers) are bijections of the
+numbered densely, and join on it. Unique values (account and card numbers) are permutations of the
 row's own key, so they never collide.
 """
 
 from __future__ import annotations
 
-import zlib
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,10 +49,16 @@ def _as_of(as_of: str) -> Column:
 
 
 def _key_digits(key: Column, seed: int, label: str, n: int = 16) -> Column:
-    """n digits that are a bijection of the key (for keys below 10**n / 48271): never repeated."""
-    modulus = 10 ** n
-    offset = (int(seed) * 7_654_321 + zlib.crc32(label.encode()) * 1_234_567) % modulus
-    return F.lpad(F.pmod(key * F.lit(48271) + F.lit(offset), F.lit(modulus)).cast("string"), n, "0")
+    """n digits (n even) that look random but never repeat: a keyed permutation of the numbers below 10**n.
+
+    The key is split into two halves of digits; each round adds a draw from one half to the other.
+    """
+    half = 10 ** (n // 2)
+    right = F.pmod(key, F.lit(half))
+    left = F.pmod(F.round((key - right) / half).cast("long"), F.lit(half))
+    for turn in range(4):
+        left, right = right, F.pmod(left + X.below(X.draw(seed, f"{label}-{turn}", right), half), F.lit(half))
+    return F.concat(*[F.lpad(part.cast("string"), n // 2, "0") for part in (left, right)])
 
 
 def _drawer(seed: int, prefix: str, key: Column):

@@ -9,20 +9,18 @@ from pyspark.sql import functions as F
 
 
 def left_join_nonnull(left: DataFrame, right: DataFrame, key: str, cols: Sequence[str],
-                      rename: dict[str, str] | None = None) -> DataFrame:
-    """Left join `left` to `right[key, *cols]` on a nullable key.
+                      rename: dict[str, str] | None = None, spread_by: Sequence[str] | None = None) -> DataFrame:
+    """Left join `left` to `right[key, *cols]` on a nullable long key.
 
-    Rows whose key is NULL can never match; they skip the join (and its shuffle) and come back with
-    NULL right-hand columns. In a sort-merge join all NULL keys hash to one partition, so on a key
-    that is NULL for half the rows this keeps that task from holding half the table.
+    Rows whose key is NULL never match, but a join on the key alone would hash them all to one task.
+    A second join column equals the key where there is one and otherwise a hash of the row's
+    `spread_by` columns (all by default), which deals those rows out over all tasks.
     """
     rename = rename or {}
-    picked = right.select(key, *[F.col(c).alias(rename.get(c, c)) for c in cols]).filter(F.col(key).isNotNull())
-    keyed = left.filter(F.col(key).isNotNull()).join(picked, key, "left")
-    unkeyed = left.filter(F.col(key).isNull())
-    for c in cols:
-        unkeyed = unkeyed.withColumn(rename.get(c, c), F.lit(None).cast(right.schema[c].dataType))
-    return keyed.unionByName(unkeyed)
+    picked = (right.filter(F.col(key).isNotNull())
+              .select(key, F.col(key).cast("long").alias("_spread"), *[F.col(c).alias(rename.get(c, c)) for c in cols]))
+    spread = F.coalesce(F.col(key).cast("long"), F.xxhash64(*(spread_by or left.columns)))
+    return left.withColumn("_spread", spread).join(picked, [key, "_spread"], "left").drop("_spread")
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:

@@ -97,13 +97,14 @@ def auth_log_links_from_payments(auth_log: DataFrame, payment: DataFrame) -> Dat
 def link_auth_logs(auth_log: DataFrame, payment: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
     """Point min(k, distinct logs) randomly chosen logs at random payments.
 
-    Logs are chosen without replacement as the k smallest draws over distinct AuthLogIDs (a
-    distributed top-k). Each chosen log takes a payment drawn uniformly from the distinct
+    Logs are chosen without replacement as the k smallest draws over distinct AuthLogIDs, numbered
+    across all tasks, so a large k gathers nowhere. Each chosen log takes a payment drawn uniformly from the distinct
     TransactionIDs. Choices depend only on the seed and the keys.
     """
     ids = auth_log.select("AuthLogID").filter(F.col("AuthLogID").isNotNull()).distinct()
-    chosen = (ids.withColumn("_d", X.draw(seed, "link-log", "AuthLogID"))
-              .orderBy("_d", "AuthLogID").limit(k).drop("_d"))
+    drawn = ids.withColumn("_d", X.draw(seed, "link-log", "AuthLogID"))
+    chosen = (dense_rank_by(drawn, [F.col("_d"), F.col("AuthLogID")], "_place")
+              .filter(F.col("_place") <= k).select("AuthLogID"))
     picks = choose_existing(chosen, payment, "TransactionID", "TransactionID",
                             X.draw(seed, "link-payment", "AuthLogID"))
     return update_by_key(auth_log, picks.select("AuthLogID", "TransactionID"), "AuthLogID", "TransactionID")

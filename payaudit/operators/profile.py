@@ -88,7 +88,8 @@ def approx_column_profile(tables: Mapping[str, DataFrame], lg_k: int = HLL_LG_K)
         kinds = {f.name: f.dataType.typeName() for f in df.schema.fields}
         aggs = ["count(1) AS rows"]
         for i, c in enumerate(df.columns):
-            value = _q(c) if kinds[c] in ("long", "integer", "string") else f"CAST({_q(c)} AS STRING)"
+            # The sketch skips empty strings, so texts go in with a leading mark.
+            value = _q(c) if kinds[c] in ("long", "integer") else f"concat('=', CAST({_q(c)} AS STRING))"
             aggs += [f"count_if({_q(c)} IS NULL) AS n{i}",
                      f"hll_sketch_estimate(hll_sketch_agg({value}, {int(lg_k)})) AS d{i}"]
         rows = ", ".join(f"struct('{t.stored}' AS Table, '{c}' AS Column, rows AS Rows, CAST(n{i} AS BIGINT) AS Nulls, "

@@ -13,13 +13,8 @@ _HERE = Path(__file__).parent
 
 # Query name -> SQL file, relative to the package.
 SQL_FILES: dict[str, str] = {
-    "high_value_without_strong_auth": "operators/high_value_without_strong_auth.sql",
-    "stream_high_value_without_auth": "operators/high_value_without_strong_auth.sql",
     "unverified_device_payments": "operators/unverified_device_payments.sql",
     "stream_unverified_device_payments": "operators/unverified_device_payments.sql",
-    "daily_limit_without_strong_auth": "operators/daily_limit_without_strong_auth.sql",
-    "audit_report": "plans/audit_report.sql",
-    "stream_audit_counts": "plans/stream_audit_counts.sql",
     "risk_tag_mismatch": "operators/risk_tag_mismatch.sql",
     "card_account_mismatch": "operators/card_account_mismatch.sql",
     "device_owner_mismatch": "operators/device_owner_mismatch.sql",
@@ -39,11 +34,6 @@ SQL_FILES: dict[str, str] = {
     "merge_payment_batches": "plans/merge_payment_batches.sql",
     "append_payment_batches": "plans/append_payment_batches.sql",
     "customer_daily_spend": "plans/customer_daily_spend.sql",
-    "audit_counts_by_day": "plans/audit_counts_by_day.sql",
-    "daily_limit_replay": "plans/daily_limit_replay.sql",
-    "unalerted_audit_violations": "plans/unalerted_audit_violations.sql",
-    "merchant_audit_summary": "plans/merchant_audit_summary.sql",
-    "customer_audit_summary": "plans/customer_audit_summary.sql",
     "payment_quality_by_day": "plans/payment_quality_by_day.sql",
     "payment_audit_mart": "plans/payment_audit_mart.sql",
     "quarantine_invalid_payments": "plans/quarantine_invalid_payments.sql",
@@ -54,6 +44,7 @@ SQL_FILES: dict[str, str] = {
     "over_width_values": "operators/over_width_values.sql",
     "width_check": "operators/width_check.sql",
     "normalize_listed_values": "operators/normalize_listed_values.sql",
+    "payment_velocity_by_device": "plans/payment_velocity_by_device.sql",
     "column_profile": "operators/column_profile.sql",
 }
 

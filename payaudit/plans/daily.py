@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from payaudit import contract as C
 from payaudit.operators import generate as G
 from payaudit.operators import keys as K
+from payaudit.operators.violations import refuse_off_list
 from payaudit.plans import reports as R
 from payaudit.sources import sinks
 from payaudit.sources.tables import conform
@@ -95,10 +96,10 @@ def append_daily_batch(batch: Mapping[str, DataFrame], target: str, batch_id: st
     """Write a generated batch to all eight tables under `target`, partitioned by batch_id.
 
     A retried batch replaces its own partition. Run checks only after all eight writes return:
-    Parquet has no multi-table commit.
+    Parquet has no multi-table commit. A value outside its column's list stops the write.
     """
     for name, df in batch.items():
-        sinks.append_batch(df, f"{target.rstrip('/')}/{name}", batch_id)
+        sinks.append_batch(refuse_off_list(df, C.BY_STORED[name]), f"{target.rstrip('/')}/{name}", batch_id)
 
 
 def read_batched_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:

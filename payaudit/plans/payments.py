@@ -31,16 +31,16 @@ def payment_rules() -> list[Q.Rule]:
 def dangling_references(payments: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every payment reference key that names no parent row: columns ref (reference number), key.
 
-    All five references share one anti join: payment keys are tagged with their reference and made
-    distinct on the map side, parent keys are tagged with their parent table.
+    All five references share one scan of the payments and one anti join: payment keys are tagged
+    with their reference and made distinct on the map side, parent keys are tagged with their table.
     """
     refs = [(i, c, (p, k)) for i, (c, p, k) in enumerate(PAYMENT_FOREIGN_KEYS)]
     parent_ids: dict[tuple[str, str], int] = {}
     for _, _, parent in refs:
         parent_ids.setdefault(parent, len(parent_ids))
-    keys = union_all([payments.selectExpr(f"{i} AS ref", f"{parent_ids[parent]} AS parent",
-                                          f"CAST(`{c}` AS BIGINT) AS key").filter("key IS NOT NULL")
-                      for i, c, parent in refs]).distinct()
+    cited = ", ".join(f"struct({i} AS ref, {parent_ids[parent]} AS parent, CAST(`{c}` AS BIGINT) AS key)"
+                      for i, c, parent in refs)
+    keys = payments.selectExpr(f"inline(array({cited}))").filter("key IS NOT NULL").distinct()
     parents = union_all([tables[t].selectExpr(f"{j} AS parent", f"CAST(`{k}` AS BIGINT) AS key")
                          .filter("key IS NOT NULL") for (t, k), j in parent_ids.items()]).distinct()
     return keys.join(parents, ["parent", "key"], "left_anti").select("ref", "key")
@@ -61,7 +61,8 @@ def with_orphan_flags(payments: DataFrame, tables: Mapping[str, DataFrame]) -> D
     for i, (column, _, _) in enumerate(PAYMENT_FOREIGN_KEYS):
         flag = f"orphan_{column}"
         missing = dangling.filter(F.col("ref") == i).selectExpr(f"key AS `{column}`", f"true AS {flag}")
-        out = out.join(missing, column, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+        out = (left_join_nonnull(out, missing, column, [flag], spread_by=["TransactionID"])
+               .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
     return out
 
 
@@ -76,6 +77,12 @@ def with_reasons(payments: DataFrame, tables: Mapping[str, DataFrame]) -> DataFr
     return flagged.select(*payments.columns, found.alias("Reasons"))
 
 
+def judged_payments(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every payment with its Reasons and its Outcome: clean, or quarantined when it breaks a rule."""
+    outcome = F.when(F.size("Reasons") > 0, "quarantined").otherwise("clean")
+    return with_reasons(tables["payment"], tables).withColumn("Outcome", outcome)
+
+
 def quarantine_invalid_payments(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Split payments into (clean rows, quarantined rows with Reasons); every row lands in one."""
     judged = with_reasons(tables["payment"], tables)
@@ -93,14 +100,20 @@ def incremental_quality_report(tables: Mapping[str, DataFrame], day: str = "2025
     """The 19 payment rules over one day's payments, references resolved against full parents.
 
     The key rule counts the day's rows whose TransactionID is held by more than one row of the
-    whole payment table. Columns: Table, Column, Check, Status, Violations.
+    whole payment table. The day's rows are stored once; other tables, and the other days, are first
+    cut down to the keys that the day cites. Columns: Table, Column, Check, Status, Violations.
     """
     payment = tables["payment"]
-    batch = payment.filter(day_of("TransactionDate") == F.lit(day).cast("date"))
+    shared_dir(payment.sparkSession)
+    batch = payment.filter(day_of("TransactionDate") == F.lit(day).cast("date")).checkpoint()
     rules = payment_rules()
-    batch_tables = {**tables, "payment": batch}
+    batch_tables = {"payment": batch}
+    for column, parent, key in PAYMENT_FOREIGN_KEYS:
+        cited = batch.select(F.col(column).alias(key)).distinct()
+        batch_tables[parent] = tables[parent].select(key).join(cited, key, "left_semi")
+    same_keys = payment.select("TransactionID").join(batch.select("TransactionID").distinct(), "TransactionID", "left_semi")
     counts = Q.count_violations(batch_tables, rules[:-1])
-    repeated = (Q.repeated_keys(payment, "TransactionID").filter(F.col("key").isNotNull())
+    repeated = (Q.repeated_keys(same_keys, "TransactionID").filter(F.col("key").isNotNull())
                 .select(F.col("key").alias("TransactionID")))
     key_rule = (batch.join(repeated, "TransactionID", "left_semi").agg(F.count(F.lit(1)).alias("Violations"))
                 .select(F.lit(len(rules)).alias("Ordinal"), F.lit(C.PAYMENT.source).alias("Table"),
@@ -165,9 +178,9 @@ def customer_daily_spend(tables: Mapping[str, DataFrame]) -> DataFrame:
                  F.sum("strong").cast("long").alias("StrongAuthPayments")))
 
 
-def daily_limit_replay(tables: Mapping[str, DataFrame], first: str = "2025-03-02", last: str = "2025-03-31",
+def daily_limit_replay(tables: Mapping[str, DataFrame], first: str | None = "2025-03-02", last: str | None = "2025-03-31",
                        limit=C.DAILY_LIMIT) -> DataFrame:
-    """The daily-limit rule as if run at every midnight from `first` to `last`.
+    """The daily-limit rule as if run at every midnight from `first` to `last` (None: without that end).
 
     A run at midnight sees the 24 hours before it, which is exactly the previous calendar day, so
     all runs are one aggregation by (customer, day) rather than one job per day. Joins as in the
@@ -175,8 +188,11 @@ def daily_limit_replay(tables: Mapping[str, DataFrame], first: str = "2025-03-02
     """
     as_of = (F.to_timestamp_ntz(F.date_add(day_of("TransactionDate"), 1).cast("string")))
     pay = (tables["payment"].select("AccountID", "Amount", "AuthLogID", "TransactionDate")
-           .withColumn("AsOf", as_of)
-           .filter(F.col("AsOf").between(A.as_timestamp(f"{first} 00:00:00"), A.as_timestamp(f"{last} 00:00:00"))))
+           .withColumn("AsOf", as_of).filter(F.col("AsOf").isNotNull()))
+    if first:
+        pay = pay.filter(F.col("AsOf") >= A.as_timestamp(f"{first} 00:00:00"))
+    if last:
+        pay = pay.filter(F.col("AsOf") <= A.as_timestamp(f"{last} 00:00:00"))
     per_account = A.account_totals(left_join_nonnull(pay, tables["auth_log"], "AuthLogID", ["AuthType"]), ["AsOf"])
     per_run = A.customer_totals(tables, per_account, ["AsOf"])
     return (per_run.filter((F.col("TotalAmount") > A.money(limit)) & (F.col("strong") == 0))
@@ -194,14 +210,14 @@ def payment_audit_mart(tables: Mapping[str, DataFrame], threshold=C.HIGH_VALUE_T
     merchants = tables["merchant"]
     devices = tables["device"]
     logs = A.distinct_logs(tables["auth_log"], ["AuthType", "Status"])
-    # Four chained joins on different keys: plain left joins, so the payments are scanned once.
-    # NULL keys (half the devices and logs) hash to one partition per join; adaptive execution
-    # splits such a skewed partition across tasks, and small parents are broadcast at run time.
-    out = pay.join(accounts.select("AccountID", "CustomerID"), "AccountID", "left")
-    out = out.join(merchants.selectExpr("MerchantID", "MerchantName", "RiskScore AS MerchantRiskScore"),
-                   "MerchantID", "left")
-    out = out.join(devices.selectExpr("DeviceID", "Status AS DeviceStatus"), "DeviceID", "left")
-    out = out.join(logs.selectExpr("AuthLogID", "AuthType", "Status AS AuthStatus"), "AuthLogID", "left")
+    out = pay
+    for parent, key, cols in [
+        (accounts, "AccountID", {"CustomerID": "CustomerID"}),
+        (merchants, "MerchantID", {"MerchantName": "MerchantName", "RiskScore": "MerchantRiskScore"}),
+        (devices, "DeviceID", {"Status": "DeviceStatus"}),
+        (logs, "AuthLogID", {"AuthType": "AuthType", "Status": "AuthStatus"}),
+    ]:
+        out = left_join_nonnull(out, parent, key, list(cols), cols, spread_by=["TransactionID"])
     high = F.coalesce(F.col("Amount") > A.money(threshold), F.lit(False)) & ~X.is_strong("AuthType")
     unverified = F.coalesce(F.col("DeviceStatus").isin(*C.UNVERIFIED_DEVICE_STATUSES), F.lit(False))
     return out.select(*pay.columns, "CustomerID", "MerchantName", "MerchantRiskScore", "DeviceStatus",

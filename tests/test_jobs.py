@@ -242,7 +242,7 @@ def test_link_auth_logs_changes_exactly_k_logs(spark, sf0001):
     assert linked.count() == logs.count()
     before = {r.AuthLogID: r.TransactionID for r in logs.collect()}
     changed = {r.AuthLogID for r in linked.collect() if r.TransactionID != before[r.AuthLogID]}
-    assert 1 <= len(changed) <= 10
+    assert len(changed) == 10
     payments = {r.TransactionID for r in pay.select("TransactionID").collect()}
     picked = {r.AuthLogID: r.TransactionID for r in linked.collect() if r.AuthLogID in changed}
     assert set(picked.values()) <= payments
@@ -362,7 +362,8 @@ def test_shared_device_groups_match_union_find(spark, sf001):
 def test_batch_keyed_streams_resume_without_double_counting(spark, sf001, scratch_dir):
     """Counters and windows fed in two stops equal one pass over the whole table.
 
-    The payment file is cut into four consecutive chunks, kept in arrival (file) order.
+    The payment file is cut into four consecutive chunks, and the last one, with the payments dated
+    furthest ahead, arrives first.
     """
     import pyarrow.parquet as pq
     whole = pq.read_table(f"{sf001}/payment.parquet")
@@ -370,7 +371,7 @@ def test_batch_keyed_streams_resume_without_double_counting(spark, sf001, scratc
     src = f"{scratch_dir}/incoming"
     os.makedirs(src)
     tables = load_tables(spark, sf001)
-    for group in ((0, 1), (2, 3)):
+    for group in ((3, 2), (1, 0)):
         for p in group:
             pq.write_table(whole.slice(p * step, step), f"{src}/part-{p}.parquet")
         ST.count_payment_rules(ST.payment_stream(spark, src, 1), tables, f"{scratch_dir}/rules",
@@ -448,8 +449,11 @@ def test_ingest_restart_without_new_files_adds_nothing(spark, sf0001, scratch_di
 
 def test_command_line_runs_a_job_and_gates(spark, sf0001, scratch_dir):
     from payaudit.__main__ import job_names, main
-    assert "quality_report" in job_names() and len(job_names()) == 68
+    assert "quality_report" in job_names() and len(job_names()) == 72
     assert main(["audit_report", sf0001, "--out", f"{scratch_dir}/audit"], spark=spark) == 0
     assert spark.read.parquet(f"{scratch_dir}/audit").count() == 3
-    with pytest.raises(R.QualityGateError):
-        main(["daily_quality_audit_run", sf0001, "--gate"], spark=spark)
+    for _ in range(2):  # a second run replaces the report and the rows of the first
+        assert main(["daily_quality_audit_run", sf0001, "--set", f"report_path={scratch_dir}/report",
+                     "--out", f"{scratch_dir}/run"], spark=spark) == 1
+    assert spark.read.parquet(f"{scratch_dir}/run").count() == 68
+    assert spark.read.option("header", True).csv(f"{scratch_dir}/report").count() == 68

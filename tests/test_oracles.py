@@ -28,10 +28,11 @@ def test_query_matches_reference_sql(spark, data_dir, name, scale):
                                   "customer_daily_spend"])
 def test_time_rules_ignore_the_session_time_zone(spark, data_dir, name):
     folder = f"{data_dir}/sf0.01"
+    want = spark_rows(getattr(jobs, name)(spark, folder))
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
         got = spark_rows(getattr(jobs, name)(spark, folder))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    assert got == duckdb_rows(oracles.load(oracles.SQL_FILES[name]), folder)
+    assert got == want

@@ -37,6 +37,6 @@ def payment_scans(df) -> int:
 def test_payment_scans_stay_few(spark, sf0001):
     # The dangling references are computed once, so the daily trend reads the payment table once.
     assert payment_scans(jobs.payment_quality_by_day(spark, sf0001)) == 1
-    # Orphan rows join the dangling keys once above the union of child references; pushing the
-    # join into every branch of the union would scan the payment table about twice as often.
-    assert payment_scans(jobs.orphan_foreign_key_rows(spark, sf0001)) <= 12
+    # Payments are read as child rows, as child keys and as parents. The optimizer copies the parents'
+    # side to each of the six child tables; at run time the copies share one exchange.
+    assert payment_scans(jobs.orphan_foreign_key_rows(spark, sf0001)) <= 8
