@@ -22,11 +22,12 @@ from payaudit.operators.joins import union_all
 from payaudit.plans import alerts as AL
 from payaudit.plans import daily as D
 from payaudit.plans import payments as P
+from payaudit.plans import publish as PB
 from payaudit.plans import reports as R
 from payaudit.plans import shared_devices as S
 from payaudit.plans import units as U
 from payaudit.sources import sinks
-from payaudit.sources.tables import conform_all, load_tables
+from payaudit.sources.tables import conform_all, load_tables, table_path
 from payaudit.sources.workspace import new_table_dir
 from payaudit.streaming import payments as ST
 
@@ -255,6 +256,17 @@ def load_customer_units(spark: SparkSession, path: str) -> DataFrame:
     return verdicts
 
 
+def publish_consistent_tables(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Writes the part of all tables that breaks no declared rule below `target` (or a fresh folder); returns the removed keys."""
+    tables = load_tables(spark, path, declared=False)
+    target = target or new_table_dir(spark, "published")
+    sinks.write_table(PB.removed_keys(tables), f"{target}/removed_keys")
+    removed = spark.read.parquet(f"{target}/removed_keys")
+    for t in C.TABLES:
+        sinks.write_table(PB.without_removed(tables[t.stored], t, removed), table_path(target, t))
+    return removed
+
+
 # Profiles and estimates -------------------------------------------------------------------------------
 
 def column_profile(spark: SparkSession, path: str) -> DataFrame:
