@@ -11,6 +11,10 @@ Candidates that a sketch of the signature finds similar are confirmed on the ful
 confirmed in rounds: each group of linked documents puts forward its most similar untested pairs
 with other groups. A pair inside one group could change nothing, so a group of many near copies
 costs about one comparison per document, not one per pair.
+
+Where many documents share long prefixes, those of similar ones can still lie far apart. Documents
+that such crowded regions connect form a crowd. In a crowd that the links have not made one group,
+the full sets of all documents in different groups are compared, in blocks spread over tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +35,11 @@ from payaudit.sources.workspace import shared_dir
 ORDERS, DEPTH = 16, 8
 # Regions with at most so many documents are compared in full.
 REGION = 8
+# Larger regions that share so many hash values are crowded. Of two documents with a similarity of 0.75, all but 0.02 % share them in some order.
+CROWD_DEPTH = 3
+# Crowds are compared in blocks of about so many documents, or so many shingles if that is less.
+BLOCK_DOCS, BLOCK_SHINGLES = 500, 500_000
+_COLUMNS = 4096
 # A sketch has four bits of each hash value. Its estimate is off by 0.04 on average at a similarity of 0.75.
 MARGIN = 0.16
 # Ids of at most so many documents, 8 MB, are sent to every task.
@@ -89,7 +99,10 @@ def _rows(column: pa.Array, dtype: str) -> np.ndarray:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs among sorted rows. A pair cut apart by the end of a batch is met in other orders."""
+    """Candidate pairs among sorted rows, and the direct neighbours in crowded regions, however similar.
+
+    A pair cut apart by the end of a batch is met in other orders.
+    """
     for batch in batches:
         doc, order = (batch.column(c).to_numpy() for c in ("doc_id", "order"))
         keys, sketch = _rows(batch.column("key"), ">u4"), _rows(batch.column("sketch"), "u1")
@@ -107,11 +120,12 @@ def _neighbours(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.
             unlike = sketch[i] ^ sketch[i + ahead]
             equal = ((unlike & 15 == 0).sum(axis=1) + (unlike & 240 == 0).sum(axis=1)) / (ORDERS * DEPTH)
             score = (equal - 1 / 16) * 16 / 15
-            near = score >= least
-            found.append((doc[i][near], doc[i + ahead][near], score[near]))
+            crowded = (ahead == 1) & (common[i] >= CROWD_DEPTH) & (region[CROWD_DEPTH, i] > REGION)
+            near = (score >= least) | crowded
+            found.append((doc[i][near], doc[i + ahead][near], score[near], crowded[near]))
         if found:
-            left, right, score = map(np.concatenate, zip(*found))
-            yield pa.RecordBatch.from_pydict({"a": np.minimum(left, right), "b": np.maximum(left, right), "score": score})
+            left, right, score, crowded = map(np.concatenate, zip(*found))
+            yield pa.RecordBatch.from_pydict({"a": np.minimum(left, right), "b": np.maximum(left, right), "score": score, "crowded": crowded})
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -121,14 +135,14 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
 
 
 def candidate_pairs(sketches: DataFrame, least: float) -> DataFrame:
-    """Distinct pairs a < b of documents whose estimated similarity is at least `least`, with that score."""
+    """Distinct pairs a < b of documents whose estimated similarity, their score, is at least `least` or which are `crowded`."""
     n = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     orders = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1)))
     sorted_rows = (sketches.select("doc_id", "signature", "sketch", orders.alias("order"))
                    .select("order", F.substring("signature", F.col("order") * (4 * DEPTH) + 1, F.lit(4 * DEPTH)).alias("key"), "doc_id", "sketch")
                    .repartitionByRange(n, "order", "key", "doc_id").sortWithinPartitions("order", "key", "doc_id"))
-    return (sorted_rows.mapInArrow(partial(_neighbours, least=least), "a long, b long, score double")
-            .filter("a < b").groupBy("a", "b").agg(F.max("score").alias("score")))
+    return (sorted_rows.mapInArrow(partial(_neighbours, least=least), "a long, b long, score double, crowded boolean")
+            .filter("a < b").groupBy("a", "b").agg(F.max("score").alias("score"), F.max("crowded").alias("crowded")))
 
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -164,6 +178,66 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, words: int, percent: int)
     return links
 
 
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left shares with each on the right."""
+    sets, n = [*left, *right], len(left)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    values, column = np.unique(np.concatenate(sets), return_inverse=True)
+    both = np.bincount(column[owner < n], minlength=len(values)).astype(bool) & np.bincount(column[owner >= n], minlength=len(values)).astype(bool)
+    owner, column = owner[both[column]], (np.cumsum(both) - 1)[column[both[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((n, len(right)), "f4")
+    for start in range(0, int(both.sum()), _COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + _COLUMNS]))
+        holds = np.zeros((len(sets), _COLUMNS), "f4")
+        holds[owner[part], column[part] - start] = 1
+        shared += holds[:n] @ holds[n:].T
+    return shared
+
+
+def _block_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links between the groups in two parts of a crowd, only as many as join all groups that any would."""
+    groups, group = np.unique(rows["component"], return_inverse=True)
+    first, second = (np.flatnonzero(rows["part"] == rows[side]) for side in ("first", "second"))
+    label = np.arange(len(groups))
+    if len(groups) > 1 and len(first) and len(second):
+        sets = rows["shingles"].to_numpy()
+        shared = shared_counts(list(sets[first]), list(sets[second]))
+        size = np.array([len(s) for s in sets])
+        linked = 100 * shared.astype("f8") >= percent * (size[first][:, None] + size[second] - shared)
+        i, j = np.nonzero(linked & (group[first][:, None] != group[second]))
+        a, b, before = group[first[i]], group[second[j]], None
+        while before is None or (label != before).any():
+            before = label.copy()
+            np.minimum.at(label, a, before[b])
+            np.minimum.at(label, b, before[a])
+            label = label[label]
+    moved = label != np.arange(len(groups))
+    return pd.DataFrame({"a": groups[moved], "b": groups[label[moved]]})
+
+
+def crowd_links(crowded: DataFrame, groups: DataFrame, docs: DataFrame, sizes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that are still missing between the `groups` (node, component) of documents in one crowd."""
+    members = (connected_components(crowded, "a", "b").toDF("doc_id", "crowd").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .join(sizes, "doc_id").select("doc_id", "crowd", F.coalesce("component", "doc_id").alias("component"), "n_shingles"))
+    parts = F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    apart = (members.groupBy("crowd").agg(F.ceil(parts).alias("parts"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low < high").select("crowd", "parts"))
+    members = (members.join(apart, "crowd").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+               .select("doc_id", "crowd", "component", "part", "parts").checkpoint())
+    if members.isEmpty():
+        return crowded.select("a", "b").limit(0)
+    ids = members.select("doc_id")
+    if members.count() <= MOST_BROADCAST:
+        ids = F.broadcast(ids)  # else the texts are shuffled
+    sets = docs.join(ids, "doc_id", "left_semi").mapInArrow(partial(_sets, words=words), "doc_id long, shingles array<long>")
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    blocks = (sets.join(members, "doc_id").withColumn("other", other)
+              .select("crowd", "component", "part", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"), "shingles"))
+    return blocks.groupBy("crowd", "first", "second").applyInPandas(lambda rows: _block_links(rows, percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Group documents linked by sets that share at least `percent` % of their union.
 
@@ -177,13 +251,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     sketches = (texts.mapInArrow(partial(_sketches, words=words), "doc_id long, n_shingles long, digest binary, signature binary, sketch binary")
                 .checkpoint())
     in_play = sketches.filter("n_shingles > 0 and doc_id is not null")
-    first = (in_play.groupBy("digest").agg(F.min(F.struct("doc_id", "signature", "sketch")).alias("first"))
+    first = (in_play.groupBy("digest").agg(F.min(F.struct("doc_id", "signature", "sketch", "n_shingles")).alias("first"))
              .select("digest", "first.*").checkpoint())
-    pairs = candidate_pairs(first, percent / 100 - MARGIN).checkpoint()
+    least = percent / 100 - MARGIN
+    pairs = candidate_pairs(first, least).checkpoint()
     copies = (in_play.join(first.select("digest", F.col("doc_id").alias("first_id")), "digest")
               .filter("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
-    links = confirmed_links(pairs, texts, words, percent).unionByName(copies)
-    groups = connected_components(links, "a", "b").withColumnRenamed("node", "doc_id")
+    near = pairs.filter(F.col("score") >= least).select("a", "b", "score")
+    groups = connected_components(confirmed_links(near, texts, words, percent).unionByName(copies), "a", "b")
+    more = crowd_links(pairs.filter("crowded"), groups, texts, first.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), words, percent).checkpoint()
+    if not more.isEmpty():
+        groups = connected_components(groups.toDF("a", "b").unionByName(more), "a", "b")
+    groups = groups.withColumnRenamed("node", "doc_id")
     return (sketches.join(groups, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

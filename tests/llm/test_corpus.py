@@ -120,6 +120,30 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_large_group_of_edited_copies_matches_all_pairs(spark):
+    rng = np.random.default_rng(4)
+    texts = []
+    for i in range(2000):  # five to eight of 300 words replaced: most pairs are a little too different
+        words = [f"w{j}" for j in range(300)]
+        for at in rng.choice(300, rng.integers(5, 9), replace=False):
+            words[at] = f"x{i}-{at}"
+        texts.append(" ".join(words))
+    sets = [near_duplicates.shingle_set(t, 5) for t in texts]
+    values, column = np.unique(np.concatenate(sets), return_inverse=True)
+    size = np.array([len(s) for s in sets])
+    common = np.flatnonzero(np.bincount(column) > 1)
+    holds = np.stack([np.isin(values[common], s) for s in sets]).astype("f4")
+    shared = holds @ holds.T
+    linked = 100 * shared >= 75 * (size[:, None] + size - shared)
+    want = np.arange(len(texts))
+    while (low := np.where(linked, want, len(texts)).min(axis=1)).tolist() != want.tolist():
+        want = low
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table).collect()}
+    assert 50 < len(set(want.tolist())) < 1950
+    assert [found[i] for i in range(len(texts))] == want.tolist()
+
+
 def test_line_dedup_matches_brute_force(docs, empty):
     key = lambda line: "".join(c.lower() if c.isascii() else c for c in line.strip(" \t\n\x0b\x0c\r"))
     lines = {i: (t or "").split("\n") for i, t in enumerate(_texts())}
