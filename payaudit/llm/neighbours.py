@@ -7,6 +7,10 @@ query goes through projected points from near to far and compares the vectors th
 vector as near as its k-th best so far would, with the chosen confidence, have shown up already, it
 is done.
 
+The added component has one projection for all vectors, and so has a long query. So that neither
+outweighs the rest, vectors are searched in bands of similar length, each with a largest length of
+its own, to which queries are scaled; that doesn't change their order.
+
 The upper levels of the tree are fitted on a bounded sample and split all vectors into cells, which
 Spark spreads over its tasks; each cell has a tree of its own. A query first searches its own cell.
 The distance found there leaves only some of the other cells to search.
@@ -76,15 +80,23 @@ def _gaps(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
 
 class Index(NamedTuple):
     factors: np.ndarray  # of the projections; the last row is for the added component
-    top: float  # largest squared length of a vector
+    tops: np.ndarray  # largest squared length in each band, rising
+    band: np.ndarray  # of each cell
     low: np.ndarray  # corners of the cells
     high: np.ndarray
     limit: float  # of the chi-square test
 
-    def project(self, vectors: np.ndarray, stored: bool) -> np.ndarray:
-        added = np.sqrt(np.maximum(0, self.top - (vectors ** 2).sum(axis=1))) if stored else np.zeros(len(vectors))
+    def bands(self, vectors: np.ndarray) -> np.ndarray:
+        return np.minimum(np.searchsorted(self.tops, (vectors ** 2).sum(axis=1)), len(self.tops) - 1)
+
+    def project(self, vectors: np.ndarray, band: int) -> np.ndarray:
+        added = np.sqrt(np.maximum(0, self.tops[band] - (vectors ** 2).sum(axis=1)))
         return vectors @ self.factors[:-1] + added[:, None] * self.factors[-1]
 
+    def scales(self, queries: np.ndarray, band: int) -> np.ndarray:
+        """What brings each query to the largest length of a band."""
+        return np.sqrt(self.tops[band] / (queries ** 2).sum(axis=1))
+
 
 def _vectors(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype("f8")
@@ -93,20 +105,30 @@ def _vectors(column: pd.Series) -> np.ndarray:
 def _cells(frames: Iterator[pd.DataFrame], index: Index) -> Iterator[pd.DataFrame]:
     for rows in frames:
         if len(rows):
-            at = index.project(_vectors(rows["embedding"]), stored=True)
-            yield rows.assign(cell=np.concatenate([_gaps(at[i:i + 1000], index.low, index.high).argmin(axis=1) for i in range(0, len(at), 1000)]))
+            vectors = _vectors(rows["embedding"])
+            bands, cell = index.bands(vectors), np.zeros(len(rows), "i8")
+            for band in np.unique(bands):
+                own, cells = np.flatnonzero(bands == band), np.flatnonzero(index.band == band)
+                for i in range(0, len(own), 1000):
+                    at = index.project(vectors[own[i:i + 1000]], band)
+                    cell[own[i:i + 1000]] = cells[_gaps(at, index.low[cells], index.high[cells]).argmin(axis=1)]
+            yield rows.assign(cell=cell)
 
 
 def _route(frames: Iterator[pd.DataFrame], index: Index) -> Iterator[pd.DataFrame]:
-    """Queries with the cells to search: the nearest one if nothing is known yet, else all others within reach."""
+    """Queries with the cells to search: the nearest one of each band if nothing is known yet, else
+    all others that can hold a score above `least`."""
     for queries in frames:
         for i in range(0, len(queries), 1000):
             part = queries.iloc[i:i + 1000]
-            gaps = _gaps(index.project(_vectors(part["embedding"]), stored=False), index.low, index.high)
-            home = np.arange(gaps.shape[1]) == gaps.argmin(axis=1)[:, None]
-            reach = part["reach"].to_numpy()[:, None]
-            query, cell = np.nonzero(np.where(np.isnan(reach), home, ~home & (gaps <= index.limit * reach)))
-            yield part.iloc[query].assign(cell=cell)
+            wanted, least = _vectors(part["embedding"]), part["least"].to_numpy("f8")
+            for band in range(len(index.tops)):
+                cells, scale = np.flatnonzero(index.band == band), index.scales(wanted, band)
+                gaps = _gaps(wanted * scale[:, None] @ index.factors[:-1], index.low[cells], index.high[cells])
+                home = np.arange(len(cells)) == gaps.argmin(axis=1)[:, None]
+                reach = (2 * index.tops[band] - 2 * scale * least)[:, None]
+                query, cell = np.nonzero(np.where(np.isnan(reach), home, ~home & (gaps <= index.limit * reach)))
+                yield part.iloc[query].assign(cell=cells[cell])
 
 
 def _search(rows: pd.DataFrame, queries: pd.DataFrame, index: Index, k: int) -> pd.DataFrame:
@@ -114,13 +136,16 @@ def _search(rows: pd.DataFrame, queries: pd.DataFrame, index: Index, k: int) ->
     if not len(rows) or not len(queries):
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
     vectors, ids, found = _vectors(rows["embedding"]), rows["vec_id"].to_numpy(), []
-    at = index.project(vectors, stored=True)
+    band = index.band[rows["cell"].iloc[0]]
+    at, top = index.project(vectors, band), index.tops[band]
     leaves = split_boxes(at, _LEAF)[0]
     low, high = (np.array([f(at[leaf], axis=0) for leaf in leaves]) for f in (np.min, np.max))
     leaves = [(vectors[leaf], ids[leaf]) for leaf in leaves]
     wanted = _vectors(queries["embedding"])
-    gaps = _gaps(index.project(wanted, stored=False), low, high)
-    for query_id, query, reach, gap in zip(queries["query_id"], wanted, queries["reach"].fillna(np.inf), gaps):
+    scales = index.scales(wanted, band)
+    gaps = _gaps(wanted * scales[:, None] @ index.factors[:-1], low, high)
+    for query_id, query, scale, least, gap in zip(queries["query_id"], wanted, scales, queries["least"].fillna(-np.inf), gaps):
+        reach = 2 * top - 2 * scale * least
         scores, near = np.empty(0), np.empty(0, "i8")
         for leaf in np.argsort(gap):
             if gap[leaf] > index.limit * reach:
@@ -133,7 +158,7 @@ def _search(rows: pd.DataFrame, queries: pd.DataFrame, index: Index, k: int) ->
                 best = np.lexsort((near, -scores))[:k]
                 scores, near = scores[best], near[best]
             if len(scores) == k:
-                reach = min(reach, index.top + query @ query - 2 * scores.min())
+                reach = min(reach, 2 * top - 2 * scale * scores.min())
         found.append(pd.DataFrame({"query_id": query_id, "vec_id": near, "score": scores}))
     return pd.concat(found)
 
@@ -156,7 +181,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, conf
                          .filter(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & sound).dropDuplicates(["vec_id"]))
     square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     stored = usable(vectors)
-    sizes = stored.groupBy(F.size("embedding").alias("size")).agg(F.count(F.lit(1)).alias("n"), F.max(square).alias("top"))
+    sizes = stored.groupBy(F.size("embedding").alias("size")).agg(F.count(F.lit(1)).alias("n"), F.max(square).alias("top"),
+                                                             F.collect_set(F.floor(F.log2(square))).alias("octaves"))
     most = sizes.orderBy(F.desc("n"), "size").first()
     if most is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -166,27 +192,31 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, conf
     asked = usable(queries).filter(F.size("embedding") == most["size"]).withColumnRenamed("vec_id", "query_id")
 
     factors = np.random.default_rng(seed).standard_normal((most["size"] + 1, DIMENSIONS))
-    index = Index(factors, most["top"], np.empty(0), np.empty(0), chi_square_quantile(confidence))
-    sample = stored.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(SAMPLE).toPandas()
-    cells = -(-most["n"] // cell_rows)
-    _, low, high = split_boxes(index.project(_vectors(sample["embedding"]), stored=True), max(1, -(-len(sample) // cells)))
-    index = index._replace(low=low, high=high)
+    # Bands end at the largest squared length and at a quarter, a sixteenth ... of it, as far as vectors can be there.
+    steps = {int(max(0, np.floor((np.log2(most["top"]) - edge) / 2))) for octave in most["octaves"] for edge in (octave, octave + 1)}
+    tops = most["top"] / 4.0 ** np.array(sorted(steps, reverse=True))
+    index = Index(factors, tops, np.empty(0), np.empty(0), np.empty(0), chi_square_quantile(confidence))
+    sample = _vectors(stored.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(SAMPLE).toPandas()["embedding"])
+    largest, bands, boxes = max(1, -(-len(sample) // -(-most["n"] // cell_rows))), index.bands(sample), []
+    for band in range(len(tops)):
+        boxes.append(split_boxes(index.project(sample[bands == band], band), largest)[1:])
+    low, high = map(np.concatenate, zip(*boxes))
+    index = index._replace(band=np.repeat(np.arange(len(tops)), [len(b[0]) for b in boxes]), low=low, high=high)
 
     kind = vectors.schema["embedding"].dataType.simpleString()
     stored = stored.mapInPandas(partial(_cells, index=index), f"vec_id long, embedding {kind}, cell long").checkpoint()
     blocks = max(1, -(-asked.count() // block_queries))
 
     def search(waiting: DataFrame) -> DataFrame:
-        routed = (waiting.mapInPandas(partial(_route, index=index), f"query_id long, embedding {kind}, reach double, cell long")
+        routed = (waiting.mapInPandas(partial(_route, index=index), f"query_id long, embedding {kind}, least double, cell long")
                   .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks))).checkpoint())
         searched = routed.select(F.col("cell").alias("in"), F.col("block").alias("part")).distinct()
         rows = stored.join(searched, F.col("cell") == F.col("in"))
         return (rows.groupBy("cell", "part").cogroup(routed.groupBy("cell", "block"))
                 .applyInPandas(lambda r, q: _search(r, q, index, k), _FOUND).checkpoint())
 
-    first = search(asked.withColumn("reach", F.lit(None).cast("double")))
-    worst = first.groupBy("query_id").agg(F.min("score").alias("worst"), F.count(F.lit(1)).alias("n"))
-    reach = F.when(F.col("n") == k, most["top"] + square - 2 * F.col("worst")).otherwise(F.lit(float("inf")))
-    second = search(asked.join(worst, "query_id", "left").select("query_id", "embedding", F.coalesce(reach, F.lit(float("inf"))).alias("reach")))
+    first = search(asked.withColumn("least", F.lit(None).cast("double")))
+    least = first.groupBy("query_id").agg(F.get(F.sort_array(F.collect_list("score"), asc=False), F.lit(k - 1)).alias("least"))
+    second = search(asked.join(least, "query_id", "left").select("query_id", "embedding", F.coalesce("least", F.lit(float("-inf"))).alias("least")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return first.unionByName(second).withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

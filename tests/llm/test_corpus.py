@@ -238,6 +238,23 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_few_very_long_vectors_hide_no_neighbours(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(20_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[[0, 777, 5000]] *= [[10], [30], [0.01]]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest_neighbours(table, table.filter("vec_id % 200 = 0"), cell_rows=5000).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for q in range(0, 20_000, 200):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += len(found[q] & set(np.argsort(-scores)[:20].tolist()))
+    assert hits >= 0.98 * 20 * 100
+
+
 def test_token_counts_match_search_over_all_splits(docs, empty):
     scores = token_counts.unigram_scores(PIECES)
     byte = token_counts.WordCounts(scores).byte
