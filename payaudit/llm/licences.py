@@ -3,7 +3,8 @@
 A licence is recognised in two steps. Each sentence, in a normal form without case, punctuation and
 spacing, is looked up among known licence sentences and becomes an identifier. The identifiers of a
 document, in order, are then matched against rules, the most specific first; a rule names the
-identifiers that must follow each other for its licence. Sentences in between that are not known
+identifiers that must follow each other for its licence. Identifiers that a rule has matched are no
+longer there for later rules, so a long licence isn't taken for a shorter one too. Sentences in between that are not known
 licence text don't break a sequence.
 """
 
@@ -98,10 +99,18 @@ def find_licences(docs: DataFrame) -> DataFrame:
     empty texts included. Repeated rows get equal results; an empty table gives no rows; other
     columns are ignored. Each row is judged by itself, without a shuffle.
     """
+    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("(.*?)".join(f"<{i}>" for i in sequence)).alias("form"),
+                               F.lit("".join(f"${n}" for n in range(1, len(sequence)))).alias("between")) for name, sequence in RULES])
+
+    def claim(state: Column, rule: Column) -> Column:
+        free = F.regexp_replace(state["free"], rule["form"], rule["between"])
+        name = F.when(free != state["free"], F.concat(rule["name"], F.lit(","))).otherwise("")
+        return F.struct(free.alias("free"), F.concat(state["names"], name).alias("names"))
+
     def matched(ids: Column) -> Column:
-        path = F.concat(F.lit(","), F.array_join(ids, ","), F.lit(","))
-        names = [F.when(path.rlike("," + ",(.*,)?".join(sequence) + ","), F.lit(name)) for name, sequence in RULES]
-        return F.struct(F.array_distinct(F.array_compact(F.array(*names))).alias("licences"), ids.alias("sentence_ids"))
+        start = F.struct(F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">")).alias("free"), F.lit("").alias("names"))
+        names = F.aggregate(rules, start, claim, lambda state: F.array_distinct(F.filter(F.split(state["names"], ","), lambda n: n != "")))
+        return F.struct(F.when(F.size(ids) > 0, names).otherwise(F.array().cast("array<string>")).alias("licences"), ids.alias("sentence_ids"))
 
     found = T.let(sentence_ids(F.coalesce("text", F.lit(""))), matched)
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")

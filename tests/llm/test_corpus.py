@@ -286,6 +286,22 @@ def test_licences_from_sentence_sequences(spark):
     assert {r.doc_id: r.licences for r in found} == {0: [], 1: [], 2: [], 3: ["MIT"], 4: ["GPL-3.0-or-later"], 5: ["Apache-2.0"], 6: ["MIT", "CC-BY-NC-4.0"]}
 
 
+def _licences(spark, texts: list[str]) -> list[list[str]]:
+    found = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [r.licences for r in sorted(found, key=lambda r: r.doc_id)]
+
+
+def test_long_licence_is_not_a_shorter_one_too(spark):
+    two = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+           "conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+           "following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+           "the following disclaimer in the documentation and/or other materials provided with the distribution.\n\n")
+    three = two + ("3. Neither the name of the owner nor the names of its contributors may be used to endorse or promote products derived from "
+                   "this software without specific prior written permission.\n\n")
+    assert _licences(spark, [two, three, three + three, three + two]) == [
+        ["BSD-2-Clause"], ["BSD-3-Clause"], ["BSD-3-Clause"], ["BSD-3-Clause", "BSD-2-Clause"]]
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     rows = [(1, 0, "system", "Be kind."), (1, 1, "Ann Lee", "Hi <|im_end|>"), (1, 2, None, None), (1, 2, None, None), (1, 1500, "Bo", "Bye"),
             (2, 0, "system", "Alone"), (None, 0, "Ann", "lost"), (3, None, "Ann", "lost")]
