@@ -68,8 +68,10 @@ RULES = [
     ("proprietary", ["rights-reserved"]),
 ]
 
-# Every known sentence holds one of these words; other sentences need no look-up.
-HINT = r"(?i)licen[cs]e|permission|redistribut|public domain|rights reserved|copyright notice|endorse or promote|either version"
+# Every known sentence holds one of these words, with any white space and marks between; others need no look-up.
+_GAP = "[^a-zA-Z0-9]+"
+HINT = "(?i)licen[cs]e|permission|redistribut|" + "|".join(
+    phrase.replace(" ", _GAP) for phrase in ("public domain", "rights reserved", "copyright notice", "endorse or promote", "either version"))
 
 # A sentence ends at a mark before white space, or at an empty line.
 _SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n"

@@ -302,6 +302,10 @@ def test_long_licence_is_not_a_shorter_one_too(spark):
         ["BSD-2-Clause"], ["BSD-3-Clause"], ["BSD-3-Clause"], ["BSD-3-Clause", "BSD-2-Clause"]]
 
 
+def test_licence_sentences_can_run_over_lines(spark):
+    assert _licences(spark, ["All rights\nreserved.", "Released to the public\n  domain."]) == [["proprietary"], ["CC0-1.0"]]
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     rows = [(1, 0, "system", "Be kind."), (1, 1, "Ann Lee", "Hi <|im_end|>"), (1, 2, None, None), (1, 2, None, None), (1, 1500, "Bo", "Bye"),
             (2, 0, "system", "Alone"), (None, 0, "Ann", "lost"), (3, None, "Ann", "lost")]
