@@ -15,33 +15,66 @@ from pyspark.sql import functions as F
 
 from payaudit.llm import text as T
 
-# Identifier and normal form of each known sentence; a form is a regular expression for the whole sentence.
+_UNDER = r"(released|licen[cs]ed|distributed|available|provided|published|covered) under (an? |the )?(terms (and conditions )?of (the )?)?"
+_FREE = r"under the terms of (version \d( \d)? of )?the gnu {} as published by the free software foundation"
+_LATER = r"either version {} of the licen[cs]e or at your option any later version"
+_GPL, _LGPL, _AGPL = r"general public licen[cs]e", r"(lesser|library) general public licen[cs]e", r"affero general public licen[cs]e"
+
+
+def _gnu(name: str, short: str, version: str) -> str:
+    return _UNDER + rf"(gnu )?({name}|{short})( {short})?( version | v ?| ?v| ){version}"
+
+
+# Identifier and normal form of each known sentence, the first that fits counts. A form is a regular
+# expression; further words may follow, unless it ends in $.
 SENTENCES = [
-    ("mit-notice", r"(this (work|software|file|project|code) is )?(released|licensed|distributed|available|provided) under (the terms of )?the mit licen[cs]e"),
-    ("mit-title", r"(the )?mit licen[cs]e( mit)?"),
-    ("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files .*"),
+    ("mit-notice", _UNDER + r"(mit|expat)"),
+    ("mit-title", r"(the )?mit licen[cs]e( mit)?$"),
+    ("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("mit-condition", r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
-    ("apache-2-notice", r"(this (work|software|file|project|code) is )?licensed under the apache licen[cs]e,? version 2 0( the license)?.*"),
-    ("apache-2-title", r"apache licen[cs]e version 2 0( january 2004)?.*"),
+    ("isc-grant", r"permission to use copy modify and (or )?distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+    ("isc-notice", _UNDER + r"isc"),
+    ("apache-2-notice", _UNDER + r"apache( software)?( licen[cs]e)?( version| v)? ?(2|v2)"),
+    ("apache-2-title", r"apache licen[cs]e version 2 0( january 2004)?"),
     ("apache-2-limits", r"you may not use this file except in compliance with the licen[cs]e"),
-    ("gpl-3-notice", r"(this (work|software|file|program|project|code) is )?licensed under the gnu general public licen[cs]e version 3( or later)?"),
-    ("gpl-2-notice", r"(this (work|software|file|program|project|code) is )?licensed under the gnu general public licen[cs]e version 2( or later)?"),
-    ("gpl-free", r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public licen[cs]e as published by the free software foundation"),
-    ("gpl-3-or-later", r"(this program is free software you can redistribute it and or modify it under the terms of the gnu general public licen[cs]e as published by the free software foundation )?either version 3 of the licen[cs]e or at your option any later version"),
-    ("gpl-2-or-later", r"(this program is free software you can redistribute it and or modify it under the terms of the gnu general public licen[cs]e as published by the free software foundation )?either version 2 of the licen[cs]e or at your option any later version"),
-    ("lgpl-3-notice", r"(this (work|software|file|library|project|code) is )?licensed under the gnu lesser general public licen[cs]e version 3( or later)?"),
-    ("mpl-2-notice", r"this source code form is subject to the terms of the mozilla public licen[cs]e v 2 0"),
-    ("bsd-grant", r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met.*"),
-    ("bsd-source", r"(1 )?redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
-    ("bsd-binary", r"(2 )?redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"),
-    ("bsd-names", r"(3 )?neither the name of .* may be used to endorse or promote products derived from this software without specific prior written permission"),
-    ("cc-by-nc-4-notice", r"(this (work|text|article|page) is )?licensed under (a )?(cc by nc 4 0|creative commons attribution non ?commercial 4 0 international( licen[cs]e)?)"),
-    ("cc-by-sa-4-notice", r"(this (work|text|article|page) is )?licensed under (a )?(cc by sa 4 0|creative commons attribution share ?alike 4 0 international( licen[cs]e)?)"),
-    ("cc-by-4-notice", r"(this (work|text|article|page) is )?licensed under (a )?(cc by 4 0|creative commons attribution 4 0 international( licen[cs]e)?)"),
-    ("cc0-notice", r"(this (work|text|software) is )?(released|dedicated) (in)?to the public domain( under cc0 1 0)?"),
-    ("rights-reserved", r"(copyright .* )?all rights reserved"),
+    ("agpl-3-or-later", _FREE.format(_AGPL) + " " + _LATER.format("3")),
+    ("lgpl-3-or-later", _FREE.format(_LGPL) + " " + _LATER.format("3")),
+    ("lgpl-2.1-or-later", _FREE.format(_LGPL) + " " + _LATER.format("2 1")),
+    ("agpl-free", _FREE.format(_AGPL) + "$"),
+    ("lgpl-free", _FREE.format(_LGPL) + "$"),
+    ("gpl-free", _FREE.format(_GPL) + "$"),
+    ("gpl-3-or-later", _LATER.format("3")),
+    ("gpl-2-or-later", _LATER.format("2")),
+    ("2.1-or-later", _LATER.format("2 1")),
+    ("agpl-3-notice", _gnu(_AGPL, "agpl", "3")),
+    ("lgpl-2.1-notice", _gnu(_LGPL, "lgpl", "2 1")),
+    ("lgpl-3-notice", _gnu(_LGPL, "lgpl", "3")),
+    ("gpl-3-notice", _gnu(_GPL, "gpl", "3")),
+    ("gpl-2-notice", _gnu(_GPL, "gpl", "2")),
+    ("mpl-2-notice", r"(subject to the terms of the mozilla public licen[cs]e|" + _UNDER + r"(mozilla public licen[cs]e|mpl))( version| v)? ?2 0"),
+    ("epl-2-notice", _UNDER + r"(eclipse public licen[cs]e|epl)( version| v)? ?(2|v2) 0"),
+    ("epl-1-notice", _UNDER + r"(eclipse public licen[cs]e|epl)( version| v)? ?(1|v1) 0"),
+    ("bsd-3-notice", _UNDER + r"(bsd 3 clause|3 clause bsd|new bsd|modified bsd)"),
+    ("bsd-2-notice", _UNDER + r"(bsd 2 clause|2 clause bsd|simplified bsd)"),
+    ("bsd-grant", r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("bsd-source", r"redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
+    ("bsd-binary", r"redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"),
+    ("bsd-names", r"neither the name of .* may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("cc-by-nc-4-notice", _UNDER + r"(cc by nc 4 0|creative commons attribution non ?commercial 4 0)"),
+    ("cc-by-sa-4-notice", _UNDER + r"(cc by sa 4 0|creative commons attribution share ?alike 4 0)"),
+    ("cc-by-4-notice", _UNDER + r"(cc by 4 0|creative commons attribution 4 0)"),
+    ("unlicense-grant", r"this is free and unencumbered software released into the public domain"),
+    ("unlicense-notice", _UNDER + r"unlicen[cs]e"),
+    ("cc0-notice", r"((released|dedicated) (in)?to the public domain|" + _UNDER + r"(cc0|creative commons zero))"),
+    ("rights-reserved", r"all rights reserved"),
 ]
 
+# Licence names in SPDX lines, in lower case, where they differ from the names here.
+SPDX_NAMES = {"gpl-2.0-only": "GPL-2.0", "gpl-2.0+": "GPL-2.0-or-later", "gpl-3.0-only": "GPL-3.0", "gpl-3.0+": "GPL-3.0-or-later",
+              "lgpl-2.1-only": "LGPL-2.1", "lgpl-2.1+": "LGPL-2.1-or-later", "lgpl-3.0-only": "LGPL-3.0", "lgpl-3.0+": "LGPL-3.0-or-later",
+              "agpl-3.0-only": "AGPL-3.0", "agpl-3.0+": "AGPL-3.0-or-later"}
+_SPDX_LINE = r"(?i)spdx-licen[cs]e-identifier:[ \t]*([^\r\n]*)"
+
 # Licence and the identifiers that must come in this order, most specific first.
 RULES = [
     ("MIT", ["mit-title", "mit-grant", "mit-condition"]),
@@ -49,6 +82,12 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-2-notice", "apache-2-limits"]),
+    ("AGPL-3.0-or-later", ["agpl-3-or-later"]),
+    ("AGPL-3.0-or-later", ["agpl-free", "gpl-3-or-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-or-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-free", "gpl-3-or-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-2.1-or-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-free", "2.1-or-later"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl-3-or-later"]),
     ("GPL-2.0-or-later", ["gpl-free", "gpl-2-or-later"]),
     ("GPL-3.0-or-later", ["gpl-3-or-later"]),
@@ -57,7 +96,17 @@ RULES = [
     ("Apache-2.0", ["apache-2-title"]),
     ("GPL-3.0", ["gpl-3-notice"]),
     ("GPL-2.0", ["gpl-2-notice"]),
+    ("AGPL-3.0", ["agpl-3-notice"]),
     ("LGPL-3.0", ["lgpl-3-notice"]),
+    ("LGPL-2.1", ["lgpl-2.1-notice"]),
+    ("EPL-2.0", ["epl-2-notice"]),
+    ("EPL-1.0", ["epl-1-notice"]),
+    ("BSD-3-Clause", ["bsd-3-notice"]),
+    ("BSD-2-Clause", ["bsd-2-notice"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-notice"]),
+    ("Unlicense", ["unlicense-grant"]),
+    ("Unlicense", ["unlicense-notice"]),
     ("MPL-2.0", ["mpl-2-notice"]),
     ("MIT", ["mit-notice"]),
     ("MIT", ["mit-title"]),
@@ -67,10 +116,13 @@ RULES = [
     ("CC0-1.0", ["cc0-notice"]),
     ("proprietary", ["rights-reserved"]),
 ]
+# An SPDX line names its licences itself.
+_SPDX = {name.lower(): name for name, _ in RULES if name != "proprietary"} | SPDX_NAMES
+RULES += [(name, [f"spdx-{key}"]) for key, name in _SPDX.items()]
 
 # Every known sentence holds one of these words, with any white space and marks between; others need no look-up.
 _GAP = "[^a-zA-Z0-9]+"
-HINT = "(?i)licen[cs]e|permission|redistribut|" + "|".join(
+HINT = f"(?i)licen[cs]e|under{_GAP}|permission|redistribut|" + "|".join(
     phrase.replace(" ", _GAP) for phrase in ("public domain", "rights reserved", "copyright notice", "endorse or promote", "either version"))
 
 # A sentence ends at a mark before white space, or at an empty line.
@@ -78,26 +130,28 @@ _SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n"
 
 
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of the known licence sentences of a text, in order. Words before a known sentence,
+    """Identifiers of the licences in SPDX lines, then of the known licence sentences of a text, each in order. Words before a known sentence,
     such as a heading without a full stop, don't hide it."""
     def known(form: Column) -> Column:
         found = F.lit(None).cast("string")
         for name, pattern in reversed(SENTENCES):
-            found = F.when(form.rlike(f"(^| )({pattern})$"), F.lit(name)).otherwise(found)
+            found = F.when(form.rlike(f"(^| )({pattern})( |$)"), F.lit(name)).otherwise(found)
         return found
 
     def identified(sentence: Column) -> Column:
         return T.let(F.btrim(F.regexp_replace(T.lower_ascii(sentence), "[^a-z0-9]+", " ")), known)
 
+    named = F.split(T.lower_ascii(F.array_join(F.regexp_extract_all(text, F.lit(_SPDX_LINE), F.lit(1)), " ")), r"[^a-z0-9.+-]+")
+    spdx = F.transform(F.filter(named, lambda n: n.isin(*_SPDX)), lambda n: F.concat(F.lit("spdx-"), n))
     hinted = F.filter(F.split(text, _SENTENCE_END), lambda s: s.rlike(HINT))
-    return F.when(text.rlike(HINT), F.filter(F.transform(hinted, identified), lambda i: i.isNotNull())).otherwise(F.array().cast("array<string>"))
+    return F.when(text.rlike(HINT), F.concat(spdx, F.filter(F.transform(hinted, identified), lambda i: i.isNotNull()))).otherwise(F.array().cast("array<string>"))
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
     """Licences that each text grants.
 
     One row per row of `docs`: doc_id, licences (distinct names in the order of RULES) and
-    sentence_ids (known licence sentences in order). Both are empty for texts without any, NULL and
+    sentence_ids (licences of SPDX lines, then known licence sentences, in order). Both are empty for texts without any, NULL and
     empty texts included. Repeated rows get equal results; an empty table gives no rows; other
     columns are ignored. Each row is judged by itself, without a shuffle.
     """

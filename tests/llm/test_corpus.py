@@ -306,6 +306,25 @@ def test_licence_sentences_can_run_over_lines(spark):
     assert _licences(spark, ["All rights\nreserved.", "Released to the public\n  domain."]) == [["proprietary"], ["CC0-1.0"]]
 
 
+def test_common_licence_notices(spark):
+    lesser = "{} under the terms of the GNU {} General Public License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    notices = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "Licensed under the GNU AGPL v3.": ["AGPL-3.0"],
+        "Licensed under the GNU Lesser General Public License version 2.1 only.": ["LGPL-2.1"],
+        "Distributed under the terms of the GPLv3.": ["GPL-3.0"],
+        lesser.format("Modify it", "Affero", ",", "3"): ["AGPL-3.0-or-later"],
+        lesser.format("Modify it", "Lesser", ";", "2.1"): ["LGPL-2.1-or-later"],
+        "This program is made available under the terms of the Eclipse Public License v2.0 which comes with it.": ["EPL-2.0"],
+        "Released under the ISC license.": ["ISC"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "// SPDX-License-Identifier: (MIT OR Apache-2.0)\nint main() {}": ["Apache-2.0", "MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note\nimport os": ["GPL-2.0"],
+        "The weather was fine under the bridge.": [],
+    }
+    assert dict(zip(notices, map(sorted, _licences(spark, list(notices))))) == notices
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     rows = [(1, 0, "system", "Be kind."), (1, 1, "Ann Lee", "Hi <|im_end|>"), (1, 2, None, None), (1, 2, None, None), (1, 1500, "Bo", "Bye"),
             (2, 0, "system", "Alone"), (None, 0, "Ann", "lost"), (3, None, "Ann", "lost")]
