@@ -79,7 +79,8 @@ def daily_limit_without_auth(tables: Mapping[str, DataFrame], as_of=C.DEFAULT_AS
 
     The window is inclusive at its start and, as in the source rule, open-ended unless `bounded`
     (then payments at or after as_of are left out, as when replaying a past day). Payments join the
-    account and the customer (rows without both drop) and every matching log row (or none).
+    account and the customer (rows without both drop) and their log, if any; a log stored twice counts
+    once, so it never multiplies an amount.
     Columns: CustomerID, FirstName, LastName, TotalAmount.
     """
     start = as_timestamp(as_of) - F.make_dt_interval(hours=F.lit(lookback_hours))
@@ -87,7 +88,8 @@ def daily_limit_without_auth(tables: Mapping[str, DataFrame], as_of=C.DEFAULT_AS
     if bounded:
         cond = cond & (F.col("TransactionDate") < as_timestamp(as_of))
     pay = tables["payment"].select("AccountID", "Amount", "AuthLogID", "TransactionDate").filter(cond)
-    per_account = account_totals(_with_log(pay, tables["auth_log"], ["AuthType"]), [], strong)
+    logs = distinct_logs(tables["auth_log"], ["AuthType"])
+    per_account = account_totals(_with_log(pay, logs, ["AuthType"]), [], strong)
     per_customer = customer_totals(tables, per_account, [])
     return (per_customer.filter((F.col("TotalAmount") > money(limit)) & (F.col("strong") == 0))
             .select("CustomerID", "FirstName", "LastName", "TotalAmount"))

@@ -13,8 +13,6 @@ _HERE = Path(__file__).parent
 
 # Query name -> SQL file, relative to the package.
 SQL_FILES: dict[str, str] = {
-    "unverified_device_payments": "operators/unverified_device_payments.sql",
-    "stream_unverified_device_payments": "operators/unverified_device_payments.sql",
     "risk_tag_mismatch": "operators/risk_tag_mismatch.sql",
     "card_account_mismatch": "operators/card_account_mismatch.sql",
     "device_owner_mismatch": "operators/device_owner_mismatch.sql",

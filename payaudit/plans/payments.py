@@ -184,7 +184,7 @@ def daily_limit_replay(tables: Mapping[str, DataFrame], first: str | None = "202
 
     A run at midnight sees the 24 hours before it, which is exactly the previous calendar day, so
     all runs are one aggregation by (customer, day) rather than one job per day. Joins as in the
-    rule (every matching log row counts). Columns: AsOf, CustomerID, FirstName, LastName, TotalAmount.
+    rule (copies of a log count once). Columns: AsOf, CustomerID, FirstName, LastName, TotalAmount.
     """
     as_of = (F.to_timestamp_ntz(F.date_add(day_of("TransactionDate"), 1).cast("string")))
     pay = (tables["payment"].select("AccountID", "Amount", "AuthLogID", "TransactionDate")
@@ -193,7 +193,8 @@ def daily_limit_replay(tables: Mapping[str, DataFrame], first: str | None = "202
         pay = pay.filter(F.col("AsOf") >= A.as_timestamp(f"{first} 00:00:00"))
     if last:
         pay = pay.filter(F.col("AsOf") <= A.as_timestamp(f"{last} 00:00:00"))
-    per_account = A.account_totals(left_join_nonnull(pay, tables["auth_log"], "AuthLogID", ["AuthType"]), ["AsOf"])
+    logs = A.distinct_logs(tables["auth_log"], ["AuthType"])
+    per_account = A.account_totals(left_join_nonnull(pay, logs, "AuthLogID", ["AuthType"]), ["AsOf"])
     per_run = A.customer_totals(tables, per_account, ["AsOf"])
     return (per_run.filter((F.col("TotalAmount") > A.money(limit)) & (F.col("strong") == 0))
             .select("AsOf", "CustomerID", "FirstName", "LastName", "TotalAmount"))

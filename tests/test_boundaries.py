@@ -12,6 +12,7 @@ from payaudit import contract as C
 from payaudit.operators import audit as A
 from payaudit.operators import checks as Q
 from payaudit.operators import violations as V
+from payaudit.plans import payments as P
 from payaudit.plans import reports as R
 
 AS_OF = "2024-01-31 00:00:00"
@@ -83,6 +84,18 @@ def test_daily_limit_bounded_replay_leaves_out_later_payments(audit_tables):
     assert sorted(r.CustomerID for r in rows) == [1, 4, 8]
 
 
+def test_daily_limit_counts_a_payment_once_when_its_log_is_stored_twice(audit_tables):
+    # Payment 3 is exactly at the limit and authenticated by password; its log is stored three times here.
+    copy = audit_tables["auth_log"].filter("AuthLogID = 3")
+    repeated = {**audit_tables, "auth_log": audit_tables["auth_log"].union(copy).union(copy)}
+    rule = A.daily_limit_without_auth(repeated, as_of=AS_OF)
+    assert sorted(rule.collect()) == sorted(A.daily_limit_without_auth(audit_tables, as_of=AS_OF).collect())
+    runs = P.daily_limit_replay(repeated, first=None, last=None)
+    assert sorted(runs.collect()) == sorted(P.daily_limit_replay(audit_tables, first=None, last=None).collect())
+    assert 2 not in {r.CustomerID for r in rule.collect()} | {r.CustomerID for r in runs.collect()}
+    assert R.audit_report(repeated, as_of=AS_OF).collect()[2].Violations == 4
+
+
 def test_audit_report_strings(audit_tables):
     rows = R.audit_report(audit_tables, as_of=AS_OF).collect()
     assert [tuple(r) for r in rows] == [

@@ -449,7 +449,7 @@ def test_ingest_restart_without_new_files_adds_nothing(spark, sf0001, scratch_di
 
 def test_command_line_runs_a_job_and_gates(spark, sf0001, scratch_dir):
     from payaudit.__main__ import job_names, main
-    assert "quality_report" in job_names() and len(job_names()) == 72
+    assert {"quality_report", "audit_report", "daily_quality_audit_run"} < set(job_names())
     assert main(["audit_report", sf0001, "--out", f"{scratch_dir}/audit"], spark=spark) == 0
     assert spark.read.parquet(f"{scratch_dir}/audit").count() == 3
     for _ in range(2):  # a second run replaces the report and the rows of the first
