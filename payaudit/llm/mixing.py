@@ -91,7 +91,8 @@ def taken_parts(docs: DataFrame, block: int = 128, shard_slots: int = 8192, seed
     end = F.least(F.col("size"), (F.col("index") + 1) * block - F.col("first"))
     cut = (placed.filter("size > 0").withColumn("index", F.explode(F.sequence(first_block, last_block)))
            .select("doc_id", "source", "digest", "index", begin.alias("begin"), (end - begin).alias("length")))
-    parts = (cut.join(taken, F.col("source").eqNullSafe(F.col("of")) & (F.col("index") == F.col("at")))
+    # Few rows of the plan become many slots, which the planner cannot see and would broadcast.
+    parts = (cut.join(taken.hint("merge"), F.col("source").eqNullSafe(F.col("of")) & (F.col("index") == F.col("at")))
              .select("doc_id", "source", "digest", "begin", "length", "pass", "shard"))
     return sources, parts
 
