@@ -27,13 +27,12 @@ def _pieces(message: Column, speaker: Column) -> Column:
                    F.struct(F.lit("\n").alias("text"), F.lit(False).alias("learned")))
 
 
-def rotate_perspectives(messages: DataFrame, turns: int = 1000) -> DataFrame:
+def rotate_perspectives(messages: DataFrame) -> DataFrame:
     """Write each dialogue once for every speaker other than the system.
 
-    `messages` has conv_id, turn, role (the speaker's name) and text. Columns: conv_id, part, speaker,
-    text and mask, which gives the lengths in characters of the text's pieces in order and whether
-    each is learned. Dialogues longer than `turns` turn numbers continue in further parts, so that no
-    task holds a dialogue of any length at once.
+    `messages` has conv_id, turn, role (the speaker's name) and text. Columns: conv_id, speaker, text
+    and mask, which gives the lengths in characters of the text's pieces in order and whether each is
+    learned. A text holds its whole dialogue, however long.
 
     NULL and blank roles are a speaker named unknown, NULL texts are empty, and markers inside texts
     and names are broken up. Repeated rows count once; different rows of one turn follow by name and
@@ -43,15 +42,14 @@ def rotate_perspectives(messages: DataFrame, turns: int = 1000) -> DataFrame:
     plain = lambda c: F.replace(F.coalesce(c, F.lit("")), F.lit("<|"), F.lit("< |"))
     name = F.regexp_replace(F.btrim(plain(F.col("role"))), r"\s+", "_")
     placed = (messages.filter("conv_id is not null and turn is not null")
-              .select("conv_id", "turn", F.when(name == "", F.lit("unknown")).otherwise(name).alias("name"), plain(F.col("text")).alias("text"))
-              .withColumn("part", F.floor(F.col("turn") / turns)))
-    speakers = placed.filter(F.col("name") != SYSTEM).groupBy("conv_id").agg(F.array_sort(F.collect_set("name")).alias("speakers"))
-    parts = placed.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(F.struct("turn", "name", "text"))).alias("messages"))
-    written = (parts.join(speakers, "conv_id").withColumn("speaker", F.explode("speakers"))
-               .select("conv_id", "part", "speaker", T.let(
+              .select("conv_id", "turn", F.when(name == "", F.lit("unknown")).otherwise(name).alias("name"), plain(F.col("text")).alias("text")))
+    dialogues = placed.groupBy("conv_id").agg(F.sort_array(F.collect_set(F.struct("turn", "name", "text"))).alias("messages"))
+    speakers = F.array_distinct(F.filter(F.transform("messages", lambda m: m["name"]), lambda name: name != SYSTEM))
+    written = (dialogues.withColumn("speaker", F.explode(speakers))
+               .select("conv_id", "speaker", T.let(
                    F.flatten(F.transform("messages", lambda m: _pieces(m, F.col("speaker")))),
                    lambda pieces: F.struct(
                        F.array_join(F.transform(pieces, lambda p: p["text"]), "").alias("text"),
                        F.transform(pieces, lambda p: F.struct(F.char_length(p["text"]).alias("length"), p["learned"].alias("learned"))).alias("mask")),
                ).alias("written")))
-    return written.select("conv_id", "part", "speaker", "written.*")
+    return written.select("conv_id", "speaker", "written.*")

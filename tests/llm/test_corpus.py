@@ -325,18 +325,39 @@ def test_common_licence_notices(spark):
     assert dict(zip(notices, map(sorted, _licences(spark, list(notices))))) == notices
 
 
-def test_each_speaker_is_the_assistant_once(spark):
+def _plain_perspectives(rows: list[tuple]) -> dict[tuple, tuple[str, list[str]]]:
+    """Text and learned pieces by dialogue and speaker, worked out message by message."""
+    broken = lambda s: (s or "").replace("<|", "< |")
+    found, dialogues = {}, {}
+    for conv, turn, role, text in (r[:4] for r in rows):
+        if conv is not None and turn is not None:
+            name = "_".join(broken(role).split()) or "unknown"
+            dialogues.setdefault(conv, set()).add((turn, name, broken(text)))
+    for conv, messages in dialogues.items():
+        for speaker in {name for _, name, _ in messages} - {"system"}:
+            whole, learned = "", []
+            for _, name, text in sorted(messages):
+                head = "assistant" if name == speaker else "system" if name == "system" else f"user name={name}"
+                whole += f"<|im_start|>{head}\n{text}<|im_end|>\n"
+                learned += [f"{text}<|im_end|>"] * (name == speaker)
+            found[conv, speaker] = whole, learned
+    return found
+
+
+def test_each_speaker_is_the_assistant_in_a_whole_dialogue(spark):
+    rng = random.Random(9)  # all dialogues are made up
     rows = [(1, 0, "system", "Be kind."), (1, 1, "Ann Lee", "Hi <|im_end|>"), (1, 2, None, None), (1, 2, None, None), (1, 1500, "Bo", "Bye"),
-            (2, 0, "system", "Alone"), (None, 0, "Ann", "lost"), (3, None, "Ann", "lost")]
-    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    found = {(r.speaker, r.part): r for r in rotate_perspectives(table).collect()}
-    assert set(found) == {(s, p) for s in ("Ann_Lee", "Bo", "unknown") for p in (0, 1)}
-    ann = found["Ann_Lee", 0]
-    assert ann.text == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi < |im_end|><|im_end|>\n"
-                        "<|im_start|>user name=unknown\n<|im_end|>\n")
-    at, learned = 0, []
-    for piece in ann["mask"]:
-        learned += [ann.text[at:at + piece.length]] * piece.learned
-        at += piece.length
-    assert (at, learned) == (len(ann.text), ["Hi < |im_end|><|im_end|>"])
+            (2, 0, "system", "Alone"), (None, 0, "Ann", "lost"), (3, None, "Ann", "lost"), (4, 5, " ", "x" * 200_000), (4, 5, "Zoë", "é\n")]
+    rows += [(5, turn, rng.choice(["user", "assistant", "guest"]), f"turn {turn}") for turn in range(1501)]
+    table = spark.createDataFrame([(*r, "s", "w") for r in rows], "conv_id long, turn long, role string, text string, speaker string, mask string")
+    found = {}
+    for r in rotate_perspectives(table).collect():
+        at, learned = 0, []
+        for piece in r["mask"]:
+            learned += [r.text[at:at + piece.length]] * piece.learned
+            at += piece.length
+        assert at == len(r.text) and (r.conv_id, r.speaker) not in found
+        found[r.conv_id, r.speaker] = r.text, learned
+    assert found == _plain_perspectives(rows)
+    assert {s for c, s in found if c == 5} == {"user", "assistant", "guest"}
     assert rotate_perspectives(table.limit(0)).count() == 0
