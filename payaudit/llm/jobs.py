@@ -1,7 +1,7 @@
 """Ready-to-run corpus jobs: each reads its table under a folder and returns its result.
 
-The folder holds `documents` (doc_id, text, lang, source), `embeddings` (vec_id, embedding) and
-`conversations` (conv_id, turn, role, text) as Parquet. Vocabulary files are read from the folder
+The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, quality, toxic), `embeddings`
+(vec_id, embedding) and `conversations` (conv_id, turn, role, text) as Parquet. Vocabulary files are read from the folder
 that the environment variable TOKENIZER_DIR names, unless a path is given.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payaudit.llm.chat import rotate_perspectives
+from payaudit.llm.filter_audit import filter_orders
 from payaudit.llm.licences import find_licences
 from payaudit.llm.line_dedup import deduplicate_lines
 from payaudit.llm.mixing import mix_totals
@@ -20,6 +21,8 @@ from payaudit.llm.near_duplicates import near_duplicates
 from payaudit.llm.neighbours import nearest_neighbours
 from payaudit.llm.packing import pack_documents
 from payaudit.llm.quality import judge_quality
+from payaudit.llm.residual_packing import pack_whole_documents
+from payaudit.llm.source_divergence import source_divergence
 from payaudit.llm.token_counts import count_tokens
 from payaudit.llm.token_files import read_token_files, write_token_files
 from payaudit.sources.workspace import new_table_dir
@@ -86,3 +89,18 @@ def source_mix(spark: SparkSession, path: str) -> DataFrame:
 def document_licences(spark: SparkSession, path: str) -> DataFrame:
     """Licences that each document's text grants."""
     return find_licences(_read(spark, path, "documents"))
+
+
+def filter_interactions(spark: SparkSession, path: str) -> DataFrame:
+    """What five text filters remove from each language, in every order of applying them."""
+    return filter_orders(_read(spark, path, "documents"), _read(spark, path, "labels"))
+
+
+def source_word_use(spark: SparkSession, path: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set them apart."""
+    return source_divergence(_read(spark, path, "documents"))
+
+
+def packed_whole_documents(spark: SparkSession, path: str, tokenizer_file: str | None = None, end_id: int = 0) -> DataFrame:
+    """Places of all documents in as few sequences of 2048 tokens as best fit finds, none cut but the longer ones."""
+    return pack_whole_documents(_read(spark, path, "documents"), tokenizer_file or vocabulary("word_bpe_49k.json"), end_id)
