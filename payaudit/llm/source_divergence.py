@@ -24,7 +24,7 @@ from payaudit.sources.workspace import shared_dir
 
 # Terms are runs of letters: A-Z, a-z and everything outside ASCII. All other characters part them.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
-# Counts that a task holds before it passes them on.
+# Counts that a task holds before it passes them on, some 100 MB.
 HELD = 300_000
 # Words of 64 terms that one task compares at once.
 CHUNK_WORDS = 128
@@ -41,6 +41,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Every lang and source gives a row without term as well, so that those without terms are known.
     """
     counts, holders = defaultdict(Counter), defaultdict(Counter)
+    held = 0
 
     def summed() -> pa.RecordBatch:
         rows = [(*group, None, 0, 0) for group in counts]
@@ -53,10 +54,14 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "text"))):
             terms = (text or "").encode().translate(_LETTERS).split()
-            counts[lang, source].update(terms)
+            own = counts[lang, source]
+            held -= len(own)
+            own.update(terms)
+            held += len(own)
             holders[lang, source].update(set(terms))
-        if sum(map(len, counts.values())) >= HELD:
-            yield summed()
+            if held >= HELD:
+                yield summed()
+                held = 0
     if counts:
         yield summed()
 
@@ -120,7 +125,8 @@ def source_divergence(docs: DataFrame, fewest_docs: int = 3, top: int = 200) ->
     shared_dir(docs.sparkSession)
     plain = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")]
     counted = docs.select(plain).mapInArrow(_counts, "lang string, source string, term string, n long, docs long")
-    by_term = (counted.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # Tasks have summed their counts, so the rows move once, to where all sources of a term meet.
+    by_term = (counted.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
                .groupBy("lang", "term").agg(F.sum("n").alias("all_n"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("uses"))
                .filter(F.col("term").isNull() | (F.col("docs") >= fewest_docs)))
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
