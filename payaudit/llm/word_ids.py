@@ -8,6 +8,14 @@ import numpy as np
 from tokenizers import Tokenizer
 
 
+# The tokenizer's model reads bytes as visible characters: printable ones stand for themselves, the others for U+0100 onwards.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_HIDDEN = [b for b in range(256) if b not in _PRINTABLE]
+_VISIBLE = {b: 256 + n for n, b in enumerate(_HIDDEN)}
+# All marks but apostrophes, which start endings such as 's, and those of special tokens.
+_MARKS = b'!"#$%&()*+,-./:;=?@[\\]^_`{}~'
+
+
 class WordIds(dict):
     """Token ids of words, as bytes of little-endian unsigned integers of type `dtype`.
 
@@ -23,10 +31,12 @@ class WordIds(dict):
         self.most_words = most_words
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in (b",", b".") and word[-2:-1].isalpha():
-            found = self[word[:-1]] + self[word[-1:]]  # a mark after a letter is a token of its own
-        elif word.isalpha():  # ASCII letters need no normalizing or splitting
-            found = self.packed([t.id for t in self.tokenizer.model.tokenize(word.lower().decode())])
+        stem = word.rstrip(_MARKS)
+        if len(stem) < len(word) and stem[-1:].isalpha():
+            found = self[stem] + self[word[len(stem):]]  # marks after a letter are split from it
+        elif (text := word.decode().lower()).isalpha() and max(text) < "\u0250":  # Latin letters need no splitting
+            visible = text.encode().decode("latin-1").translate(_VISIBLE)
+            found = self.packed([t.id for t in self.tokenizer.model.tokenize(visible)])
         else:
             found = self.packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
         if len(self) >= self.most_words:
