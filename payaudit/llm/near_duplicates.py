@@ -12,9 +12,10 @@ confirmed in rounds: each group of linked documents puts forward its most simila
 with other groups. A pair inside one group could change nothing, so a group of many near copies
 costs about one comparison per document, not one per pair.
 
-Where many documents share long prefixes, those of similar ones can still lie far apart. Documents
-that such crowded regions connect form a crowd. In a crowd that the links have not made one group,
-the full sets of all documents in different groups are compared, in blocks spread over tasks.
+Where many documents share long prefixes, those of similar ones can still lie far apart. Groups that
+meet in such crowded regions form a crowd. Its documents outside its largest group are compared with
+all others of the crowd on their full sets, in blocks spread over tasks: first with a few blocks, which
+joins most of what belongs together, then with the rest.
 """
 
 from __future__ import annotations
@@ -99,7 +100,7 @@ def _rows(column: pa.Array, dtype: str) -> np.ndarray:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs among sorted rows, and the direct neighbours in crowded regions, however similar.
+    """Candidate pairs among sorted rows.
 
     A pair cut apart by the end of a batch is met in other orders.
     """
@@ -120,12 +121,11 @@ def _neighbours(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.
             unlike = sketch[i] ^ sketch[i + ahead]
             equal = ((unlike & 15 == 0).sum(axis=1) + (unlike & 240 == 0).sum(axis=1)) / (ORDERS * DEPTH)
             score = (equal - 1 / 16) * 16 / 15
-            crowded = (ahead == 1) & (common[i] >= CROWD_DEPTH) & (region[CROWD_DEPTH, i] > REGION)
-            near = (score >= least) | crowded
-            found.append((doc[i][near], doc[i + ahead][near], score[near], crowded[near]))
+            near = score >= least
+            found.append((doc[i][near], doc[i + ahead][near], score[near]))
         if found:
-            left, right, score, crowded = map(np.concatenate, zip(*found))
-            yield pa.RecordBatch.from_pydict({"a": np.minimum(left, right), "b": np.maximum(left, right), "score": score, "crowded": crowded})
+            left, right, score = map(np.concatenate, zip(*found))
+            yield pa.RecordBatch.from_pydict({"a": np.minimum(left, right), "b": np.maximum(left, right), "score": score})
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -134,15 +134,20 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
 
+def _by_order(sketches: DataFrame, depth: int, *columns: str) -> DataFrame:
+    """Each row once for every order, with the first `depth` hash values of its key there."""
+    orders = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1)))
+    return (sketches.select("signature", *columns, orders.alias("order"))
+            .select("order", F.substring("signature", F.col("order") * (4 * DEPTH) + 1, F.lit(4 * depth)).alias("key"), *columns))
+
+
 def candidate_pairs(sketches: DataFrame, least: float) -> DataFrame:
-    """Distinct pairs a < b of documents whose estimated similarity, their score, is at least `least` or which are `crowded`."""
+    """Distinct pairs a < b of documents whose estimated similarity, their score, is at least `least`."""
     n = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    orders = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1)))
-    sorted_rows = (sketches.select("doc_id", "signature", "sketch", orders.alias("order"))
-                   .select("order", F.substring("signature", F.col("order") * (4 * DEPTH) + 1, F.lit(4 * DEPTH)).alias("key"), "doc_id", "sketch")
+    sorted_rows = (_by_order(sketches, DEPTH, "doc_id", "sketch")
                    .repartitionByRange(n, "order", "key", "doc_id").sortWithinPartitions("order", "key", "doc_id"))
-    return (sorted_rows.mapInArrow(partial(_neighbours, least=least), "a long, b long, score double, crowded boolean")
-            .filter("a < b").groupBy("a", "b").agg(F.max("score").alias("score"), F.max("crowded").alias("crowded")))
+    return (sorted_rows.mapInArrow(partial(_neighbours, least=least), "a long, b long, score double")
+            .filter("a < b").groupBy("a", "b").agg(F.max("score").alias("score")))
 
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -217,25 +222,61 @@ def _block_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": groups[moved], "b": groups[label[moved]]})
 
 
-def crowd_links(crowded: DataFrame, groups: DataFrame, docs: DataFrame, sizes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) that are still missing between the `groups` (node, component) of documents in one crowd."""
-    members = (connected_components(crowded, "a", "b").toDF("doc_id", "crowd").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .join(sizes, "doc_id").select("doc_id", "crowd", F.coalesce("component", "doc_id").alias("component"), "n_shingles"))
-    parts = F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)
-    apart = (members.groupBy("crowd").agg(F.ceil(parts).alias("parts"), F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low < high").select("crowd", "parts"))
-    members = (members.join(apart, "crowd").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
-               .select("doc_id", "crowd", "component", "part", "parts").checkpoint())
+def _crowds(placed: DataFrame) -> DataFrame:
+    """Groups that meet in crowded regions, by the smallest of them: columns component, crowd."""
+    region = ["order", "key"]
+    present = _by_order(placed, CROWD_DEPTH, "component").groupBy(*region, "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = (present.groupBy(region).agg(F.sum("n").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter((F.col("n") > REGION) & (F.col("low") < F.col("high"))).select(*region, "low"))
+    return connected_components(present.join(mixed, region), "component", "low").toDF("component", "crowd")
+
+
+def _in_parts(members: DataFrame) -> DataFrame:
+    """Deal each crowd's documents into parts: first those outside its largest group, in `loose` parts, then that group."""
+    groups = members.groupBy("crowd", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"))
+    largest = F.max_by("component", F.struct("n", "component"))
+    parts = lambda of: F.ceil(F.greatest(F.sum(F.when(of, F.col("n"))) / BLOCK_DOCS, F.sum(F.when(of, F.col("shingles"))) / BLOCK_SHINGLES))
+    main = groups.groupBy("crowd").agg(largest.alias("main"))
+    split = (groups.join(main, "crowd").groupBy("crowd", "main")
+             .agg(parts(F.col("component") != F.col("main")).alias("loose"), parts(F.col("component") == F.col("main")).alias("firm"))
+             .filter("loose > 0"))
+    draw = F.xxhash64("doc_id")
+    part = F.when(F.col("component") == F.col("main"), F.col("loose") + F.pmod(draw, "firm")).otherwise(F.pmod(draw, "loose"))
+    return members.join(split, "crowd").withColumn("part", part)
+
+
+def crowd_links(placed: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that are still missing between groups of one crowd.
+
+    `placed` has doc_id, component (its group so far), n_shingles and signature.
+    """
+    members = placed.join(_crowds(placed), "component").select("doc_id", "crowd", "component", "n_shingles").checkpoint()
+    links = members.select(F.col("component").alias("a"), F.col("component").alias("b")).limit(0)
     if members.isEmpty():
-        return crowded.select("a", "b").limit(0)
+        return links
     ids = members.select("doc_id")
     if members.count() <= MOST_BROADCAST:
         ids = F.broadcast(ids)  # else the texts are shuffled
-    sets = docs.join(ids, "doc_id", "left_semi").mapInArrow(partial(_sets, words=words), "doc_id long, shingles array<long>")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    blocks = (sets.join(members, "doc_id").withColumn("other", other)
-              .select("crowd", "component", "part", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"), "shingles"))
-    return blocks.groupBy("crowd", "first", "second").applyInPandas(lambda rows: _block_links(rows, percent), "a long, b long")
+    sets = docs.join(ids, "doc_id", "left_semi").mapInArrow(partial(_sets, words=words), "doc_id long, shingles array<long>").checkpoint()
+    # A few blocks join most of what belongs together. Then fewer documents are left to compare, and few links are found more than once.
+    near = (F.col("second") - F.col("first") <= 1) | (F.col("second") == F.col("loose"))
+    for chosen in (near, F.lit(True)):
+        dealt = _in_parts(members)
+        last = F.when(F.col("component") == F.col("main"), F.col("loose")).otherwise(F.col("loose") + F.col("firm")) - 1
+        blocks = (dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+                  .withColumn("first", F.least("part", "other")).withColumn("second", F.greatest("part", "other")).filter(chosen)
+                  .join(sets, "doc_id").select("crowd", "component", "part", "first", "second", "shingles"))
+        new = (blocks.groupBy("crowd", "first", "second").applyInPandas(lambda rows: _block_links(rows, percent), "a long, b long")
+               .distinct().checkpoint())
+        links = links.unionByName(new)
+        members = _moved(members, connected_components(new, "a", "b")).checkpoint()
+    return links
+
+
+def _moved(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """Replace each `component` that has been joined to others by the smallest of them."""
+    return (rows.join(joined.toDF("component", "now"), "component", "left")
+            .withColumn("component", F.coalesce("now", "component")).drop("now"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -257,12 +298,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     pairs = candidate_pairs(first, least).checkpoint()
     copies = (in_play.join(first.select("digest", F.col("doc_id").alias("first_id")), "digest")
               .filter("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
-    near = pairs.filter(F.col("score") >= least).select("a", "b", "score")
-    groups = connected_components(confirmed_links(near, texts, words, percent).unionByName(copies), "a", "b")
-    more = crowd_links(pairs.filter("crowded"), groups, texts, first.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), words, percent).checkpoint()
-    if not more.isEmpty():
-        groups = connected_components(groups.toDF("a", "b").unionByName(more), "a", "b")
-    groups = groups.withColumnRenamed("node", "doc_id")
-    return (sketches.join(groups, "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    groups = connected_components(confirmed_links(pairs, texts, words, percent).unionByName(copies), "a", "b").withColumnRenamed("node", "doc_id")
+    placed = first.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    joined = connected_components(crowd_links(placed, texts, words, percent), "a", "b")
+    grouped = sketches.join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+    return (_moved(grouped, joined).select("doc_id", "n_shingles", F.col("component").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
