@@ -21,6 +21,7 @@ from payaudit.operators import violations as V
 from payaudit.operators.joins import union_all
 from payaudit.plans import alerts as AL
 from payaudit.plans import daily as D
+from payaudit.plans import explain as E
 from payaudit.plans import payments as P
 from payaudit.plans import publish as PB
 from payaudit.plans import reports as R
@@ -88,6 +89,10 @@ def failed_quality_checks(spark: SparkSession, path: str) -> DataFrame:
     return R.failed_checks(R.quality_report(_tables(spark, path)))
 
 
+def explain_failed_checks(spark: SparkSession, path: str) -> DataFrame:
+    return E.explain_failed_checks(_tables(spark, path))
+
+
 # Offending rows ------------------------------------------------------------------------------------
 
 def null_violation_rows(spark: SparkSession, path: str) -> DataFrame:
