@@ -8,12 +8,16 @@ shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payaudit import contract as C
 from payaudit.operators import audit as A
 from payaudit.operators import checks as Q
+from payaudit.operators import encryption as EN
 from payaudit.operators import generate as G
 from payaudit.operators import keys as K
 from payaudit.operators import profile as PR
@@ -24,6 +28,7 @@ from payaudit.plans import daily as D
 from payaudit.plans import explain as E
 from payaudit.plans import payments as P
 from payaudit.plans import publish as PB
+from payaudit.plans import repair as RP
 from payaudit.plans import reports as R
 from payaudit.plans import shared_devices as S
 from payaudit.plans import units as U
@@ -272,6 +277,31 @@ def publish_consistent_tables(spark: SparkSession, path: str, target: str | None
     return removed
 
 
+def repair_tables(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Writes the repaired tables below `target` (or a fresh folder); returns every changed value."""
+    tables = _tables(spark, path)
+    target = target or new_table_dir(spark, "repaired")
+    changes = []
+    for t in C.TABLES:
+        rows = RP.repaired_rows(tables, t).checkpoint()
+        sinks.write_table(rows.drop("changes"), table_path(target, t))
+        changes.append(rows.select(F.lit(t.source).alias("Table"), F.col(t.key).cast("long").alias("Key"), F.inline("changes")))
+    return union_all(changes)
+
+
+def encrypt_sensitive_columns(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Writes the four tables that hold secrets, with these encrypted, below `target` (or a fresh folder); returns the encrypted values.
+
+    The secret is read from the environment variable PAYAUDIT_SECRET. Without one, a random secret is used
+    and forgotten, so the values can never be restored.
+    """
+    cipher = EN.Cipher(spark, os.environ.get("PAYAUDIT_SECRET") or secrets.token_hex(32))
+    target = target or new_table_dir(spark, "encrypted")
+    for name, rows in EN.encrypted_tables(_tables(spark, path, *EN.SENSITIVE), cipher).items():
+        sinks.write_table(rows, table_path(target, name))
+    return EN.encrypted_values(_tables(spark, target, *EN.SENSITIVE))
+
+
 # Profiles and estimates -------------------------------------------------------------------------------
 
 def column_profile(spark: SparkSession, path: str) -> DataFrame:
