@@ -21,6 +21,7 @@ from payaudit.operators import encryption as EN
 from payaudit.operators import generate as G
 from payaudit.operators import keys as K
 from payaudit.operators import profile as PR
+from payaudit.operators import references as RF
 from payaudit.operators import violations as V
 from payaudit.operators.joins import union_all
 from payaudit.plans import alerts as AL
@@ -98,6 +99,10 @@ def explain_failed_checks(spark: SparkSession, path: str) -> DataFrame:
     return E.explain_failed_checks(_tables(spark, path))
 
 
+def discover_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
+    return RF.discover_foreign_keys(_tables(spark, path))
+
+
 # Offending rows ------------------------------------------------------------------------------------
 
 def null_violation_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -242,16 +247,21 @@ def alert_coverage_by_rule(spark: SparkSession, path: str) -> DataFrame:
     return AL.alert_coverage_by_rule(_tables(spark, path))
 
 
-def raise_fraud_alerts(spark: SparkSession, path: str, as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
-    """Writes the stored and the new alerts as one table, and violations without a customer apart; returns the new alerts."""
+def raise_fraud_alerts(spark: SparkSession, path: str, as_of: str = C.DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    """Appends the new alerts to the alert table at `target`, and violations without a customer to a table beside it; returns the new alerts.
+
+    `target` may be the fraud_alert table that is read, so that the next run goes on from there. By default the
+    stored and the new alerts go to a fresh folder. A table that is there already is only added to.
+    """
     t = _tables(spark, path)
-    target = new_table_dir(spark, "fraud-alerts")
-    alerts, ownerless = AL.new_fraud_alerts(t, as_of)
-    sinks.append_batch(t["fraud_alert"], f"{target}/fraud_alert", "stored")
-    sinks.append_batch(alerts, f"{target}/fraud_alert", "new")
-    sinks.write_table(ownerless, f"{target}/without_customer")
-    schema = C.FRAUD_ALERT.schema.add("batch_id", "string")
-    return spark.read.schema(schema).parquet(f"{target}/fraud_alert").filter("batch_id = 'new'").drop("batch_id")
+    if target is None:
+        target = f"{new_table_dir(spark, 'fraud-alerts')}/fraud_alert"
+        sinks.write_table(t["fraud_alert"], target)
+    alerts, ownerless = AL.new_fraud_alerts(t | {"fraud_alert": spark.read.schema(C.FRAUD_ALERT.schema).parquet(target)}, as_of)
+    alerts = alerts.checkpoint()  # its rows must not change as the table that they are drawn from grows
+    ownerless.write.mode("append").parquet(f"{target.rstrip('/')}-without-customer")
+    alerts.write.mode("append").parquet(target)
+    return alerts
 
 
 def load_customer_units(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payaudit import contract as C
+from payaudit import jobs
 from payaudit.operators import generate as G
 from payaudit.operators import profile as PR
 from payaudit.operators import violations as V
@@ -120,6 +121,19 @@ def test_new_alerts_cover_what_has_none(spark, tables):
     assert again.isEmpty()
 
 
+def test_second_run_raises_only_what_is_new(spark, data_dir, scratch_dir):
+    import shutil
+    shutil.copytree(f"{data_dir}/sf0.001", f"{scratch_dir}/bank")
+    table = f"{scratch_dir}/alerts"  # a folder, so that files can be added
+    spark.read.parquet(f"{scratch_dir}/bank/fraud_alert.parquet").write.parquet(table)
+    before = spark.read.parquet(table).count()
+    raised = jobs.raise_fraud_alerts(spark, f"{scratch_dir}/bank", target=table).count()
+    stored = spark.read.parquet(table)
+    assert raised > 0 and stored.count() == before + raised == stored.select("AlertID").distinct().count()
+    assert jobs.raise_fraud_alerts(spark, f"{scratch_dir}/bank", target=table).isEmpty()
+    assert spark.read.parquet(table).count() == before + raised
+
+
 def test_velocity_windows(spark):
     paid = [payment(1, 10, 1, 1, "2025-03-01 10:30:00", device=1), payment(1, 10, 1, 1, "2025-03-01 10:30:00", device=1),
             payment(2, 10, 1, 1, "2025-03-01 11:00:00", device=1), payment(3, 20, 1, 1, "2025-03-01 11:29:59", device=1),
