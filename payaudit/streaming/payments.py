@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from payaudit import contract as C
 from payaudit.functions import exprs as X
@@ -21,6 +22,7 @@ from payaudit.operators import checks as Q
 from payaudit.operators.joins import left_join_nonnull
 from payaudit.plans import payments as P
 from payaudit.plans import reports as R
+from payaudit.sources.sinks import KeyedTable
 from payaudit.sources.workspace import shared_dir
 
 def payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -126,12 +128,13 @@ def payment_rule_counts_so_far(spark: SparkSession, out: str) -> DataFrame:
 
 
 def daily_limit_windows(stream: DataFrame, tables: Mapping[str, DataFrame], out: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Spending per customer and hour, added up in the table at `out` as payments arrive.
+                        limit=C.DAILY_LIMIT, available_now: bool = True) -> StreamingQuery:
+    """Keep the table of 24-hour windows over the limit up to date as payments arrive; `daily_limit_breaches` reads it.
 
-    Payments join their account's owner and their log (copies of a log once). Each micro-batch writes
-    its own sums, which `daily_limit_breaches` adds up to 24-hour windows. Sums don't depend on the
-    order of arrival, so a payment counts however late it comes or far ahead it is dated.
+    Payments join their account's owner and their log (copies of a log once). Each micro-batch adds its
+    sums per customer and hour, then works out the windows of the customers that it touched, and of no
+    others. Sums don't depend on the order of arrival, so a payment counts however late it comes or far
+    ahead it is dated. A micro-batch that is repeated after a failure replaces what it wrote before.
     """
     shared_dir(stream.sparkSession)
     logs = A.distinct_logs(tables["auth_log"], ["AuthType"]).checkpoint()
@@ -141,23 +144,37 @@ def daily_limit_windows(stream: DataFrame, tables: Mapping[str, DataFrame], out:
                  .select("AccountID", "Amount", "AuthLogID", X.hour_of("TransactionDate").alias("Hour")))
         per_account = A.account_totals(left_join_nonnull(dated, logs, "AuthLogID", ["AuthType"]), ["Hour"])
         hours = (A.payments_with_owner(tables, per_account).filter(F.col("CustomerID").isNotNull())
-                 .groupBy("CustomerID", "Hour").agg(F.sum("amount").alias("amount"), F.sum("strong").alias("strong")))
-        _batch_writer(out)(hours, batch_id)
+                 .groupBy("CustomerID", "Hour").agg(F.sum("amount").cast("decimal(25,2)").alias("amount"), F.sum("strong").alias("strong")))
+        _batch_writer(f"{out}/hours")(hours, batch_id)
+        so_far = batch.sparkSession.read.schema(_HOURS).parquet(f"{out}/hours").filter(F.col("batch_id") <= batch_id)
+        touched = so_far.filter(F.col("batch_id") == batch_id).select("CustomerID").distinct()
+        windows = (_windows_over(so_far.join(touched, "CustomerID", "left_semi"), limit)
+                   .groupBy("CustomerID").agg(F.collect_list(F.struct("WindowStart", "TotalAmount")).alias("Windows")))
+        # A customer without such windows any more gets a row too, which replaces the earlier one.
+        _window_table(batch.sparkSession, out).merge(touched.join(windows, "CustomerID", "left"), batch_id)
     return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
-def daily_limit_breaches(spark: SparkSession, out: str, limit=C.DAILY_LIMIT) -> DataFrame:
-    """The 24-hour windows, one from every whole hour, that are over the limit with no strong authentication.
+_HOURS = "CustomerID long, Hour timestamp_ntz, amount decimal(25,2), strong long, batch_id long"
+_WINDOWS = "CustomerID long, Windows array<struct<WindowStart:timestamp_ntz,TotalAmount:decimal(25,2)>>"
 
-    Columns: WindowStart, CustomerID, TotalAmount.
-    """
-    hours = (spark.read.parquet(out).groupBy("CustomerID", "Hour")
-             .agg(F.sum("amount").alias("amount"), F.sum("strong").alias("strong")))
-    covering = hours.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(23))))
+
+def _window_table(spark: SparkSession, out: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out}/windows", "CustomerID", StructType.fromDDL(_WINDOWS))
+
+
+def _windows_over(hours: DataFrame, limit) -> DataFrame:
+    """The 24-hour windows, one from every whole hour, that are over the limit with no strong authentication."""
+    sums = hours.groupBy("CustomerID", "Hour").agg(F.sum("amount").alias("amount"), F.sum("strong").alias("strong"))
+    covering = sums.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(23))))
     return (covering.groupBy(F.timestamp_add("HOUR", -F.col("back"), F.col("Hour")).alias("WindowStart"), "CustomerID")
             .agg(F.sum("amount").cast("decimal(25,2)").alias("TotalAmount"), F.sum("strong").alias("strong"))
-            .filter((F.col("TotalAmount") > A.money(limit)) & (F.col("strong") == 0))
-            .select("WindowStart", "CustomerID", "TotalAmount"))
+            .filter((F.col("TotalAmount") > A.money(limit)) & (F.col("strong") == 0)))
+
+
+def daily_limit_breaches(spark: SparkSession, out: str) -> DataFrame:
+    """The stored windows as of the last micro-batch. Columns: WindowStart, CustomerID, TotalAmount."""
+    return _window_table(spark, out).snapshot().select("CustomerID", F.inline("Windows")).select("WindowStart", "CustomerID", "TotalAmount")
 
 
 def _reference_flags(stream: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
