@@ -15,26 +15,50 @@ from pyspark.sql import functions as F
 
 from payaudit.llm import text as T
 
-_UNDER = r"(released|licen[cs]ed|distributed|available|provided|published|covered) under (an? |the )?(terms (and conditions )?of (the )?)?"
 _FREE = r"under the terms of (version \d( \d)? of )?the gnu {} as published by the free software foundation"
 _LATER = r"either version {} of the licen[cs]e or at your option any later version"
 _GPL, _LGPL, _AGPL = r"general public licen[cs]e", r"(lesser|library) general public licen[cs]e", r"affero general public licen[cs]e"
 
 
 def _gnu(name: str, short: str, version: str) -> str:
-    return _UNDER + rf"(gnu )?({name}|{short})( {short})?( version | v ?| ?v| ){version}"
-
+    return rf"(?<!lesser )(?<!library )(?<!affero )({name}|{short})( {short})?( version | v ?| ?v| ){version}"
+
+
+# A short notice puts a work under the licences that it names after these words, unless it says not.
+_GRANTED = r"(released|licen[cs]ed|distributed|available|provided|published|covered)( \w+)? under"
+NOTICE, DENIAL = rf"(?:^| )(?:{_GRANTED}|licen[cs]e is) (.*)", rf"(^| )(not|never|no longer)( \w+)? {_GRANTED}"
+_LICENCE_LINE = r"(?im)^[^a-z0-9\n]*licen[cs]e[ \t]*:[ \t]*([^\r\n]*)"
+
+# Identifier and normal form of the names in notices. A notice can name several.
+NAMES = [
+    ("mit-notice", r"mit|expat"),
+    ("isc-notice", r"isc"),
+    ("zlib-notice", r"zlib"),
+    ("apache-2-notice", r"apache( software)?( licen[cs]e)?( version| v)? ?(2|v2)"),
+    ("agpl-3-notice", r"(affero general public licen[cs]e|agpl)( agpl)?( version | v ?| ?v| )3"),
+    ("lgpl-2.1-notice", r"((lesser|library) general public licen[cs]e|lgpl)( lgpl)?( version | v ?| ?v| )2 1"),
+    ("lgpl-3-notice", r"((lesser|library) general public licen[cs]e|lgpl)( lgpl)?( version | v ?| ?v| )3"),
+    ("gpl-3-notice", _gnu(_GPL, "gpl", "3")),
+    ("gpl-2-notice", _gnu(_GPL, "gpl", "2")),
+    ("mpl-2-notice", r"(mozilla public licen[cs]e|mpl)( version| v)? ?2 0"),
+    ("epl-2-notice", r"(eclipse public licen[cs]e|epl)( version| v)? ?(2|v2) 0"),
+    ("epl-1-notice", r"(eclipse public licen[cs]e|epl)( version| v)? ?(1|v1) 0"),
+    ("bsd-3-notice", r"bsd 3 clause|3 clause bsd|new bsd|modified bsd"),
+    ("bsd-2-notice", r"bsd 2 clause|2 clause bsd|simplified bsd"),
+    ("cc-by-nc-4-notice", r"cc by nc 4 0|creative commons attribution non ?commercial 4 0"),
+    ("cc-by-sa-4-notice", r"cc by sa 4 0|creative commons attribution share ?alike 4 0"),
+    ("cc-by-4-notice", r"cc by 4 0|creative commons attribution 4 0"),
+    ("unlicense-notice", r"unlicen[cs]e"),
+    ("cc0-notice", r"cc0|creative commons zero"),
+]
 
 # Identifier and normal form of each known sentence, the first that fits counts. A form is a regular
 # expression; further words may follow, unless it ends in $.
 SENTENCES = [
-    ("mit-notice", _UNDER + r"(mit|expat)"),
     ("mit-title", r"(the )?mit licen[cs]e( mit)?$"),
     ("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("mit-condition", r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
     ("isc-grant", r"permission to use copy modify and (or )?distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
-    ("isc-notice", _UNDER + r"isc"),
-    ("apache-2-notice", _UNDER + r"apache( software)?( licen[cs]e)?( version| v)? ?(2|v2)"),
     ("apache-2-title", r"apache licen[cs]e version 2 0( january 2004)?"),
     ("apache-2-limits", r"you may not use this file except in compliance with the licen[cs]e"),
     ("agpl-3-or-later", _FREE.format(_AGPL) + " " + _LATER.format("3")),
@@ -46,26 +70,18 @@ SENTENCES = [
     ("gpl-3-or-later", _LATER.format("3")),
     ("gpl-2-or-later", _LATER.format("2")),
     ("2.1-or-later", _LATER.format("2 1")),
-    ("agpl-3-notice", _gnu(_AGPL, "agpl", "3")),
-    ("lgpl-2.1-notice", _gnu(_LGPL, "lgpl", "2 1")),
-    ("lgpl-3-notice", _gnu(_LGPL, "lgpl", "3")),
-    ("gpl-3-notice", _gnu(_GPL, "gpl", "3")),
-    ("gpl-2-notice", _gnu(_GPL, "gpl", "2")),
-    ("mpl-2-notice", r"(subject to the terms of the mozilla public licen[cs]e|" + _UNDER + r"(mozilla public licen[cs]e|mpl))( version| v)? ?2 0"),
-    ("epl-2-notice", _UNDER + r"(eclipse public licen[cs]e|epl)( version| v)? ?(2|v2) 0"),
-    ("epl-1-notice", _UNDER + r"(eclipse public licen[cs]e|epl)( version| v)? ?(1|v1) 0"),
-    ("bsd-3-notice", _UNDER + r"(bsd 3 clause|3 clause bsd|new bsd|modified bsd)"),
-    ("bsd-2-notice", _UNDER + r"(bsd 2 clause|2 clause bsd|simplified bsd)"),
+    ("mpl-2-notice", r"subject to the terms of the mozilla public licen[cs]e( version| v)? ?2 0"),
     ("bsd-grant", r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("bsd-source", r"redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
     ("bsd-binary", r"redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"),
     ("bsd-names", r"neither the name of .* may be used to endorse or promote products derived from this software without specific prior written permission"),
-    ("cc-by-nc-4-notice", _UNDER + r"(cc by nc 4 0|creative commons attribution non ?commercial 4 0)"),
-    ("cc-by-sa-4-notice", _UNDER + r"(cc by sa 4 0|creative commons attribution share ?alike 4 0)"),
-    ("cc-by-4-notice", _UNDER + r"(cc by 4 0|creative commons attribution 4 0)"),
     ("unlicense-grant", r"this is free and unencumbered software released into the public domain"),
-    ("unlicense-notice", _UNDER + r"unlicen[cs]e"),
-    ("cc0-notice", r"((released|dedicated) (in)?to the public domain|" + _UNDER + r"(cc0|creative commons zero))"),
+    ("cc0-notice", r"(released|dedicated|placed) (in|into|to) the public domain|(file|work|code|software|program|text) is in the public domain"),
+    ("agpl-3-title", r"gnu affero general public licen[cs]e version 3 19 november 2007"),
+    ("lgpl-3-title", r"gnu lesser general public licen[cs]e version 3 29 june 2007"),
+    ("lgpl-2.1-title", r"gnu lesser general public licen[cs]e version 2 1 february 1999"),
+    ("gpl-3-title", r"gnu general public licen[cs]e version 3 29 june 2007"),
+    ("gpl-2-title", r"gnu general public licen[cs]e version 2 june 1991"),
     ("rights-reserved", r"all rights reserved"),
 ]
 
@@ -99,12 +115,18 @@ RULES = [
     ("AGPL-3.0", ["agpl-3-notice"]),
     ("LGPL-3.0", ["lgpl-3-notice"]),
     ("LGPL-2.1", ["lgpl-2.1-notice"]),
+    ("GPL-3.0", ["gpl-3-title"]),
+    ("GPL-2.0", ["gpl-2-title"]),
+    ("AGPL-3.0", ["agpl-3-title"]),
+    ("LGPL-3.0", ["lgpl-3-title"]),
+    ("LGPL-2.1", ["lgpl-2.1-title"]),
     ("EPL-2.0", ["epl-2-notice"]),
     ("EPL-1.0", ["epl-1-notice"]),
     ("BSD-3-Clause", ["bsd-3-notice"]),
     ("BSD-2-Clause", ["bsd-2-notice"]),
     ("ISC", ["isc-grant"]),
     ("ISC", ["isc-notice"]),
+    ("Zlib", ["zlib-notice"]),
     ("Unlicense", ["unlicense-grant"]),
     ("Unlicense", ["unlicense-notice"]),
     ("MPL-2.0", ["mpl-2-notice"]),
@@ -129,22 +151,35 @@ HINT = f"(?i)licen[cs]e|under{_GAP}|permission|redistribut|" + "|".join(
 _SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n"
 
 
+def _normal(text: Column) -> Column:
+    return F.btrim(F.regexp_replace(T.lower_ascii(text), "[^a-z0-9]+", " "))
+
+
+def _named(names: Column) -> Column:
+    """Identifiers of all licences named in a normal form."""
+    found = F.array(*[F.when(names.rlike(f"(^| )({pattern})( |$)"), F.lit(name)) for name, pattern in NAMES])
+    return F.when(names != "", F.filter(found, lambda i: i.isNotNull())).otherwise(F.array().cast("array<string>"))
+
+
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of the licences in SPDX lines, then of the known licence sentences of a text, each in order. Words before a known sentence,
-    such as a heading without a full stop, don't hide it."""
+    """Identifiers of the licences in SPDX and licence lines, then of the known licence sentences of a text, each in order.
+
+    A short notice has one for each licence that it names. Words before a known sentence, such as a heading
+    without a full stop, don't hide it.
+    """
     def known(form: Column) -> Column:
         found = F.lit(None).cast("string")
         for name, pattern in reversed(SENTENCES):
             found = F.when(form.rlike(f"(^| )({pattern})( |$)"), F.lit(name)).otherwise(found)
-        return found
-
-    def identified(sentence: Column) -> Column:
-        return T.let(F.btrim(F.regexp_replace(T.lower_ascii(sentence), "[^a-z0-9]+", " ")), known)
+        ids = F.concat(_named(F.regexp_extract(form, NOTICE, 3)), F.filter(F.array(found), lambda i: i.isNotNull()))
+        return F.when(form.rlike(DENIAL), F.array().cast("array<string>")).otherwise(ids)
 
     named = F.split(T.lower_ascii(F.array_join(F.regexp_extract_all(text, F.lit(_SPDX_LINE), F.lit(1)), " ")), r"[^a-z0-9.+-]+")
     spdx = F.transform(F.filter(named, lambda n: n.isin(*_SPDX)), lambda n: F.concat(F.lit("spdx-"), n))
+    lines = _named(_normal(F.array_join(F.regexp_extract_all(text, F.lit(_LICENCE_LINE), F.lit(1)), " ; ")))
     hinted = F.filter(F.split(text, _SENTENCE_END), lambda s: s.rlike(HINT))
-    return F.when(text.rlike(HINT), F.concat(spdx, F.filter(F.transform(hinted, identified), lambda i: i.isNotNull()))).otherwise(F.array().cast("array<string>"))
+    sentences = F.flatten(F.transform(hinted, lambda s: T.let(_normal(s), known)))
+    return F.when(text.rlike(HINT), F.concat(spdx, lines, sentences)).otherwise(F.array().cast("array<string>"))
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -153,7 +188,8 @@ def find_licences(docs: DataFrame) -> DataFrame:
     One row per row of `docs`: doc_id, licences (distinct names in the order of RULES) and
     sentence_ids (licences of SPDX lines, then known licence sentences, in order). Both are empty for texts without any, NULL and
     empty texts included. Repeated rows get equal results; an empty table gives no rows; other
-    columns are ignored. Each row is judged by itself, without a shuffle.
+    columns are ignored. Reserved rights count only where no licence is granted. Each row is judged by
+    itself, without a shuffle.
     """
     rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("(.*?)".join(f"<{i}>" for i in sequence)).alias("form"),
                                F.lit("".join(f"${n}" for n in range(1, len(sequence)))).alias("between")) for name, sequence in RULES])
@@ -166,6 +202,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
     def matched(ids: Column) -> Column:
         start = F.struct(F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">")).alias("free"), F.lit("").alias("names"))
         names = F.aggregate(rules, start, claim, lambda state: F.array_distinct(F.filter(F.split(state["names"], ","), lambda n: n != "")))
+        names = T.let(names, lambda n: F.when(F.size(n) > 1, F.array_remove(n, "proprietary")).otherwise(n))
         return F.struct(F.when(F.size(ids) > 0, names).otherwise(F.array().cast("array<string>")).alias("licences"), ids.alias("sentence_ids"))
 
     found = T.let(sentence_ids(F.coalesce("text", F.lit(""))), matched)

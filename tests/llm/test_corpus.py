@@ -302,6 +302,16 @@ def test_long_licence_is_not_a_shorter_one_too(spark):
         ["BSD-2-Clause"], ["BSD-3-Clause"], ["BSD-3-Clause"], ["BSD-3-Clause", "BSD-2-Clause"]]
 
 
+def test_reserved_rights_do_not_hide_a_licence(spark):
+    grant = ("Copyright (c) Someone. All rights reserved.\n\nRedistribution and use in source and binary forms, with or without modification, are "
+             "permitted provided that the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
+             "list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of "
+             "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+    assert _licences(spark, [grant, "All rights reserved.", "x " * 200_000 + "\n\nAll rights reserved."]) == [["BSD-2-Clause"], ["proprietary"], ["proprietary"]]
+    empty = spark.createDataFrame([], "doc_id long, text string, licences string, found int")
+    assert find_licences(empty).count() == 0
+
+
 def test_licence_sentences_can_run_over_lines(spark):
     assert _licences(spark, ["All rights\nreserved.", "Released to the public\n  domain."]) == [["proprietary"], ["CC0-1.0"]]
 
@@ -321,6 +331,13 @@ def test_common_licence_notices(spark):
         "// SPDX-License-Identifier: (MIT OR Apache-2.0)\nint main() {}": ["Apache-2.0", "MIT"],
         "# SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note\nimport os": ["GPL-2.0"],
         "The weather was fine under the bridge.": [],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "Dual licensed under the MIT and Apache 2.0 licenses.": ["Apache-2.0", "MIT"],
+        "This project is not licensed under the MIT License.": [],
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright": ["GPL-3.0"],
+        "License: MIT": ["MIT"],
+        "Released under the zlib license.": ["Zlib"],
+        "This file is in the public domain.": ["CC0-1.0"],
     }
     assert dict(zip(notices, map(sorted, _licences(spark, list(notices))))) == notices
 
