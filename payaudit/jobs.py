@@ -26,6 +26,7 @@ from payaudit.operators import violations as V
 from payaudit.operators.joins import union_all
 from payaudit.plans import alerts as AL
 from payaudit.plans import daily as D
+from payaudit.plans import duplicates as DU
 from payaudit.plans import explain as E
 from payaudit.plans import payments as P
 from payaudit.plans import publish as PB
@@ -264,6 +265,10 @@ def raise_fraud_alerts(spark: SparkSession, path: str, as_of: str = C.DEFAULT_AS
     return alerts
 
 
+def match_duplicate_customers(spark: SparkSession, path: str) -> DataFrame:
+    return DU.match_duplicate_customers(_tables(spark, path, "bank_customer")["bank_customer"])
+
+
 def load_customer_units(spark: SparkSession, path: str) -> DataFrame:
     """Writes the rows of accepted customers to four tables; returns the verdict on every customer."""
     rows = U.customer_rows(_tables(spark, path, *[t.stored for t in U.UNIT_TABLES]))
