@@ -22,12 +22,14 @@ from payaudit.operators import generate as G
 from payaudit.operators import keys as K
 from payaudit.operators import profile as PR
 from payaudit.operators import references as RF
+from payaudit.operators import versions as VS
 from payaudit.operators import violations as V
 from payaudit.operators.joins import union_all
 from payaudit.plans import alerts as AL
 from payaudit.plans import daily as D
 from payaudit.plans import duplicates as DU
 from payaudit.plans import explain as E
+from payaudit.plans import maintained as M
 from payaudit.plans import payments as P
 from payaudit.plans import publish as PB
 from payaudit.plans import repair as RP
@@ -304,6 +306,30 @@ def repair_tables(spark: SparkSession, path: str, target: str | None = None) ->
     return union_all(changes)
 
 
+def _repaired_version(spark: SparkSession, path: str) -> str:
+    target = new_table_dir(spark, "repaired")
+    repair_tables(spark, path, target)
+    return target
+
+
+def compare_table_versions(spark: SparkSession, path: str, newer: str | None = None) -> DataFrame:
+    """Every changed key of all tables between `path` and `newer`, which is by default what `repair_tables` makes of them."""
+    before, after = _tables(spark, path), _tables(spark, newer or _repaired_version(spark, path))
+    return union_all([VS.changed_keys(VS.row_changes(before[t.stored], after[t.stored], t.key), t) for t in C.TABLES])
+
+
+def maintain_quality_report(spark: SparkSession, path: str, newer: str | None = None, folder: str | None = None) -> DataFrame:
+    """The extended report of the tables under `newer`, by default the repaired ones, from that of `path` and what changed.
+
+    The report's counts stay in `folder` (or a fresh one), for further changes.
+    """
+    before, after = _tables(spark, path), _tables(spark, newer or _repaired_version(spark, path))
+    report = M.MaintainedReport(spark, folder or new_table_dir(spark, "maintained-report"))
+    report.apply({name: rows.withColumn(VS.CHANGE, F.lit(1)) for name, rows in before.items()}, batch=0)
+    report.apply({t.stored: VS.row_changes(before[t.stored], after[t.stored], t.key).checkpoint() for t in C.TABLES}, batch=1)
+    return report.report()
+
+
 def encrypt_sensitive_columns(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Writes the four tables that hold secrets, with these encrypted, below `target` (or a fresh folder); returns the encrypted values.
 

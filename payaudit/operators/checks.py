@@ -196,6 +196,12 @@ def _labels_sql(numbered: Sequence[tuple[int, Rule]]) -> str:
     return f"map({entries})"
 
 
+def labelled(counts: DataFrame, numbered: Sequence[tuple[int, Rule]]) -> DataFrame:
+    """Add Table, Column and Check to the counts of numbered rules."""
+    return (counts.selectExpr("Ordinal", f"element_at({_labels_sql(numbered)}, Ordinal) AS l", "Violations")
+            .selectExpr("Ordinal", "l.Table AS Table", "l.Column AS Column", "l.Check AS Check", "Violations"))
+
+
 def count_violations(tables: Mapping[str, DataFrame], rules: Sequence[Rule], first: int = 1) -> DataFrame:
     """Violation counts for the rules, numbered from `first` in the given order.
 
@@ -230,10 +236,7 @@ def count_violations(tables: Mapping[str, DataFrame], rules: Sequence[Rule], fir
     counts = union_all([p.selectExpr("CAST(Ordinal AS INT) AS Ordinal", "Violations") for p in parts]).coalesce(1)
     if by_kind:
         counts = counts.groupBy("Ordinal").agg(F.expr("CAST(sum(Violations) AS BIGINT)").alias("Violations"))
-    labels = _labels_sql(numbered)
-    return (counts
-            .selectExpr("Ordinal", f"element_at({labels}, Ordinal) AS l", "Violations")
-            .selectExpr("Ordinal", "l.Table AS Table", "l.Column AS Column", "l.Check AS Check", "Violations"))
+    return labelled(counts, numbered)
 
 
 def details(check: Column, n: Column) -> Column:
