@@ -238,6 +238,28 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["clustered", "random"])
+def test_most_neighbours_are_found(spark, kind):
+    """Recall over several cells, with repeated ids, vectors of uneven length and fewer candidates than asked for."""
+    rng = np.random.default_rng(11)
+    vectors = rng.standard_normal((6000, 32))
+    if kind == "clustered":
+        vectors = vectors[rng.integers(0, 60, 6000)] + 0.4 * vectors
+    vectors *= rng.uniform(0.5, 1, (6000, 1))
+    rows = [(i, [float(x) for x in v], "x") for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + rows[:50], "vec_id long, embedding array<double>, rank string")
+    found = {}
+    for r in neighbours.nearest_neighbours(table, table.filter("vec_id % 60 = 0"), cell_rows=1500).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = vectors[::60] @ vectors.T
+    scores[np.arange(100), np.arange(0, 6000, 60)] = -np.inf
+    best = {60 * i: set(np.argsort(-s)[:20].tolist()) for i, s in enumerate(scores)}
+    assert {len(f) for f in found.values()} == {20} and len(found) == 100
+    assert sum(len(found[q] & best[q]) for q in best) >= 0.9 * 20 * len(best)
+    few = neighbours.nearest_neighbours(table.filter("vec_id < 5"), table.filter("vec_id = 0")).collect()
+    assert [r.rank for r in sorted(few, key=lambda r: -r.score)] == [1, 2, 3, 4]
+
+
 def test_few_very_long_vectors_hide_no_neighbours(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(20_000, 64))
