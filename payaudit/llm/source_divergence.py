@@ -75,10 +75,10 @@ def share(count: Column, total: Column, terms: Column) -> Column:
 def _chunk_values(rows: pd.DataFrame) -> pd.DataFrame:
     """Summed distances between all sources of a language over the terms of one chunk."""
     names, source = np.unique(rows["source"], return_inverse=True)
-    known = rows["bits"].notna().to_numpy()
+    known = rows["word"].to_numpy() >= 0
     absent = np.zeros(len(names), "i8")
     absent[source[~known]] = rows["p"][~known]
-    source, word, p, bits = source[known], *(rows[c][known].to_numpy("i8") for c in ("word", "p", "bits"))
+    source, word, p, bits = source[known], *(rows[c].to_numpy("i8")[known] for c in ("word", "p", "bits"))
     words, word = np.unique(word, return_inverse=True)
     # What a source lacks of each word is a set too: all terms of the word less its own.
     own = np.zeros((len(names), len(words)), "u8")
@@ -151,12 +151,12 @@ def source_divergence(docs: DataFrame, fewest_docs: int = 3, top: int = 200) ->
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("id").bitwiseAND(63).cast("int"))
     levels = (shares.groupBy("lang", "source", "n", "p", word.alias("word")).agg(F.bit_or(bit).alias("bits"))
               .select("lang", "source", F.floor(F.col("word") / CHUNK_WORDS).alias("chunk"), "word", "p", "bits"))
-    # Every chunk also gets each source's share for terms that it lacks. A language without terms has one empty chunk.
+    # Every chunk also gets each source's share for terms that it lacks, as word -1: NULLs would turn the column of
+    # bits into floats, which hold only 53 of them. A language without terms has one empty chunk.
     chunks = kept.select("lang", F.floor(word / CHUNK_WORDS).alias("chunk")).distinct()
-    nothing = F.lit(None).cast("long")
     lacking = groups.join(chunks, "lang", "left").select(
-        "lang", "source", F.coalesce("chunk", F.lit(-1)).alias("chunk"), nothing.alias("word"),
-        F.when(F.col("n_terms") > 0, share(F.lit(0), F.col("total"), F.col("n_terms"))).otherwise(1).alias("p"), nothing.alias("bits"))
+        "lang", "source", F.coalesce("chunk", F.lit(-1)).alias("chunk"), F.lit(-1).cast("long").alias("word"),
+        F.when(F.col("n_terms") > 0, share(F.lit(0), F.col("total"), F.col("n_terms"))).otherwise(1).alias("p"), F.lit(0).cast("long").alias("bits"))
     pairs = (levels.unionByName(lacking).groupBy("lang", "chunk").applyInPandas(_chunk_values, "lang string, source string, item string, value long")
              .groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
              .select("lang", "source", F.lit("pair").alias("part"), "item", "value"))

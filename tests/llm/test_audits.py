@@ -11,6 +11,7 @@ import re
 import zlib
 from collections import Counter
 from itertools import permutations
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -108,6 +109,16 @@ def test_sources_without_terms_are_compared(spark):
     assert found == {("en", "x", "pair", "y", 0, 1), ("en", "y", "pair", "x", 0, 1)}
 
 
+def test_sources_that_share_no_term_differ_in_all_terms(spark):
+    # Every second of 676 terms of equal frequency is one source's, the others are the other source's.
+    terms = [a + b for a in ascii_lowercase for b in ascii_lowercase]
+    rows = [(3 * k + i, " ".join(terms[k::2]), "en", "xy"[k]) for k in (0, 1) for i in range(3)]
+    found = source_divergence.source_divergence(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    used, lacking = 1 + 10**9 * 4 // 1690, 1 + 10**9 // 1690
+    value = 338 * ((used - lacking) ** 2 // lacking) + 338 * ((used - lacking) ** 2 // used)
+    assert {tuple(r) for r in found.filter("part = 'pair'").collect()} == {("en", "x", "pair", "y", value, 1), ("en", "y", "pair", "x", value, 1)}
+
+
 def test_whole_document_packing_round_trip(docs):
     rows = residual_packing.pack_whole_documents(docs, TOKENIZER, 0, room=512, with_ids=True).collect()
     tokenizer = Tokenizer.from_file(TOKENIZER)
