@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -149,14 +149,15 @@ def daily_limit_windows(stream: DataFrame, tables: Mapping[str, DataFrame], out:
         so_far = batch.sparkSession.read.schema(_HOURS).parquet(f"{out}/hours").filter(F.col("batch_id") <= batch_id)
         touched = so_far.filter(F.col("batch_id") == batch_id).select("CustomerID").distinct()
         windows = (_windows_over(so_far.join(touched, "CustomerID", "left_semi"), limit)
-                   .groupBy("CustomerID").agg(F.collect_list(F.struct("WindowStart", "TotalAmount")).alias("Windows")))
+                   .groupBy("CustomerID").agg(F.collect_list(F.struct("WindowStart", "TotalAmount", "Hours")).alias("Windows")))
         # A customer without such windows any more gets a row too, which replaces the earlier one.
         _window_table(batch.sparkSession, out).merge(touched.join(windows, "CustomerID", "left"), batch_id)
     return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
 _HOURS = "CustomerID long, Hour timestamp_ntz, amount decimal(25,2), strong long, batch_id long"
-_WINDOWS = "CustomerID long, Windows array<struct<WindowStart:timestamp_ntz,TotalAmount:decimal(25,2)>>"
+# Windows from consecutive hours with one total are kept together: the first one's start, and their number as Hours.
+_WINDOWS = "CustomerID long, Windows array<struct<WindowStart:timestamp_ntz,TotalAmount:decimal(25,2),Hours:int>>"
 
 
 def _window_table(spark: SparkSession, out: str) -> KeyedTable:
@@ -164,17 +165,28 @@ def _window_table(spark: SparkSession, out: str) -> KeyedTable:
 
 
 def _windows_over(hours: DataFrame, limit) -> DataFrame:
-    """The 24-hour windows, one from every whole hour, that are over the limit with no strong authentication."""
-    sums = hours.groupBy("CustomerID", "Hour").agg(F.sum("amount").alias("amount"), F.sum("strong").alias("strong"))
-    covering = sums.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    return (covering.groupBy(F.timestamp_add("HOUR", -F.col("back"), F.col("Hour")).alias("WindowStart"), "CustomerID")
-            .agg(F.sum("amount").cast("decimal(25,2)").alias("TotalAmount"), F.sum("strong").alias("strong"))
-            .filter((F.col("TotalAmount") > A.money(limit)) & (F.col("strong") == 0)))
+    """The 24-hour windows, one from every whole hour, that are over the limit with no strong authentication.
+
+    As the start moves on, a window's sums change only where an hour comes in, 23 hours ahead, or has gone out.
+    Between two such changes all windows are alike and give one row, with their number as Hours.
+    """
+    at = lambda shift, sign: F.struct(F.timestamp_add("HOUR", F.lit(shift), F.col("Hour")).alias("WindowStart"), (sign * F.col("amount")).alias("amount"),
+                                      (sign * F.col("strong")).alias("strong"), F.when(F.col("amount").isNotNull(), sign).alias("known"))
+    changes = hours.select("CustomerID", F.inline(F.array(at(-23, F.lit(1)), at(1, F.lit(-1)))))
+    by_start = Window.partitionBy("CustomerID").orderBy("WindowStart")
+    # Changes at one start have equal sums, and only the last of them is followed by a later start.
+    return (changes.select("CustomerID", "WindowStart", *[F.sum(c).over(by_start).alias(c) for c in ("amount", "strong", "known")],
+                           F.timestamp_diff("HOUR", "WindowStart", F.lead("WindowStart").over(by_start)).cast("int").alias("Hours"))
+            .filter((F.col("amount") > A.money(limit)) & (F.col("strong") == 0) & (F.col("known") > 0) & (F.col("Hours") > 0))
+            .select("CustomerID", "WindowStart", F.col("amount").cast("decimal(25,2)").alias("TotalAmount"), "Hours"))
 
 
 def daily_limit_breaches(spark: SparkSession, out: str) -> DataFrame:
     """The stored windows as of the last micro-batch. Columns: WindowStart, CustomerID, TotalAmount."""
-    return _window_table(spark, out).snapshot().select("CustomerID", F.inline("Windows")).select("WindowStart", "CustomerID", "TotalAmount")
+    # Tables written before Hours was kept hold every window by itself.
+    later = F.explode(F.sequence(F.lit(0), F.coalesce("Hours", F.lit(1)) - 1)).alias("later")
+    return (_window_table(spark, out).snapshot().select("CustomerID", F.inline("Windows")).select("*", later)
+            .select(F.timestamp_add("HOUR", F.col("later"), F.col("WindowStart")).alias("WindowStart"), "CustomerID", "TotalAmount"))
 
 
 def _reference_flags(stream: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 from decimal import Decimal
@@ -163,6 +164,21 @@ def test_stream_counters_equal_batch(spark, sf001):
     assert quality[("TransactionID", "Primary Key Check")] == pk
 
 
+def test_stream_daily_limit_keeps_like_windows_together(spark, scratch_dir):
+    payment = "1L AS TransactionID, 1L AS AccountID, 1L AS AuthLogID, timestamp_ntz'2025-03-01 {}:30:00' AS TransactionDate, {} AS Amount"
+    for hour, amount in (("12", "25000000.00"), ("14", "1000000.00")):
+        spark.sql(f"SELECT {payment.format(hour, amount)}").write.mode("append").parquet(f"{scratch_dir}/in")
+    tables = {"bank_account": spark.sql("SELECT 1L AS AccountID, 5L AS CustomerID"), "auth_log": spark.sql("SELECT 1L AS AuthLogID, 'Password' AS AuthType")}
+    out = f"{scratch_dir}/out"
+    ST.daily_limit_windows(ST.payment_stream(spark, f"{scratch_dir}/in"), tables, out, f"{scratch_dir}/checkpoint").awaitTermination()
+    stored = spark.read.parquet(f"{out}/windows").select("CustomerID", F.inline("Windows")).select(F.hour("WindowStart"), "TotalAmount", "Hours").collect()
+    assert sorted((hour, int(amount), hours) for hour, amount, hours in stored) == [(13, 25_000_000, 2), (15, 26_000_000, 22)]
+    found = ST.daily_limit_breaches(spark, out).orderBy("WindowStart").collect()
+    first = dt.datetime(2025, 2, 28, 13)
+    assert [r.WindowStart for r in found] == [first + dt.timedelta(hours=h) for h in range(24)]
+    assert [int(r.TotalAmount) for r in found] == [25_000_000] * 2 + [26_000_000] * 22
+
+
 def test_stream_daily_limit_windows_equal_brute_force(spark, sf001):
     got = spark_rows(jobs.stream_daily_limit_windows(spark, sf001))
     want = duckdb_rows("""
