@@ -17,12 +17,12 @@ from pyspark.sql import types as T
 from payaudit import contract as C
 from payaudit.functions import exprs as X
 from payaudit.operators import checks as Q
-from payaudit.operators.joins import left_join_nonnull, union_all
+from payaudit.operators.joins import left_join_nonnull, sent_if_few, union_all
 from payaudit.plans.reports import source_rules
 from payaudit.sources.workspace import shared_dir
 
 
-def _with_failures(tables: Mapping[str, DataFrame], table: C.Table, rules: Sequence[tuple[int, Q.Rule]]) -> DataFrame:
+def with_failures(tables: Mapping[str, DataFrame], table: C.Table, rules: Sequence[tuple[int, Q.Rule]]) -> DataFrame:
     """Rows of a table with `fails`: the numbers of the rules that each breaks."""
     rows, marks = tables[table.stored], []
     for number, rule in rules:
@@ -30,13 +30,13 @@ def _with_failures(tables: Mapping[str, DataFrame], table: C.Table, rules: Seque
         if rule.kind == "fk":
             parent, key = rule.arg
             orphans = Q.orphan_keys(rows, rule.column, tables[parent], key).select(F.col("key").alias(rule.column), F.lit(True).alias(flag))
-            rows = left_join_nonnull(rows, orphans, rule.column, [flag], spread_by=[table.key])
+            rows = left_join_nonnull(rows, sent_if_few(orphans), rule.column, [flag], spread_by=[table.key])
         elif rule.kind == "unique":
             value = X.collation_key(rule.column, rule.arg)
             groups = Q.duplicated_values(tables[table.stored], rule.column, rule.arg)
             nulls = groups.filter("value IS NULL").select(F.count(F.lit(1)) > 0).scalar()
             shared = groups.filter("value IS NOT NULL").select(F.col("value").alias("_value"), F.lit(True).alias("_shared"))
-            rows = (rows.withColumn("_value", value).join(shared, "_value", "left")
+            rows = (rows.withColumn("_value", value).join(sent_if_few(shared), "_value", "left")
                     .withColumn(flag, F.coalesce("_shared", F.col(rule.column).isNull() & nulls)).drop("_value", "_shared"))
         else:
             rows = rows.withColumn(flag, Q.row_predicate(rule))
@@ -76,7 +76,7 @@ def explain_failed_checks(tables: Mapping[str, DataFrame], rules: Sequence[Q.Rul
         own = [(i, r) for i, r in numbered if r.table == table.stored]
         if own:
             conditions = F.array_sort(F.array(*[_condition(c) for c in table.columns if c.name != table.key]))
-            parts.append(_with_failures(tables, table, own).select(F.lit(table.stored).alias("table"), "fails", conditions.alias("items")))
+            parts.append(with_failures(tables, table, own).select(F.lit(table.stored).alias("table"), "fails", conditions.alias("items")))
     rows = union_all(parts)
 
     columns = F.create_map(*[F.lit(x) for i, r in numbered for x in (i, r.column)])

@@ -11,7 +11,7 @@ import pytest
 from payaudit import contract as C
 from payaudit.functions import exprs as X
 from payaudit.operators import checks as Q
-from payaudit.plans.explain import explain_failed_checks
+from payaudit.plans.explain import explain_failed_checks, with_failures
 from payaudit.plans.reports import source_rules
 from payaudit.sources.tables import load_tables
 
@@ -79,3 +79,19 @@ def test_planted_cause_of_shared_values_comes_out(spark):
     table = table.select(*[table[c.name].cast(c.dtype) for c in C.ACCOUNT.columns])
     found = explain_failed_checks({"bank_account": table}, [Q.Rule("bank_account", "AccountNumber", Q.UNIQUENESS_CHECK, "unique", X.UNIQUE_COLLATION)])
     assert {(tuple(r.Conditions), r.Failing, r.Rows) for r in found.collect()} == {(("AccountType=Savings",), 30, 30), (("OpenDate=2025-02-02",), 30, 30)}
+
+
+def test_rows_are_not_moved_to_find_those_that_fail(spark):
+    # Planned as tables of any size, all joins would shuffle both sides.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cards = spark.range(1000).selectExpr("id AS CardID", "id AS AccountID", "CAST(id AS string) AS CardNumber", "'Debit' AS CardType", "'123' AS CVV",
+                                             "date'2030-01-01' AS ExpiryDate", "'Active' AS Status")
+        rules = [Q.Rule("card", "AccountID", Q.FOREIGN_KEY_CHECK, "fk", ("bank_account", "AccountID")),
+                 Q.Rule("card", "CardNumber", Q.UNIQUENESS_CHECK, "unique", X.UNIQUE_COLLATION)]
+        marked = with_failures({"card": cards, "bank_account": spark.range(990).toDF("AccountID")}, C.CARD, list(enumerate(rules)))
+        plan = marked._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert marked.filter("size(fails) > 0").count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
