@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payaudit import contract as C
-from payaudit.sources.workspace import shared_dir
+from payaudit.operators.joins import sent_if_few
 
 CHANGE = "Change"
 # Keys in one range.
@@ -37,13 +37,12 @@ def row_changes(before: DataFrame, after: DataFrame, key: str, range_keys: int =
     Both versions have the same columns, `key` being a whole number. Rows may repeat, and keys may be
     NULL or repeat. Equal versions give no rows.
     """
-    shared_dir(before.sparkSession)
     names = before.columns
     signed = (before.withColumn(CHANGE, F.lit(-1).cast("long"))
               .unionByName(after.select(names).withColumn(CHANGE, F.lit(1).cast("long")))
               .withColumn("_range", F.coalesce(F.floor(F.col(key) / range_keys), F.lit(-1)).cast("long")))
-    changed = (signed.groupBy("_range").agg(_differs(names, F.col(CHANGE)).alias("differs"), F.sum(CHANGE).alias("rows"))
-               .filter("differs OR rows <> 0").select("_range").checkpoint())
+    changed = sent_if_few(signed.groupBy("_range").agg(_differs(names, F.col(CHANGE)).alias("differs"), F.sum(CHANGE).alias("rows"))
+                          .filter("differs OR rows <> 0").select("_range"))
     return (signed.join(changed, "_range", "left_semi").groupBy(names).agg(F.sum(CHANGE).alias(CHANGE))
             .filter(F.col(CHANGE) != 0))
 

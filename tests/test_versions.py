@@ -95,3 +95,15 @@ def test_jobs_follow_the_repair(spark, sf0001, scratch_dir):
     assert spark_rows(found.select("Table", "Key", F.explode("Columns"))) == spark_rows(changed)
     report = jobs.maintain_quality_report(spark, sf0001, f"{scratch_dir}/repaired")
     assert spark_rows(report) == spark_rows(quality_report(load_tables(spark, f"{scratch_dir}/repaired"), extended=True))
+
+
+def test_few_changed_ranges_leave_the_rows_in_place(spark):
+    # Planned as tables of any size, joins would shuffle both versions.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        before = spark.range(5000).selectExpr("id", "id % 7 AS value")
+        changes = V.row_changes(before, before.selectExpr("id", "IF(id = 4000, 9, value) AS value"), "id")
+        assert "SortMergeJoin" not in changes._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, changes.collect())) == [(4000, 3, -1), (4000, 9, 1)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
