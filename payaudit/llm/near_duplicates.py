@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from payaudit.operators.graph import connected_components
+from payaudit.operators.graph import connected_components, smallest_reached
 from payaudit.sources.workspace import shared_dir
 
 ORDERS, DEPTH = 16, 8
@@ -212,12 +212,7 @@ def _block_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
         size = np.array([len(s) for s in sets])
         linked = 100 * shared.astype("f8") >= percent * (size[first][:, None] + size[second] - shared)
         i, j = np.nonzero(linked & (group[first][:, None] != group[second]))
-        a, b, before = group[first[i]], group[second[j]], None
-        while before is None or (label != before).any():
-            before = label.copy()
-            np.minimum.at(label, a, before[b])
-            np.minimum.at(label, b, before[a])
-            label = label[label]
+        label = smallest_reached(group[first[i]], group[second[j]], len(groups))
     moved = label != np.arange(len(groups))
     return pd.DataFrame({"a": groups[moved], "b": groups[label[moved]]})
 

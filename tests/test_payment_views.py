@@ -224,3 +224,16 @@ def test_sketch_counts_the_empty_string(spark):
     tables = {"merchant": frame(spark, "merchant", [{"MerchantName": n} for n in ("", "a", None)])}
     got = {r.Column: r.ApproxDistinct for r in PR.approx_column_profile(tables).collect()}
     assert round(got["MerchantName"]) == 2 and got["Category"] == 0
+
+
+def test_a_small_graph_needs_few_jobs_and_a_large_one_gives_the_same(spark, monkeypatch):
+    chain = spark.range(1, 3000).selectExpr("id AS src", "id - 1 AS dst")
+    spark.sparkContext.setJobGroup("small graph", "components of a chain")
+    try:
+        small = connected_components(chain).collect()
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("small graph")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    monkeypatch.setattr("payaudit.operators.graph._EDGES_PER_TASK", 500)
+    assert len(jobs) <= 6
+    assert sorted(small) == sorted(connected_components(chain).collect()) == [(k, 0) for k in range(3000)]
