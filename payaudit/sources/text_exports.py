@@ -1,7 +1,8 @@
 """Text exports of the banking tables: JSON lines, one row a line.
 
-Line breaks inside values are escaped, so a large file can be split among tasks, and an empty string
-differs from NULL, which CSV can't promise.
+Line breaks inside values are escaped, and an empty string differs from NULL, which CSV can't promise.
+Exports are compressed, as every line repeats the column names. A compressed file is read by one task, so
+large exports are written as several files.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from payaudit.contract import BY_STORED, Table
 from payaudit.operators.joins import union_all
 from payaudit.sources.tables import conform, load_tables, table_path
 
+ROWS_PER_FILE = 1_000_000
+
 
 def write_text_export(df: DataFrame, folder: str) -> None:
     """Write every row with all its columns, NULLs included, and timestamps to the microsecond."""
-    (df.write.option("ignoreNullFields", False)
+    (df.write.option("ignoreNullFields", False).option("compression", "gzip").option("maxRecordsPerFile", ROWS_PER_FILE)
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(folder))
 
 

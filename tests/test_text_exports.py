@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import types as T
@@ -62,3 +64,10 @@ def test_empty_export_and_unreadable_line(spark, scratch_dir):
     spark.createDataFrame([('{"MerchantID": 1}',), ('{"MerchantID": ',)], "value string").coalesce(1).write.text(f"{scratch_dir}/cut")
     with pytest.raises(Exception, match="MALFORMED|alformed"):
         read_text_export(spark, f"{scratch_dir}/cut", table).collect()
+
+
+def test_exports_are_compressed_files_of_limited_length(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("payaudit.sources.text_exports.ROWS_PER_FILE", 100)
+    write_text_export(spark.range(250).coalesce(1), f"{scratch_dir}/export")
+    files = [p.read_bytes() for p in Path(f"{scratch_dir}/export").glob("part-*")]
+    assert sorted(len(gzip.decompress(f).splitlines()) for f in files) == [50, 100, 100]
