@@ -11,7 +11,7 @@ from payaudit import contract as C
 from payaudit.functions import exprs as X
 from payaudit.operators import audit as A
 from payaudit.operators import checks as Q
-from payaudit.operators.joins import left_join_nonnull, union_all
+from payaudit.operators.joins import left_join_nonnull, sent_if_few, union_all
 from payaudit.sources.workspace import shared_dir
 
 PAYMENT_NULL_COLUMNS = [c for t, c in C.required_columns() if t == "payment"]
@@ -31,32 +31,29 @@ def payment_rules() -> list[Q.Rule]:
 def dangling_references(payments: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every payment reference key that names no parent row: columns ref (reference number), key.
 
-    All five references share one scan of the payments and one anti join: payment keys are tagged
-    with their reference and made distinct on the map side, parent keys are tagged with their table.
+    Payment keys and parent keys, tagged with the parent's table, meet in one aggregation. Each cited key
+    carries the references that cite it as bits of one number, so keys are combined before they move.
     """
     refs = [(i, c, (p, k)) for i, (c, p, k) in enumerate(PAYMENT_FOREIGN_KEYS)]
     parent_ids: dict[tuple[str, str], int] = {}
     for _, _, parent in refs:
         parent_ids.setdefault(parent, len(parent_ids))
-    cited = ", ".join(f"struct({i} AS ref, {parent_ids[parent]} AS parent, CAST(`{c}` AS BIGINT) AS key)"
+    cited = ", ".join(f"struct({parent_ids[parent]} AS parent, CAST(`{c}` AS BIGINT) AS key, {1 << i} AS refs, 0 AS held)"
                       for i, c, parent in refs)
-    keys = payments.selectExpr(f"inline(array({cited}))").filter("key IS NOT NULL").distinct()
-    parents = union_all([tables[t].selectExpr(f"{j} AS parent", f"CAST(`{k}` AS BIGINT) AS key")
-                         .filter("key IS NOT NULL") for (t, k), j in parent_ids.items()]).distinct()
-    return keys.join(parents, ["parent", "key"], "left_anti").select("ref", "key")
+    keys = [payments.selectExpr(f"inline(array({cited}))")]
+    keys += [tables[t].selectExpr(f"{j} AS parent", f"CAST(`{k}` AS BIGINT) AS key", "0 AS refs", "1 AS held") for (t, k), j in parent_ids.items()]
+    numbers = ", ".join(str(i) for i, _, _ in refs)
+    return (union_all(keys).filter("key IS NOT NULL").groupBy("parent", "key").agg(F.bit_or("refs").alias("refs"), F.max("held").alias("held"))
+            .filter("held = 0").selectExpr(f"explode(filter(array({numbers}), i -> getbit(refs, i) = 1)) AS ref", "key"))
 
 
 def with_orphan_flags(payments: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Add a boolean `orphan_<column>` per payment reference: a non-NULL key matching no parent.
 
-    The payments join only the dangling keys, which are few next to the parent tables: adaptive
-    execution broadcasts them when they fit its threshold and uses a shuffle join (splitting skewed
-    partitions) when they do not.
+    The payments join only the dangling keys, found once. These are few next to the parent tables and are
+    sent to the payments, which then stay where they were read.
     """
-    # The dangling keys are few; computing them once (checkpointed to the shared folder) keeps the
-    # five joins from each recomputing the parent key sets.
-    shared_dir(payments.sparkSession)
-    dangling = dangling_references(payments, tables).checkpoint(eager=True)
+    dangling = sent_if_few(dangling_references(payments, tables))
     out = payments
     for i, (column, _, _) in enumerate(PAYMENT_FOREIGN_KEYS):
         flag = f"orphan_{column}"

@@ -19,10 +19,10 @@ from payaudit import contract as C
 from payaudit.functions import exprs as X
 from payaudit.operators import audit as A
 from payaudit.operators import checks as Q
-from payaudit.operators.joins import left_join_nonnull
+from payaudit.operators.joins import left_join_nonnull, sent_if_few
 from payaudit.plans import payments as P
 from payaudit.plans import reports as R
-from payaudit.sources.sinks import KeyedTable
+from payaudit.sources.sinks import KeyedTable, path_exists
 from payaudit.sources.workspace import shared_dir
 
 def payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -189,40 +189,31 @@ def daily_limit_breaches(spark: SparkSession, out: str) -> DataFrame:
             .select(F.timestamp_add("HOUR", F.col("later"), F.col("WindowStart")).alias("WindowStart"), "CustomerID", "TotalAmount"))
 
 
-def _reference_flags(stream: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Reasons for each arriving payment, references checked against the static parent keys."""
-    shared_dir(stream.sparkSession)
-    out = stream
-    for column, parent, key in P.PAYMENT_FOREIGN_KEYS:
-        # Distinct parent keys are computed once (checkpointed), not on every micro-batch.
-        keys = (tables[parent].select(F.col(key).alias(column)).filter(F.col(column).isNotNull()).distinct()
-                .withColumn(f"known_{column}", F.lit(True)).checkpoint(eager=True))
-        out = left_join_nonnull(out, keys, column, [f"known_{column}"], spread_by=["TransactionID"])
-    reasons = ([F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in P.PAYMENT_NULL_COLUMNS]
-               + [F.when(X.off_list(c, v), F.lit(f"value:{c}")) for c, v in P.PAYMENT_LISTED]
-               + [F.when(F.col(c).isNotNull() & F.col(f"known_{c}").isNull(), F.lit(f"orphan:{c}"))
-                  for c, _, _ in P.PAYMENT_FOREIGN_KEYS]
-               + [F.when(X.too_long(c, C.VARCHAR_WIDTH), F.lit(f"width:{c}")) for c, _ in P.PAYMENT_LISTED])
-    found = F.array_sort(F.array_distinct(F.filter(F.array(*reasons), lambda r: r.isNotNull())))
-    return out.select(*C.PAYMENT.names, found.alias("Reasons"))
-
-
 def ingest_payments(stream: DataFrame, tables: Mapping[str, DataFrame], valid_out: str, quarantine_out: str,
                     checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
     """Quarantine invalid payments with their reasons and append valid ones once per TransactionID.
 
-    Two queries share the source: the quarantine keeps every row with a reason; the valid table
-    drops any later copy of an accepted TransactionID however late it arrives (the deduplication
-    state holds every accepted key).
+    Each micro-batch is judged as a whole, references against the static parent tables. The valid table itself
+    tells which payments were accepted before. So a later copy is dropped however late it arrives, a micro-batch
+    that is repeated after a failure adds only what is missing, and no keys are kept in memory. The quarantine
+    holds the number of the micro-batch with each row, as `batch_id`.
     """
-    judged = _reference_flags(stream, tables)
-    quarantine = judged.filter(F.size("Reasons") > 0)
-    valid = judged.filter(F.size("Reasons") == 0).drop("Reasons").dropDuplicates(["TransactionID"])
-    q1 = _run(quarantine.writeStream.format("parquet").option("path", quarantine_out)
-              .option("checkpointLocation", f"{checkpoint}/quarantine").outputMode("append"), available_now)
-    q2 = _run(valid.writeStream.format("parquet").option("path", valid_out)
-              .option("checkpointLocation", f"{checkpoint}/valid").outputMode("append"), available_now)
-    return [q1, q2]
+    spark = stream.sparkSession
+    for out in (valid_out, quarantine_out):
+        if path_exists(spark, f"{out}/_spark_metadata"):
+            raise ValueError(f"{out} was written by an earlier version, whose readers would miss new payments; ingest into a new folder")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        judged = P.with_reasons(batch, tables)
+        _batch_writer(quarantine_out)(judged.filter(F.size("Reasons") > 0), batch_id)
+        valid = judged.filter(F.size("Reasons") == 0).drop("Reasons").dropDuplicates(["TransactionID"])
+        if path_exists(spark, valid_out):
+            arrived = sent_if_few(batch.select(F.col("TransactionID").alias("arrived")).distinct())
+            accepted = spark.read.schema("TransactionID long").parquet(valid_out).toDF("accepted")
+            again = sent_if_few(accepted.join(arrived, F.col("accepted").eqNullSafe(F.col("arrived")), "left_semi"))
+            valid = valid.join(again, F.col("TransactionID").eqNullSafe(F.col("accepted")), "left_anti")
+        valid.write.mode("append").parquet(valid_out)
+    return [_run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)]
 
 
 def daily_spend_watermarked(stream: DataFrame, tables: Mapping[str, DataFrame], out: str, checkpoint: str,

@@ -153,6 +153,35 @@ def test_payment_ingest_stream_resumes(spark, sf001, scratch_dir):
     assert spark_rows(r1) == spark_rows(jobs.high_value_without_strong_auth(spark, sf001))
 
 
+def test_payments_stay_in_place_while_their_references_are_checked(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        plan = P.judged_payments(load_tables(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("BroadcastHashJoin") == 5 and "Exchange hashpartitioning" not in plan
+
+
+def test_ingest_drops_copies_of_earlier_micro_batches(spark, sf0001, scratch_dir):
+    """Payments made up for the test: copies in one file and across files, a late valid form of an invalid one, no key."""
+    tables = load_tables(spark, sf0001)
+    known = {k: tables[t].agg(F.min(k)).first()[0] for t, k in (("bank_account", "AccountID"), ("merchant", "MerchantID"))}
+
+    def payment(key, merchant=known["MerchantID"]):
+        return {"TransactionID": key, "AccountID": known["AccountID"], "MerchantID": merchant, "Amount": Decimal(5), "Status": "Completed",
+                "TransactionDate": dt.datetime(2025, 3, 1), "TransactionType": "POS", "RiskTag": "Low"}
+    files = [[payment(1), payment(1), payment(2, -1), payment(None)], [payment(2), payment(3), payment(3, -1)], [payment(1), payment(3), payment(None)]]
+    for rows in files:
+        spark.createDataFrame(rows, C.PAYMENT.schema).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+        for q in ST.ingest_payments(ST.payment_stream(spark, f"{scratch_dir}/in"), tables, f"{scratch_dir}/valid", f"{scratch_dir}/quarantine", f"{scratch_dir}/chk"):
+            q.awaitTermination()
+    valid = [r.TransactionID for r in spark.read.parquet(f"{scratch_dir}/valid").collect()]
+    assert sorted(valid, key=str) == [1, 2, 3, None]
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch_dir}/quarantine").select("TransactionID", F.concat_ws(",", "Reasons")).collect()) == [
+        (2, "orphan:MerchantID"), (3, "orphan:MerchantID")]
+
+
 def test_stream_counters_equal_batch(spark, sf001):
     counts = {r.Check: r.Violations for r in jobs.stream_audit_counts(spark, sf001).collect()}
     batch = {r.Check: r.Violations for r in jobs.audit_report(spark, sf001).collect()}
