@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from payaudit.functions.exprs import UNIQUE_COLLATION
 from payaudit.operators import checks as Q
-from payaudit.operators.joins import union_all
+from payaudit.operators.joins import sent_if_few, union_all
 from payaudit.operators.versions import CHANGE
 from payaudit.plans.reports import extended_rules, source_rules
 from payaudit.sources.sinks import write_batches
@@ -23,6 +23,7 @@ from payaudit.sources.sinks import write_batches
 # `number` holds keys and `value` texts; `missing` marks a NULL of either. `held` counts the rows with
 # that key or text, `parents` the rows that a reference to it finds.
 _GROUP = ["Ordinal", "kind", "missing", "number", "value"]
+_SUMS = ["held", "parents"]
 _COUNTS = "Ordinal int, kind string, missing boolean, number long, value string, held long, parents long, batch long"
 _VIOLATIONS = "Ordinal int, Violations long, batch long"
 
@@ -39,6 +40,28 @@ def _entry(ordinal: int, kind: str, number: str = "NULL", value: str = "NULL", h
             f"CAST({held} AS BIGINT) AS held, CAST({parents} AS BIGINT) AS parents)")
 
 
+def _by_kind(rows: DataFrame) -> tuple[tuple[DataFrame, list[str]], ...]:
+    """Counts of keys and counts of texts, each with the columns that tell them apart.
+
+    Only texts are compared by their collation, which takes far longer than comparing numbers.
+    """
+    texts = rows.filter("kind = 'unique'").withColumn("value", F.collate("value", UNIQUE_COLLATION))
+    return (rows.filter("kind <> 'unique'"), [c for c in _GROUP if c != "value"]), (texts, _GROUP)
+
+
+def _summed(rows: DataFrame, *sums: str) -> DataFrame:
+    """The sums of each key or text."""
+    return union_all([part.groupBy(group).agg(*[F.sum(c).alias(c) for c in sums])
+                      .withColumn("value", F.collate("value", "UTF8_BINARY") if "value" in group else F.lit("")).select(*_GROUP, *sums)
+                      for part, group in _by_kind(rows)])
+
+
+def _held_too(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The earlier counts of keys and texts that `new` counts too."""
+    parts = [old.join(sent_if_few(now.select(group)), group, "left_semi") for (old, group), (now, _) in zip(_by_kind(earlier), _by_kind(new))]
+    return union_all([part.withColumn("value", F.collate("value", "UTF8_BINARY")) for part in parts]).select(*_GROUP, *_SUMS)
+
+
 class MaintainedReport:
     """The quality report of tables known only by their changes, kept in the folder `path`.
 
@@ -73,23 +96,23 @@ class MaintainedReport:
         return parts
 
     def _log(self) -> DataFrame:
-        return self.spark.read.schema(_COUNTS).parquet(f"{self.path}/counts").withColumn("value", F.collate("value", UNIQUE_COLLATION))
+        return self.spark.read.schema(_COUNTS).parquet(f"{self.path}/counts")
 
     def apply(self, changes: Mapping[str, DataFrame], batch: int) -> None:
         """Take in one batch: for each changed table, its columns and `Change`. Tables without changes may be left out."""
         parts = self._counts(changes)
         if not parts:
             return
-        counts = (union_all(parts).withColumn("value", F.collate("value", UNIQUE_COLLATION)).groupBy(_GROUP)
-                  .agg(F.sum("held").alias("held"), F.sum("parents").alias("parents")).filter("held <> 0 OR parents <> 0")
-                  .withColumn("value", F.collate("value", "UTF8_BINARY")).withColumn("batch", F.lit(batch).cast("long")))
-        write_batches(counts, f"{self.path}/counts", "batch")
-
-        new = self._log().filter(F.col("batch") == batch)
-        known = self._log().filter(F.col("batch") < batch).join(new.select(_GROUP), _GROUP, "left_semi")
-        totals = known.unionByName(new).groupBy(_GROUP).agg(
-            *[F.sum(c).alias(c) for c in ("held", "parents")],
-            *[F.sum(F.when(F.col("batch") < batch, F.col(c)).otherwise(0)).alias(f"old_{c}") for c in ("held", "parents")])
+        counts = _summed(union_all(parts), *_SUMS).filter("held <> 0 OR parents <> 0")
+        write_batches(counts.withColumn("batch", F.lit(batch).cast("long")), f"{self.path}/counts", "batch")
+
+        new = self._log().filter(F.col("batch") == batch).drop("batch").withColumns({f"old_{c}": F.lit(0).cast("long") for c in _SUMS})
+        earlier = self._log().filter(F.col("batch") < batch).drop("batch")
+        if earlier.isEmpty():
+            totals = new
+        else:
+            known = _held_too(earlier, new).withColumns({f"old_{c}": F.col(c) for c in _SUMS})
+            totals = _summed(known.unionByName(new), *_SUMS, *[f"old_{c}" for c in _SUMS])
         moved = f"{_MEANING.format(held='held', parents='parents')} - {_MEANING.format(held='old_held', parents='old_parents')}"
         violations = totals.groupBy("Ordinal").agg(F.sum(F.expr(moved)).cast("long").alias("Violations"))
         write_batches(violations.withColumn("batch", F.lit(batch).cast("long")), f"{self.path}/violations", "batch")

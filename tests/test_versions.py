@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from payaudit import contract as C
 from payaudit import jobs
 from payaudit.operators import versions as V
+from payaudit.plans import maintained
 from payaudit.plans.maintained import MaintainedReport
 from payaudit.plans.reports import quality_report
 from payaudit.sources.tables import load_tables
@@ -107,3 +108,12 @@ def test_few_changed_ranges_leave_the_rows_in_place(spark):
         assert sorted(map(tuple, changes.collect())) == [(4000, 3, -1), (4000, 9, 1)]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_only_texts_are_summed_by_their_collation(spark):
+    """Counts made up for the test."""
+    rows = [(1, "pk", False, 7, "", 1, 0, 0), (1, "pk", False, 7, "", 2, 0, 0), (2, "unique", False, 0, "Hue", 1, 0, 0), (2, "unique", False, 0, "huế", 1, 0, 0)]
+    sums = maintained._summed(spark.createDataFrame(rows, maintained._COUNTS), "held")
+    assert sorted((r.Ordinal, r.number, r.held) for r in sums.collect()) == [(1, 7, 3), (2, 0, 2)]
+    plan = sums._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate(keys=[Ordinal" in plan  # texts are sorted, keys must not be
