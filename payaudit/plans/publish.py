@@ -25,11 +25,24 @@ def _row_rules(table: C.Table) -> list[Q.Rule]:
 
 
 def _later_holders(rows: DataFrame, key: str, column: str) -> DataFrame:
-    """Keys of the rows whose value in a unique column some row with a smaller key holds too."""
-    held = rows.select(F.col(key).cast("long").alias("key"), X.collation_key(column).alias("value")).dropna()
-    shared = (held.groupBy("value").agg(F.min("key").alias("first"), F.max("key").alias("last"))
-              .filter("last > first").select("value", "first"))
-    return held.join(shared, "value").filter("key > first").select("key")
+    """Keys of the rows whose value in a unique column some row with a smaller key holds too.
+
+    Texts of printable ASCII characters are equal if their lower-case forms are. Only texts that equal one with other
+    characters are grouped by their collation, which sorts them and takes far longer.
+    """
+    def later(held: DataFrame) -> DataFrame:
+        shared = (held.groupBy("value").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+                  .filter("last > first").select("value", "first"))
+        return held.join(shared, "value").filter("key > first").select("key")
+
+    held = rows.select(F.col(key).cast("long").alias("key"), F.col(column).cast("string").alias("value")).dropna()
+    ascii_only = F.col("value").rlike(r"\A[ -~]*\z")
+    found = later(held.filter(ascii_only).withColumn("value", F.lower("value")))
+    others = held.filter(~ascii_only)
+    if others.isEmpty():
+        return found
+    collated = X.collation_key("value").alias("value")
+    return found.unionByName(later(held.select("key", collated).join(others.select(collated), "value", "left_semi")))
 
 
 def judged_keys(rows: DataFrame, table: C.Table) -> DataFrame:

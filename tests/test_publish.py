@@ -6,10 +6,13 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payaudit import jobs
 from payaudit.contract import TABLES
+from payaudit.functions import exprs as X
+from payaudit.plans import publish as PB
 
 
 def _row(table, key: int) -> dict:
@@ -92,3 +95,22 @@ def test_long_chain_and_cycle_of_payments_and_logs(spark, scratch_dir):
     assert removed == {(name, k): False for name in ("payment", "auth_log") for k in range(21, 41)}
     report = jobs.quality_report_extended(spark, f"{scratch_dir}/out").collect()
     assert [r for r in report if r.Status == "FAIL"] == []
+
+
+def test_printable_ascii_characters_are_equal_if_their_lower_case_is(spark):
+    one = spark.range(32, 127).select(F.char("id").alias("a"))
+    pairs = one.crossJoin(one.toDF("b"))
+    assert pairs.filter((X.collation_key("a") == X.collation_key("b")) != (F.lower("a") == F.lower("b"))).count() == 0
+
+
+def test_later_holders_among_all_kinds_of_text(spark):
+    texts = ["an@x", "AN@x", "ÁN@x", "bo@x", "bó@x", "c\u0001", "C", "d", None, None]  # made up
+    rows = spark.createDataFrame(list(enumerate(texts)), "CustomerID long, Email string")
+    assert sorted({r.key for r in PB._later_holders(rows, "CustomerID", "Email").collect()}) == [1, 2, 4, 6]
+
+
+def test_ascii_texts_are_not_grouped_by_their_collation(spark):
+    rows = spark.range(10).selectExpr("id AS CustomerID", "concat('made-up-', id % 9) AS Email")
+    later = PB._later_holders(rows, "CustomerID", "Email")
+    assert "collate" not in later._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert [r.key for r in later.collect()] == [9]
