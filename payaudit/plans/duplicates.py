@@ -14,6 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payaudit.functions import exprs as X
+from payaudit.operators.joins import sent_if_few
 from payaudit.sources.workspace import shared_dir
 
 # Latin letters with marks, and what is left of them without.
@@ -28,7 +30,7 @@ LEVELS = 4  # of agreement: 0 missing, 1 different, 2 close, 3 equal
 def without_marks(c: str | Column) -> Column:
     """Latin letters without accents and other marks, also where these are separate characters."""
     text = F.translate(c, "".join(_MARKED) + "Đđ", "".join(_PLAIN) + "Dd")
-    return F.regexp_replace(text, r"\p{M}", "")
+    return F.when(F.octet_length(c) == F.char_length(c), X.col(c)).otherwise(F.regexp_replace(text, r"\p{M}", ""))
 
 
 def _comparable(customers: DataFrame) -> DataFrame:
@@ -62,9 +64,10 @@ def _meeting_keys() -> Column:
 def compared_pairs(records: DataFrame) -> DataFrame:
     """Pairs a < b of records that meet, with their level of agreement in each of VALUES."""
     keyed = records.select("id", "name", F.explode(_meeting_keys()).alias("key"))
-    crowded = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > CROWDED).select("key", F.lit(True).alias("crowded"))
+    # Most keys are held by one record only, which meets nobody there.
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key", (F.col("n") > CROWDED).alias("crowded"))
     halves = F.array(F.xxhash64("key", F.lit(1), _half("name", False)), F.xxhash64("key", F.lit(2), _half("name", True)))
-    met = keyed.join(crowded, "key", "left").select("id", F.explode(F.when(F.col("crowded"), halves).otherwise(F.array("key"))).alias("key"))
+    met = keyed.join(shared, "key").select("id", F.explode(F.when(F.col("crowded"), halves).otherwise(F.array("key"))).alias("key"))
     pairs = met.toDF("a", "key").join(met.toDF("b", "key"), "key").filter("a < b").select("a", "b").distinct()
     left, right = (records.select(F.col("id").alias(side), *[F.col(v).alias(f"{v}_{side}") for v in VALUES]) for side in "ab")
 
@@ -109,7 +112,7 @@ def match_duplicate_customers(customers: DataFrame, least: float = 0.9) -> DataF
     same = records.groupBy(*VALUES).agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).checkpoint()
     known = F.size(F.filter(F.array(*VALUES), lambda v: v.isNotNull())) >= 3
     alike = [F.col(f"r.{v}").eqNullSafe(F.col(f"s.{v}")) for v in VALUES]
-    copies = (records.alias("r").join(same.filter((F.col("n") > 1) & known).alias("s"), alike).filter("s.id < r.id")
+    copies = (records.alias("r").join(sent_if_few(same.filter((F.col("n") > 1) & known)).alias("s"), alike).filter("s.id < r.id")
               .select(F.col("s.id").alias("first"), "r.id"))
     pairs = compared_pairs(same.select("id", *VALUES)).checkpoint()
     patterns = pairs.groupBy(*VALUES).agg(F.count(F.lit(1)).alias("n")).collect()  # at most LEVELS ** 6 rows

@@ -43,3 +43,9 @@ def test_chances_separate_the_two_kinds_of_pairs():
     patterns = np.array([[3, 3], [2, 3], [1, 3], [1, 1], [0, 3]])
     chances = D.match_chances(patterns, np.array([500, 300, 40, 900, 5]))
     assert chances[:2].min() > 0.9 and chances[3] < 0.01
+
+
+def test_records_that_share_no_key_are_not_moved_to_be_paired(spark):
+    rows = [(k, f"Name {k}", "User", f"09{k:08d}", f"{k} Test", "2000-01-01") for k in range(5)]
+    pairs = D.compared_pairs(D._comparable(_customers(spark, rows)))
+    assert "LeftOuter" not in pairs._jdf.queryExecution().optimizedPlan().toString()
